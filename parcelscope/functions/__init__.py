@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and stay in generated code."""
+"""Column expressions. All are built from Spark's own functions, so no row passes through Python."""

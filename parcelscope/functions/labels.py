@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from parcelscope.functions.columns import ColumnLike, as_column
 from parcelscope.schema import UNKNOWN
 
-# Capitalised words, ASCII digits and punctuation, and single inner spaces. The quantifiers are
-# possessive so that a long pasted note neither backtracks nor overflows the matcher's stack.
-_ALREADY_CLEAN = r"\A(?! )(?:\p{Lu}\p{Ll}*+(?!\p{L})|[!-@]| (?=[^ ]))++\z"
+# Capitalised words with a space, ASCII digits or punctuation between them. The repetition is
+# possessive so that a long pasted note does not overflow the matcher's stack.
+_ALREADY_CLEAN = r"\A\p{Lu}\p{Ll}*(?:(?:[ -@]| ?[!-@]+ ?)\p{Lu}\p{Ll}*)*+\z"
 
 
 def strip_controls(text: ColumnLike) -> Column:
@@ -24,13 +24,18 @@ def squeeze_spaces(text: ColumnLike) -> Column:
 def proper_case(text: ColumnLike) -> Column:
     """Capitalise every letter that does not follow a letter, and lower-case the others.
 
-    `initcap` starts words only at spaces and would give `Mid-varrow`, so each run of letters is
-    lent a leading space for the call. The dotted capital I is lowered beforehand, because
-    `initcap` would leave a combining dot that splits the word when it is cleaned again.
+    `initcap` alone starts words only at spaces and would give `Mid-varrow`. Going word by word
+    with `transform` has a second use: Spark then compiles a projection of many cleaned columns
+    into small methods, not one that is too long for the JVM to optimise and runs at half speed.
     """
-    undotted = F.regexp_replace(text, r"İ(?<=\p{L}İ)", "i")
-    spaced = F.regexp_replace(undotted, r"\p{L}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+    def capitalised(word: Column) -> Column:
+        # Lowering a dotted capital I would leave a combining dot, which splits the word.
+        rest = F.replace(F.substr(word, F.lit(2)), F.lit("İ"), F.lit("i"))
+        return F.concat(F.initcap(F.substring(word, 1, 1)), F.lower(rest))
+
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)
+    return F.array_join(F.transform(words, capitalised), "")
 
 
 def standardize_label(text: ColumnLike, default: str = UNKNOWN) -> Column:

@@ -1,36 +1,58 @@
 """Failures as a carrier effect times a region effect, by iterative proportional fitting."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import safe_ratio
+from parcelscope.operators.joins import join_groups
 from parcelscope.operators.measures import failure_counts
 from parcelscope.schema import PAIR
-from parcelscope.workspace import materialize
+from parcelscope.workspace import settle
 
 _PASSES_PER_CHECKPOINT = 5
 
 
-def _rescaled(pairs: DataFrame, margin: str) -> DataFrame:
-    """Scale `expected_failures` so that it adds up to the true failures of each `margin`."""
-    group = Window.partitionBy(margin)
-    factor = safe_ratio(F.sum("failures").over(group), F.sum("expected_failures").over(group))
-    rescaled = F.coalesce(F.col("expected_failures") * factor, F.lit(0.0))
-    return pairs.withColumn("expected_failures", rescaled)
+def _fraction(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def _rescaled(*margin: str) -> Column:
+    """`fitted`, scaled to add up to the `observed` failures of each group of `margin`."""
+    group = Window.partitionBy(*margin)
+    return F.col("fitted") * _fraction(F.sum("observed").over(group), F.sum("fitted").over(group))
 
 
 def carrier_region_effects(deliveries: DataFrame, passes: int = 25) -> DataFrame:
     """Each pair's failures beside those that its carrier and its region together explain.
 
     An `excess_ratio` well above 1 marks a problem of the pair itself: the carrier is not that bad
-    elsewhere, nor are others in the region. Deliveries are read once; the passes work on one row
-    per pair.
+    elsewhere, nor are others in the region.
+
+    Deliveries are read once. Carriers seen in a single region, which include the typos and pasted
+    notes that multiply with the data, are always rescaled alike. They are pooled into one row per
+    region for the passes, and their exact shares are restored afterwards.
     """
-    pairs = failure_counts(deliveries, PAIR).withColumn(
-        "expected_failures", F.col("total_deliveries").cast("double")
+    local = F.col("local")
+    counts = settle(failure_counts(deliveries, PAIR))
+    pairs = counts.withColumn(
+        "local", F.count("*").over(Window.partitionBy("carrier")) == 1
+    ).withColumn("pool", F.when(local, F.col("region")).otherwise(F.col("carrier")))
+    key = ["region", "local", "pool"]
+    pools = pairs.groupBy(*key).agg(
+        F.sum("failures").alias("observed"),
+        F.sum("total_deliveries").cast("double").alias("fitted"),
     )
-    for done in range(passes):
+
+    by_carrier, by_region = _rescaled("local", "pool"), _rescaled("region")
+    for done in range(1, passes + 1):
+        pools = pools.withColumn("fitted", by_carrier).withColumn("fitted", by_region)
         if done % _PASSES_PER_CHECKPOINT == 0:
-            pairs = materialize(pairs)
-        pairs = _rescaled(_rescaled(pairs, "carrier"), "region")
-    return pairs.withColumn("excess_ratio", safe_ratio("failures", "expected_failures"))
+            pools = settle(pools)
+
+    share = F.when(local, _fraction(F.col("failures"), F.col("observed"))).otherwise(1.0)
+    expected = F.col("fitted") * share
+    return join_groups(pairs, pools, key).select(
+        *counts.columns,
+        expected.alias("expected_failures"),
+        safe_ratio("failures", expected).alias("excess_ratio"),
+    )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.numbers import ratio_order, safe_ratio, to_cents
+from parcelscope.functions.numbers import ratio_order, rounded_ratio, safe_ratio, to_cents
 from parcelscope.operators.joins import grid, with_totals
 from parcelscope.operators.measures import failure_counts, total
 from parcelscope.operators.ranking import with_rank, worst_first
@@ -77,6 +77,30 @@ def scenario_roi(
     return valued.select("scenario", *by, "total_deliveries", "failure_cost", *_returns())
 
 
+def annual_roi(
+    deliveries: DataFrame,
+    rate_card: DataFrame,
+    scenarios: DataFrame,
+    parcels_per_year: int | None = None,
+) -> DataFrame:
+    """Size the opportunity: a year's failure cost and the value of the fix, per scenario.
+
+    The cost per delivery seen in the table is scaled to `parcels_per_year`, which may be a whole
+    market's. The default is the table's own volume per shipping day, over 365 days.
+    """
+    rows, volume = F.col("total_deliveries"), F.lit(parcels_per_year).cast("long")
+    if parcels_per_year is None:
+        shipping_days = deliveries.agg(F.count_distinct("ship_date")).scalar()
+        volume = rounded_ratio(rows * 365, shipping_days, 0).cast("long")
+    yearly = failure_cost(deliveries, rate_card).select(
+        volume.alias("total_deliveries"),
+        to_cents(F.try_divide(F.col("failure_cost") * volume, rows)).alias("failure_cost"),
+    )
+    return _valued(yearly, scenarios).select(
+        "scenario", rows.alias("annual_deliveries"), "failure_cost", *_returns()
+    )
+
+
 def sensitivity_grid(scenarios: DataFrame, base: str = BASE_SCENARIO) -> DataFrame:
     """Each adoption of any scenario with each effectiveness, at the `base` scenario's unit cost."""
     adoptions, effects = (

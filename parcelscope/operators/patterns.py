@@ -11,7 +11,7 @@ from parcelscope.functions.outcomes import failed_because, promised_days
 from parcelscope.operators.measures import failure_counts, subsets
 from parcelscope.operators.relational import append_rows, deduplicate
 from parcelscope.schema import MIN_ROWS, PAIR, REASON, REASON_CODES
-from parcelscope.workspace import materialize
+from parcelscope.workspace import materialize, settle
 
 DRILL_ATTRIBUTES = ("carrier", "region", "ship_month", "ship_weekday")
 
@@ -69,7 +69,7 @@ def _drill_cells(deliveries: DataFrame, reason_codes: Sequence[str]) -> DataFram
         "ship_month": F.date_format("ship_month", "yyyy-MM"),
         "ship_weekday": F.col("ship_weekday").cast("string"),
     }
-    return materialize(cells.withColumns(as_text)).select(
+    return settle(cells.withColumns(as_text)).select(
         *DRILL_ATTRIBUTES, "total_deliveries", F.explode("hits_by_code").alias(REASON, "hits")
     )
 

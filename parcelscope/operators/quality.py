@@ -4,11 +4,19 @@ Where only counts are wanted, rows are grouped by their raw text first, and each
 cleaned once rather than once per scan.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.functions.dates import parse_mixed_date
-from parcelscope.functions.labels import is_blank, standardize_label
+from parcelscope.functions.dates import EXPORT_DATE_FORMATS, parse_mixed_date
+from parcelscope.functions.labels import (
+    is_blank,
+    proper_case,
+    squeeze_spaces,
+    standardize_label,
+    strip_controls,
+)
 from parcelscope.functions.numbers import parse_whole_number, percent, safe_ratio
 from parcelscope.functions.outcomes import is_delivered, is_failed, is_otif, kept_promise
 from parcelscope.operators.cleaning import clean_values
@@ -60,13 +68,18 @@ def check_scans(raw: DataFrame) -> DataFrame:
     return cleaned.withColumn("broken_rules", rules)
 
 
+def _spellings(raw: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct `text` per group and `column_name`, with its `scans` and its `first_seq`."""
+    return (
+        raw.unpivot([*by, "source_seq"], list(columns), "column_name", "text")
+        .groupBy(*by, "column_name", "text")
+        .agg(F.count("*").alias("scans"), F.min("source_seq").alias("first_seq"))
+    )
+
+
 def export_quality_profile(raw: DataFrame) -> DataFrame:
     """Per daily pull and text column: rows, missing and dirty values, spellings, longest text."""
-    spellings = (
-        raw.unpivot("export_date", list(PROFILED_COLUMNS), "column_name", "text")
-        .groupBy("export_date", "column_name", "text")
-        .agg(F.count("*").alias("scans"))
-    )
+    spellings = _spellings(raw, PROFILED_COLUMNS, ["export_date"])
     name, text, scans = F.col("column_name"), F.col("text"), F.col("scans")
     present = ~is_blank(text)
     dirty = (
@@ -83,6 +96,36 @@ def export_quality_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def dirt_breakdown(raw: DataFrame) -> DataFrame:
+    """Per label and date column, how many values are of each `kind`, to show what to fix upstream.
+
+    A label's kind is the first cleaning step that it needs. A date's is its format.
+    """
+    name, text = F.col("column_name"), F.col("text")
+    label_kind = (
+        F.when(strip_controls(text) != text, "control_characters")
+        .when(squeeze_spaces(text) != text, "stray_spaces")
+        .when(proper_case(text) != text, "wrong_case")
+        .otherwise("clean")
+    )
+    date_kind = F.coalesce(
+        *[F.when(parse_mixed_date(text, [form]).isNotNull(), form) for form in EXPORT_DATE_FORMATS],
+        F.lit("unreadable"),
+    )
+    kind = (
+        F.when(is_blank(text), "missing")
+        .when(name.isin(*LABEL_COLUMNS), label_kind)
+        .otherwise(date_kind)
+    )
+    counts = (
+        _spellings(raw, [*LABEL_COLUMNS, *DATE_COLUMNS])
+        .groupBy(name, kind.alias("kind"))
+        .agg(F.sum("scans").alias("scans"))
+    )
+    all_scans = F.sum("scans").over(Window.partitionBy(name))
+    return counts.withColumn("pct_of_column", percent("scans", all_scans))
+
+
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Each repeated delivery: how many versions it has before and after cleaning, and where.
 
@@ -125,12 +168,12 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 def label_variants(raw: DataFrame) -> DataFrame:
     """Every raw spelling of a label, with its clean form and its share of that form's scans."""
     spellings = materialize(
-        raw.unpivot("source_seq", list(LABEL_COLUMNS), "column_name", "raw_label")
-        .groupBy("column_name", "raw_label")
-        .agg(
-            standardize_label("raw_label").alias("clean_label"),
-            F.count("*").alias("scans"),
-            F.min("source_seq").alias("first_seq"),
+        _spellings(raw, LABEL_COLUMNS).select(
+            "column_name",
+            F.col("text").alias("raw_label"),
+            standardize_label("text").alias("clean_label"),
+            "scans",
+            "first_seq",
         )
     )
     totalled = with_totals(spellings, {"all_scans": F.sum("scans")}, ["column_name", "clean_label"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnLike, as_column
 from parcelscope.operators.joins import with_totals
+from parcelscope.session import partition_count
 from parcelscope.workspace import materialize
 
 SLICE = "_slice"
@@ -35,23 +36,17 @@ def with_running_totals(
     """
     sliced = ordered_slices(df.withColumns(dict(amounts)), order)
     types = {name: sliced.schema[name].dataType for name in amounts}
-    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy(SLICE).agg(
-        *[
-            F.coalesce(F.sum(F.sum(name)).over(earlier_slices), F.lit(0))
-            .cast(kind)
-            .alias(f"_offset_{name}")
-            for name, kind in types.items()
-        ]
-    )
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(offsets), SLICE).select(
-        *df.columns,
-        *[
-            (F.sum(name).over(so_far).cast(kind) + F.col(f"_offset_{name}")).cast(kind).alias(name)
-            for name, kind in types.items()
-        ],
-    )
+    totals = {name: F.sum(name).over(so_far).cast(kind) for name, kind in types.items()}
+    if partition_count(sliced) > 1:
+        earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sliced.groupBy(SLICE).agg(
+            F.struct(*[F.sum(F.sum(name)).over(earlier).alias(name) for name in amounts])
+        )
+        sliced = sliced.join(F.broadcast(offsets.toDF(SLICE, "_offset")), SLICE)
+        for name, kind in types.items():
+            totals[name] += F.coalesce(F.col("_offset")[name], F.lit(0)).cast(kind)
+    return sliced.select(*df.columns, *[totals[name].cast(types[name]).alias(name) for name in totals])
 
 
 def with_rank(

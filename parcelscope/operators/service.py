@@ -24,6 +24,17 @@ from parcelscope.schema import DELIVERED, DELIVERED_LATE, REASON, STATUS_BY_REAS
 DEFAULT_LEAD_DAYS = 3
 
 
+def delivery_outcomes(deliveries: DataFrame) -> DataFrame:
+    """How each delivery counts in the rates, for tracing a figure back to its rows."""
+    return deliveries.select(
+        "delivery_id",
+        is_delivered().alias("is_delivered"),
+        is_failed().alias("is_failed"),
+        is_otif().alias("is_otif"),
+        lead_time_days().alias("lead_time_days"),
+    )
+
+
 def classify_outcome(deliveries: DataFrame) -> DataFrame:
     """Derive each status from the reason code and the dates, and compare it with the stored one.
 

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import holds
+from parcelscope.functions.labels import empty_to_null
 from parcelscope.operators.joins import join_summary
 from parcelscope.operators.relational import append_rows
 from parcelscope.schema import EXPORT_COLUMNS
@@ -23,26 +23,25 @@ _BOM = "\N{BYTE ORDER MARK}"
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def _fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if the line is badly quoted."""
+    """The text of a line's fields; null if the line is badly quoted."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"),
-        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")),
+        line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), F.transform(quoted, _unquoted)
     )
 
 
-def _unquoted(field: Column) -> Column:
-    """The text of a field; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its `header`, its `width` in fields and the `places` of the export columns."""
     header = F.regexp_replace(F.min_by("line_text", "line_no"), rf"\A{_BOM}", "")
     names = F.transform(
         _fields(F.col("header")),
-        lambda field: F.translate(_unquoted(field), string.ascii_uppercase, string.ascii_lowercase),
+        lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase),
     )
     places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in EXPORT_COLUMNS])
     return (
@@ -62,23 +61,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     line, header = F.col("line_text"), F.col("header")
     skipped = (line == "") | (line == header) | (line == F.concat(F.lit(_BOM), header))
-    fits = holds(F.array_size("fields") == F.col("width"))
-    split = join_summary(lines, _layouts(lines), ["file_name"]).select(
-        *lines.columns, "width", "places", skipped.alias("skipped"), _fields(line).alias("fields")
+    # Without `explode`, Spark would split the line again for each use in a later filter.
+    split = (
+        join_summary(lines, _layouts(lines), ["file_name"])
+        .withColumn("fields", F.explode(F.array(F.when(~skipped, _fields(line)))))
+        .withColumn("fields", F.when(F.array_size("fields") == F.col("width"), F.col("fields")))
     )
-    placed = split.withColumns(
-        {
-            name: F.when(fits & ~F.col("skipped"), F.get("fields", F.col("places")[place]))
-            for place, name in enumerate(EXPORT_COLUMNS)
-        }
-    ).withColumns({name: _unquoted(F.col(name)) for name in EXPORT_COLUMNS})
+    values = {
+        name: empty_to_null(F.get("fields", F.col("places")[place]))
+        for place, name in enumerate(EXPORT_COLUMNS)
+    }
     verdict = (
-        F.when(F.col("skipped"), SKIPPED)
-        .when(~fits, MALFORMED)
-        .when(F.col("delivery_id").rlike(r"\A *[0-9]{1,18} *\z"), OK)
+        F.when(skipped, SKIPPED)
+        .when(F.col("fields").isNull(), MALFORMED)
+        .when(values["delivery_id"].rlike(r"\A *[0-9]{1,18} *\z"), OK)
         .otherwise(BAD_ID)
     )
-    return placed.select(*lines.columns, verdict.alias("verdict"), *EXPORT_COLUMNS)
+    return split.withColumns({"verdict": verdict, **values}).select(*lines.columns, "verdict", *values)
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:

@@ -41,6 +41,16 @@ def otif_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.otif_rate(load_deliveries(spark, data_dir))
 
 
+def failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each region's deliveries that failed."""
+    return measures.failure_rate(load_deliveries(spark, data_dir), ["region"])
+
+
+def avg_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's mean number of days from shipping to arrival."""
+    return measures.avg_lead_time(load_deliveries(spark, data_dir), ["region"])
+
+
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight region and carrier pairs with the worst failure rates."""
     return diagnostics.failure_hotspots(load_deliveries(spark, data_dir))
@@ -66,6 +76,16 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.status_counts(load_deliveries(spark, data_dir))
 
 
+def headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight headline figures, without saving anything."""
+    return diagnostics.headline(load_deliveries(spark, data_dir))
+
+
+def format_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table's headline figures as display text."""
+    return diagnostics.format_findings(headline(spark, data_dir))
+
+
 def run_named_sql(
     spark: SparkSession, data_dir: str, statements: Mapping[str, str] | None = None
 ) -> DataFrame:

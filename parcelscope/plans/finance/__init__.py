@@ -36,6 +36,12 @@ def scenario_roi(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publish(valued, f"{out_dir}/scenario_roi")
 
 
+def annual_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole year's addressable failure cost, and what the fix returns under each scenario."""
+    scenarios = load_table(spark, data_dir, "scenarios")
+    return finance.annual_roi(*_deliveries_and_rates(spark, data_dir), scenarios)
+
+
 def roi_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of the fix per region over a grid of adoption and effectiveness."""
     points = finance.sensitivity_grid(load_table(spark, data_dir, "scenarios"))

@@ -11,6 +11,11 @@ def export_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_quality_profile(load_scans(spark, data_dir))
 
 
+def dirt_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of dirt the labels have, and which formats the dates come in."""
+    return quality.dirt_breakdown(load_scans(spark, data_dir))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell harmless double scans from repeats whose content disagrees."""
     return quality.duplicate_conflicts(load_scans(spark, data_dir))

@@ -6,6 +6,11 @@ from parcelscope.operators import lead_times, service, trends
 from parcelscope.sources.tables import load_deliveries, load_table
 
 
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery counts as delivered, failed and OTIF, and its lead time."""
+    return service.delivery_outcomes(load_deliveries(spark, data_dir))
+
+
 def classify_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each status from the reason code and dates, and flag stored ones that disagree."""
     return service.classify_outcome(load_deliveries(spark, data_dir))

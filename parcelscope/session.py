@@ -1,15 +1,16 @@
-"""Spark sessions, and running independent actions of one session side by side."""
+"""Spark sessions, and keeping all the cores of one busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these; they suit the work and keep the shared folder tidy.
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -31,6 +32,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of tasks that read a stored or checkpointed table."""
+    return df.rdd.getNumPartitions()
+
+
+def across_cores(table: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal out a stored table that has too few splits to keep the cores busy with costly rows.
+
+    A table of any real size has splits enough and is returned as it is, without a shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *unique_key) if 2 * partition_count(table) <= cores else table
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

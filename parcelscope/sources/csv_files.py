@@ -16,11 +16,12 @@ from parcelscope.schema import (
 from parcelscope.session import shuffle_partitions
 from parcelscope.sources.file_order import number_records, with_origin
 
-# Left to itself Spark would trim values and escape quotes with a backslash.
+# Left to itself Spark would trim values, escape quotes with a backslash and swallow U+0000.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -46,11 +47,19 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, keep_empty_text: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    multi_line: bool = True,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
-    """Read files whose header lists the columns of `schema`, in any case; other headers fail."""
+    """Read files whose header lists the columns of `schema`, in any case; other headers fail.
+
+    Turn `multi_line` off for large files whose values hold no line breaks: they can then be split
+    between tasks.
+    """
     null_marker = _UNUSED_NULL_MARKER if keep_empty_text else ""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
     return reader.schema(schema).csv(path, nullValue=null_marker)
 
 
@@ -72,16 +81,16 @@ def write_export(df: DataFrame, path: str, order_by: ColumnLike | None = None) -
     write_csv(conform_columns(df, EXPORT_HEADER), path)
 
 
-def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """An export as text, dirt and all. `source_seq` numbers its records in file order from 1."""
-    records = with_origin(read_csv(spark, path, TEXT_SCHEMA))
+    records = with_origin(read_csv(spark, path, TEXT_SCHEMA, multi_line))
     numbered = number_records(records, "source_seq", per_file=False)
     return numbered.select("source_seq", *EXPORT_COLUMNS)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A clean table from its CSV form, with its types."""
-    return read_csv(spark, path, DELIVERY_SCHEMA)
+    return read_csv(spark, path, DELIVERY_SCHEMA, multi_line)
 
 
 def bi_extract(deliveries: DataFrame) -> DataFrame:

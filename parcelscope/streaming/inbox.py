@@ -1,5 +1,7 @@
 """Folders that are watched for new files, and backfilling one from a stored table."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -8,6 +10,8 @@ from pyspark.sql.types import StructType
 from parcelscope.functions.columns import ColumnLike, as_column
 from parcelscope.schema import SCAN_SCHEMA
 from parcelscope.sources.file_order import with_origin
+from parcelscope.sources.filesystem import read_note, write_note
+from parcelscope.sources.versions import VersionedTable
 from parcelscope.streaming.job import StreamJob
 
 
@@ -33,23 +37,40 @@ def watch_uploads(
     return with_origin(_reader(spark, files_per_batch).text(folder))
 
 
-def _portions(table: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """`table` cut into consecutive ranges of `arrival` of about equal size."""
-    fractions = [step / count for step in range(count)]
-    cuts = (table.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or [None])[1:]
+def _portions(table: DataFrame, arrival: Column, count: int, cuts_path: str) -> list[DataFrame]:
+    """`table` cut into consecutive ranges of `arrival` of about equal size.
+
+    The cuts are estimates and are noted down, so that a restart makes the same ones.
+    """
+    noted = read_note(table.sparkSession, cuts_path)
+    if noted:
+        cuts = json.loads(noted)
+    else:
+        fractions = [step / count for step in range(count)]
+        cuts = (table.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or [])[1:]
+        write_note(table.sparkSession, cuts_path, json.dumps(cuts))
     starts = [F.lit(True), *[arrival > cut for cut in cuts]]
     ends = [*[arrival <= cut for cut in cuts], F.lit(True)]
     return [table.where(start & end) for start, end in zip(starts, ends)]
 
 
 def backfill(job: StreamJob, table: DataFrame, arrival: ColumnLike, batches: int = 3) -> DataFrame:
-    """Feed a stored table to a new `job` in batches, in order of `arrival`; return its result.
+    """Feed a stored table to `job` in batches, in order of the number `arrival`; return its result.
 
-    The job stops after each batch and resumes from its checkpoint for the next.
+    The job stops after each batch and resumes from its checkpoint for the next, so it never sees
+    a batch half-delivered. A backfill that is run again carries on where it stopped.
     """
-    inbox = f"{job.out_dir}/inbox"
     table = table.select(*job.columns)
-    for portion in _portions(table, as_column(arrival), batches):
-        portion.write.mode("append").parquet(inbox)
-        job.start(watch_scans(job.spark, inbox, table.schema)).awaitTermination()
+    inbox = VersionedTable(job.spark, f"{job.out_dir}/inbox", table.schema)
+    portions = _portions(table, as_column(arrival), batches, f"{inbox.path}/_cuts")
+
+    def catch_up() -> None:
+        job.start(watch_scans(job.spark, f"{inbox.path}/version=*", table.schema)).awaitTermination()
+
+    undelivered = range(len(inbox.versions()), len(portions))
+    for number in undelivered:
+        inbox.write(portions[number], number)
+        catch_up()
+    if not undelivered:
+        catch_up()
     return job.result()

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelscope.session import partition_count
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -35,6 +37,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """`materialize` an aggregate that a loop is about to regroup many times.
+
+    Adaptive execution measures the aggregate and may find that it fits one partition. Telling the
+    planner so spares the loop all its shuffles. A larger aggregate stays distributed.
+    """
+    saved = materialize(df)
+    return saved.coalesce(1) if partition_count(saved) == 1 else saved
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` now and cut its lineage by writing it as a table in the shared folder.
 
