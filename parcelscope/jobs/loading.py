@@ -1,9 +1,8 @@
 """Keeping stored tables current as exports arrive. Every step can be repeated after a stop."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
@@ -18,6 +17,20 @@ from parcelscope.sources.versions import VersionedTable
 from parcelscope.workspace import materialize
 
 
+def _distinct_days(df: DataFrame, day: Column) -> list[str | None]:
+    """The values of `day`, oldest first; the calendar bounds their number.
+
+    They are fetched as text, since a mistyped year need not be one that Python can pass back.
+    """
+    days = df.select(day.alias("day")).distinct()
+    rows = days.select(F.unix_date("day"), F.col("day").cast("string")).collect()
+    return [text for _, text in sorted(rows, key=lambda row: row[0] or 0)]
+
+
+def _as_dates(days: Sequence[str | None]) -> list[Column]:
+    return [F.lit(day).cast("date") for day in days if day]
+
+
 class PullLoader:
     """A table to which daily pulls only ever add new deliveries, with a ledger of the pulls.
 
@@ -49,10 +62,10 @@ class PullLoader:
         """One row per loaded pull: what became of its rows, and the table's size after it."""
         return self._ledger.appended()
 
-    def pending_pulls(self, raw: DataFrame) -> list[date]:
+    def pending_pulls(self, raw: DataFrame) -> list[str]:
         """The days of the pulls in `raw` that the ledger lacks, oldest first."""
-        days = raw.select("export_date").distinct().join(self.ledger(), "export_date", "left_anti")
-        return sorted(row.export_date for row in days.collect())
+        pending = raw.join(self.ledger(), "export_date", "left_anti")
+        return _distinct_days(pending, F.col("export_date"))
 
     def load(self, raw: DataFrame, steps: int = 1) -> None:
         """Load the pending pulls in `steps` loads. A stop loses at most the load under way."""
@@ -60,7 +73,7 @@ class PullLoader:
         for step in range(steps):
             days = pulls[len(pulls) * step // steps : len(pulls) * (step + 1) // steps]
             if days:
-                self._load(raw.where(F.col("export_date").isin(days)))
+                self._load(raw.where(F.col("export_date").isin(_as_dates(days))))
         recorded, stored = self.ledger().agg(F.max("table_rows")).first()[0], self.table().count()
         if recorded not in (None, stored):
             raise RowCountError(f"the ledger records {recorded} rows but the table has {stored}")
@@ -174,7 +187,7 @@ class MonthlyKpis:
         """Write every month afresh."""
         self._write(monthly_kpis(deliveries), "static")
 
-    def refresh(self, deliveries: DataFrame, raw: DataFrame) -> list[date | None]:
+    def refresh(self, deliveries: DataFrame, raw: DataFrame) -> list[str | None]:
         """Rewrite the months that exported deliveries enter or leave, and return them.
 
         `deliveries` is the table before the export is merged into it, so refresh first and merge
@@ -183,26 +196,22 @@ class MonthlyKpis:
         counted = [name for name in EXPORT_COLUMNS if name not in ("order_id", "distance_miles")]
         arriving = materialize(newest_versions(raw).select(*counted))
         stored = deliveries.select(*counted)
-        touched = self._months(arriving.union(stored.join(arriving, "delivery_id", "left_semi")))
+        replaced = stored.join(arriving, "delivery_id", "left_semi")
+        touched = _distinct_days(arriving.union(replaced), month_start("ship_date"))
         staying = self._within(stored, touched).join(arriving, "delivery_id", "left_anti")
         kpis = materialize(monthly_kpis(staying.union(arriving)))
         self._write(kpis, "dynamic")
 
-        filled = {row.ship_month for row in kpis.select("ship_month").distinct().collect()}
-        for month in set(touched) - filled:
+        for month in set(touched) - set(_distinct_days(kpis, F.col("ship_month"))):
             folder = f"{self._folder}/ship_month={month or self._UNDATED}"
             kpis.drop("ship_month").limit(0).write.mode("overwrite").parquet(folder)
         return touched
 
     @staticmethod
-    def _months(deliveries: DataFrame) -> list[date | None]:
-        return [row[0] for row in deliveries.select(month_start("ship_date")).distinct().collect()]
-
-    @staticmethod
-    def _within(deliveries: DataFrame, months: Sequence[date | None]) -> DataFrame:
+    def _within(deliveries: DataFrame, months: Sequence[str | None]) -> DataFrame:
         """The rows of `months`. The bound on the plain date lets the scan skip older files."""
-        shipped, dated = F.col("ship_date"), [month for month in months if month]
-        wanted = (shipped >= min(dated, default=date.max)) & month_start(shipped).isin(dated)
+        shipped, dated = F.col("ship_date"), _as_dates(months)
+        wanted = (shipped >= dated[0]) & month_start(shipped).isin(dated) if dated else F.lit(False)
         return deliveries.where(wanted | shipped.isNull() if None in months else wanted)
 
     def _write(self, kpis: DataFrame, overwrite_mode: str) -> None:

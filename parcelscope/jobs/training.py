@@ -20,13 +20,15 @@ def train_and_score(task: DispatchModel, deliveries: DataFrame, out_dir: str) ->
     cells = task.training_cells(deliveries)
     model = task.fit(cells)
 
-    def judge() -> DataFrame:
+    def store_scores() -> DataFrame:
         scores = publish(task.score(model, deliveries.where(task.held_out())), f"{out_dir}/scores")
         write_csv(task.evaluate(scores, cells), f"{out_dir}/evaluation")
         return scores
 
     scores, _ = run_together(
-        deliveries.sparkSession, judge, lambda: model.write().overwrite().save(f"{out_dir}/model")
+        deliveries.sparkSession,
+        store_scores,
+        lambda: model.write().overwrite().save(f"{out_dir}/model"),
     )
     return scores.select("delivery_id", *task.outputs)
 

@@ -66,10 +66,15 @@ def carrier_reallocation(
             "capacity": max_growth * F.col("total_deliveries"),
         }
     )
+    solved = record(
+        **fields_of(pairs.schema),
+        block=LongType(),
+        planned_deliveries=LongType(),
+        price=DoubleType(),
+    )
     blocks = max(math.ceil(counts.count() / pairs_per_block), 1)
     while True:
         dealt = pairs.withColumn("block", F.pmod(F.xxhash64("carrier"), blocks))
-        solved = record(**fields_of(dealt.schema), planned_deliveries=LongType(), price=DoubleType())
         plan = materialize(
             dealt.repartition(min(4 * blocks, shuffle_partitions(deliveries.sparkSession)), "block")
             .groupBy("block")

@@ -30,13 +30,15 @@ def segment_profiles(profiles: DataFrame, segments: int = 4, seed: int = DEFAULT
 
     There are fewer segments only if fewer profiles differ.
     """
-    points = materialize(VectorAssembler(inputCols=PROFILE, outputCol="features").transform(profiles))
+    assembler = VectorAssembler(inputCols=PROFILE, outputCol="features")
+    points = materialize(assembler.transform(profiles))
     segments = min(segments, points.select(*PROFILE).distinct().count())
     if segments < 2:
         return points.select(*profiles.columns, F.lit(1).alias("segment"))
 
+    k_means = KMeans(k=segments, initSteps=4, tol=0.0, maxIter=200)
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=segments, seed=seed + attempt, initSteps=4, tol=0.0, maxIter=200).fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     trouble = [centre.sum() for centre in model.clusterCenters()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.dates import iso_weekday, month_start
 from parcelscope.functions.numbers import band_start, safe_ratio, wide
 from parcelscope.functions.outcomes import failed_because, promised_days
+from parcelscope.operators.joins import with_totals
 from parcelscope.operators.measures import failure_counts, subsets
 from parcelscope.operators.relational import append_rows, deduplicate
 from parcelscope.schema import MIN_ROWS, PAIR, REASON, REASON_CODES
@@ -15,6 +16,8 @@ from parcelscope.workspace import materialize, settle
 
 DRILL_ATTRIBUTES = ("carrier", "region", "ship_month", "ship_weekday")
 
+_CHOICE = ("attribute", "attribute_value")
+
 
 def failure_patterns(
     deliveries: DataFrame,
@@ -74,26 +77,24 @@ def _drill_cells(deliveries: DataFrame, reason_codes: Sequence[str]) -> DataFram
     )
 
 
-def _best_narrowing(cells: DataFrame, current: DataFrame, min_rows: int) -> DataFrame:
+def _best_narrowing(segment: DataFrame, min_rows: int) -> DataFrame:
     """Per reason code, the attribute value with the greatest positive excess of hits.
 
     An attribute that is already fixed has no excess, so it cannot be chosen twice.
     """
-    counts = ["total_deliveries", "hits"]
+    counts, scope = ["total_deliveries", "hits"], [REASON, "segment_rows", "segment_hits"]
     rows, hits = map(F.col, counts)
+    scaled_excess = wide(hits) * F.col("segment_rows") - wide(rows) * F.col("segment_hits")
     choices = (
-        cells.unpivot([REASON, *counts], list(DRILL_ATTRIBUTES), "attribute", "attribute_value")
+        segment.unpivot([*scope, *counts], list(DRILL_ATTRIBUTES), *_CHOICE)
         .where(F.col("attribute_value").isNotNull())
-        .groupBy(REASON, "attribute", "attribute_value")
+        .groupBy(*scope, *_CHOICE)
         .agg(*[F.sum(name).alias(name) for name in counts])
+        .where((rows >= min_rows) & (scaled_excess > 0))
     )
-    segment = current.select(REASON, rows.alias("segment_rows"), hits.alias("segment_hits"))
-    scaled_excess = wide(hits) * F.col("segment_rows") - wide(rows) * F.col("segment_hits")
-    eligible = choices.join(F.broadcast(segment), REASON).where(
-        (rows >= min_rows) & (scaled_excess > 0)
+    return deduplicate(choices, [REASON], [scaled_excess.desc(), *_CHOICE]).select(
+        REASON, *_CHOICE, *counts, safe_ratio(scaled_excess, "segment_rows").alias("excess")
     )
-    best = deduplicate(eligible, [REASON], [scaled_excess.desc(), "attribute", "attribute_value"])
-    return best.select(*choices.columns, safe_ratio(scaled_excess, "segment_rows").alias("excess"))
 
 
 def hotspot_drilldown(
@@ -106,19 +107,17 @@ def hotspot_drilldown(
     steps is one row per code.
     """
     cells = _drill_cells(deliveries, reason_codes)
-    current = cells.groupBy(REASON).agg(
-        F.sum("total_deliveries").alias("total_deliveries"), F.sum("hits").alias("hits")
-    )
+    sizes = {"total_deliveries": "segment_rows", "hits": "segment_hits"}
+    segment = with_totals(cells, {size: F.sum(count) for count, size in sizes.items()}, [REASON])
     own_value = F.coalesce(
         *[F.when(F.col("attribute") == name, F.col(name)) for name in DRILL_ATTRIBUTES]
     )
     steps = []
     for step in range(1, len(DRILL_ATTRIBUTES) + 1):
-        current = materialize(_best_narrowing(cells, current, min_rows))
-        steps.append(current.select(REASON, F.lit(step).alias("step"), *current.columns[1:]))
-        cells = (
-            cells.join(F.broadcast(current.select(REASON, "attribute", "attribute_value")), REASON)
-            .where(own_value == F.col("attribute_value"))
-            .select(*cells.columns)
-        )
+        best = materialize(_best_narrowing(segment, min_rows))
+        steps.append(best.select(REASON, F.lit(step).alias("step"), *best.columns[1:]))
+        if step < len(DRILL_ATTRIBUTES):
+            chosen = F.broadcast(best.withColumnsRenamed(sizes))
+            narrowed = segment.select(*cells.columns).join(chosen, REASON)
+            segment = settle(narrowed.where(own_value == F.col("attribute_value")))
     return append_rows(*steps)

@@ -46,7 +46,8 @@ def with_running_totals(
         sliced = sliced.join(F.broadcast(offsets.toDF(SLICE, "_offset")), SLICE)
         for name, kind in types.items():
             totals[name] += F.coalesce(F.col("_offset")[name], F.lit(0)).cast(kind)
-    return sliced.select(*df.columns, *[totals[name].cast(types[name]).alias(name) for name in totals])
+    typed = [totals[name].cast(kind).alias(name) for name, kind in types.items()]
+    return sliced.select(*df.columns, *typed)
 
 
 def with_rank(

@@ -77,7 +77,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(values["delivery_id"].rlike(r"\A *[0-9]{1,18} *\z"), OK)
         .otherwise(BAD_ID)
     )
-    return split.withColumns({"verdict": verdict, **values}).select(*lines.columns, "verdict", *values)
+    return split.withColumns(values).select(*lines.columns, verdict.alias("verdict"), *values)
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:

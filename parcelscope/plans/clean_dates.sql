@@ -10,6 +10,7 @@ SELECT date_text,
         WHEN contains(bare, '0000') THEN NULL
         WHEN regexp_full_match(bare, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(bare, '%m/%d/%Y')
         WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d') THEN try_strptime(bare, '%Y-%m-%d')
-        WHEN regexp_full_match(bare, '\d{1,2}-[A-Za-z]{3}-\d{4}') THEN try_strptime(bare, '%d-%b-%Y')
+        WHEN regexp_full_match(bare, '\d{1,2}-[A-Za-z]{3}-\d{4}')
+            THEN try_strptime(bare, '%d-%b-%Y')
     END::DATE AS clean_date
 FROM trimmed

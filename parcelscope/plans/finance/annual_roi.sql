@@ -7,7 +7,7 @@ WITH seen AS (
     SELECT scenario, volume AS annual_deliveries, yearly_cost::DECIMAL(22, 2) AS failure_cost,
         failure_cost * adoption * effectiveness AS gain,
         annual_deliveries * adoption * unit_cost AS outlay
-    FROM (SELECT *, unnest((SELECT seen FROM seen)) FROM scenarios)
+    FROM (SELECT *, unnest((SELECT list(scenarios) FROM scenarios), recursive := true) FROM seen)
 )
 SELECT * EXCLUDE (gain, outlay), gain::DECIMAL(22, 2) AS benefit, outlay::DECIMAL(22, 2) AS spend,
     (gain - outlay)::DECIMAL(22, 2) AS net_value, gain / nullif(outlay, 0) AS benefit_cost_ratio

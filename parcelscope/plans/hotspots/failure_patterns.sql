@@ -14,5 +14,6 @@ WITH described AS (
 SELECT * EXCLUDE (fixed, observed, expected), observed / expected AS lift
 FROM patterns
 WHERE fixed BETWEEN 1 AND 3
-    AND fixed = list_count([region, carrier]) + list_count([ship_weekday, promised_days, band_start])
+    AND fixed = list_count([region, carrier])
+        + list_count([ship_weekday, promised_days, band_start])
     AND total_deliveries >= 15 AND expected > 0 AND 2 * observed >= 3 * expected

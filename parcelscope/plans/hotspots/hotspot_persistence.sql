@@ -1,7 +1,8 @@
 WITH monthly AS (
     SELECT region, carrier, ship_month, count(*) AS size, count(*) FILTER (is_failed) AS failures,
         size >= 15 AS rated,
-        rated AND failures * sum(size) OVER whole_month > size * sum(failures) OVER whole_month AS bad
+        rated AND failures * sum(size) OVER whole_month > size * sum(failures) OVER whole_month
+            AS bad
     FROM outcomes
     WHERE ship_month IS NOT NULL
     GROUP BY region, carrier, ship_month

@@ -10,7 +10,8 @@ WITH causes AS (
 SELECT region, carrier, causes.failure_reason_code, causes.failure_count,
     percent(causes.failure_count, failures) AS pct_of_failures,
     overall.pct_of_failures AS overall_pct,
-    rank() OVER (PARTITION BY region, carrier ORDER BY causes.failure_count DESC) = 1 AS is_top_cause
+    rank() OVER (PARTITION BY region, carrier ORDER BY causes.failure_count DESC) = 1
+        AS is_top_cause
 FROM causes
 JOIN root_cause_breakdown overall
     ON overall.failure_reason_code IS NOT DISTINCT FROM causes.failure_reason_code

@@ -5,7 +5,8 @@ WITH rated AS (
     FROM pair_counts
 )
 SELECT
-    row_number() OVER (PARTITION BY region ORDER BY failure_rate_pct DESC, carrier)::INTEGER AS rank,
+    row_number() OVER (PARTITION BY region ORDER BY failure_rate_pct DESC, carrier)::INTEGER
+        AS rank,
     * EXCLUDE (region_failures, region_rows),
     percent(region_failures, region_rows) AS region_failure_pct
 FROM rated

@@ -57,20 +57,23 @@ def _portions(table: DataFrame, arrival: Column, count: int, cuts_path: str) ->
 def backfill(job: StreamJob, table: DataFrame, arrival: ColumnLike, batches: int = 3) -> DataFrame:
     """Feed a stored table to `job` in batches, in order of the number `arrival`; return its result.
 
-    The job stops after each batch and resumes from its checkpoint for the next, so it never sees
-    a batch half-delivered. A backfill that is run again carries on where it stopped.
+    Each batch is delivered while the job works on the one before and is not looking for files, so
+    it never sees half a delivery. A backfill that is run again carries on where it stopped.
     """
     table = table.select(*job.columns)
     inbox = VersionedTable(job.spark, f"{job.out_dir}/inbox", table.schema)
     portions = _portions(table, as_column(arrival), batches, f"{inbox.path}/_cuts")
 
-    def catch_up() -> None:
-        job.start(watch_scans(job.spark, f"{inbox.path}/version=*", table.schema)).awaitTermination()
-
-    undelivered = range(len(inbox.versions()), len(portions))
-    for number in undelivered:
-        inbox.write(portions[number], number)
-        catch_up()
-    if not undelivered:
-        catch_up()
+    def deliver_next() -> None:
+        number = len(inbox.versions())
+        if number < len(portions):
+            inbox.write(portions[number], number)
+
+    deliver_next()
+    stream = watch_scans(job.spark, f"{inbox.path}/version=*", table.schema)
+    query = job.start(stream, every="0 seconds", meanwhile=[deliver_next])
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return job.result()

@@ -1,8 +1,9 @@
 """What all streaming jobs share: starting, resuming, and counting every batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from parcelscope.operators.cleaning import clean_values
 from parcelscope.operators.relational import append_rows, deduplicate
+from parcelscope.session import run_together
 from parcelscope.sources.versions import VersionedTable
 
 # There is state for every delivery ever seen, which would outgrow the executors' heaps.
@@ -61,15 +63,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Runs `every` interval, such as "5 minutes", or just catches up."""
+    def start(
+        self,
+        stream: DataFrame,
+        every: str | None = None,
+        meanwhile: Sequence[Callable[[], None]] = (),
+    ) -> StreamingQuery:
+        """Start or resume. Runs `every` interval, such as "5 minutes", or just catches up.
+
+        The actions in `meanwhile` run beside each batch and end before the next is looked for.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            run_together(self.spark, partial(self.absorb, batch, batch_id), *meanwhile)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.out_dir}/_checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.absorb)
+            .foreachBatch(handle)
         )
         with _state_on_disk(stream.sparkSession):
             return writer.start()
@@ -79,26 +93,27 @@ class StreamJob(ABC):
 
 
 class FirstScanJob(StreamJob):
-    """A job that sees each delivery once, by its first scan. Scans must arrive in file order.
+    """A job that sees each delivery once: by its first scan in the first batch that shows it.
 
-    `dropDuplicates` would keep any one of the copies that share a batch. Instead the state holds
-    each delivery's lowest `source_seq`, and a batch brings a marker with that value for every
-    delivery it touches. A scan is the first if no marker comes before it. There is no watermark,
-    because a repeat can come any time later.
+    `dropDuplicates` would keep any one of the copies that share a batch, and would send all copies
+    of a delivery to one task. Instead the state holds the times of each delivery's first and
+    latest batch, and a delivery seen before gets a marker that outranks its new scans. There is no
+    watermark, because a repeat can come any time later.
     """
 
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scans = super().prepare(stream)
-        markers = scans.groupBy("delivery_id").agg(F.min("source_seq").alias("source_seq"))
-        return append_rows(
-            scans.withColumn("is_marker", F.lit(False)), markers.withColumn("is_marker", F.lit(True))
-        )
+        # In a stream this is the batch's own time, which stays the same if the batch is replayed.
+        timed = scans.withColumn("batch_time", F.current_timestamp())
+        seen_before = (F.min("batch_time") < F.max("batch_time")).alias("seen_before")
+        markers = timed.groupBy("delivery_id").agg(seen_before).where("seen_before")
+        return append_rows(scans.withColumn("seen_before", F.lit(False)), markers)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = deduplicate(batch, ["delivery_id"], ["source_seq", "is_marker"])
-        first_scans = earliest.where(~F.col("is_marker")).drop("is_marker")
+        earliest = deduplicate(batch, ["delivery_id"], [F.desc("seen_before"), "source_seq"])
+        first_scans = earliest.where(~F.col("seen_before")).drop("seen_before")
         self.absorb_deliveries(clean_values(first_scans), batch_id)
 
     @abstractmethod

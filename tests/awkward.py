@@ -20,16 +20,16 @@ ODD_LABELS = [
     *["a\nb", "a\r\nb", "a\rb", '"', "\\", '\\"', "x=y", "#hash", "no\N{NO-BREAK SPACE}break"],
     *["\N{PACKAGE} post", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "nul\x00l", "word, " * 700],
 ]
-ODD_STATUSES = [None, "", "FAILED", "failed - x", " Failed", "delivered", "Delivered ", "In Transit"]
+ODD_STATUSES = [None, "", "FAILED", "failed - x", " Failed", "delivered", "Delivered ", "Cancelled"]
 ODD_CODES = [None, "", "addr_err", "OTHER", "ADDR_ERR", "CARRIER_DELAY "]
 ODD_DATES = [None, date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31)]
 ODD_DATE_TEXTS = [
     *[None, "", " ", "TBD", "02/30/2024", "1/5/24", "2024-1-5", "0000-01-01", "13/01/2024"],
-    *["2024-01-05\n", "\t2024-01-05", "2024-01-05T", "5-January-2024", "5-Sept-2024", "29-feb-2023"],
-    *[" 2024-01-05 ", "5-jAN-2024", "2/29/2024", "12/31/1969", "+2024-01-05"],
+    *["2024-01-05\n", "\t2024-01-05", "2024-01-05T", "5-January-2024", "5-Sept-2024"],
+    *[" 2024-01-05 ", "5-jAN-2024", "2/29/2024", "12/31/1969", "+2024-01-05", "29-feb-2023"],
 ]
 ODD_DISTANCES = [None, -1, 0, 99, 100, 2**31 - 1, -(2**31)]
-ODD_DISTANCE_TEXTS = [None, "", " 7 ", "+7", "-0", "7.0", "7 mi", "7\n", "2147483648", "0" * 30 + "7"]
+ODD_MILES_TEXTS = [None, "", " 7 ", "+7", "-0", "7.0", "7 mi", "7\n", "2147483648", "0" * 30 + "7"]
 
 
 def _deliveries(draw, first_id, size):
@@ -40,17 +40,20 @@ def _deliveries(draw, first_id, size):
         status, code = draw.choice(OUTCOMES)
         shipped = date(2023, draw.choice([8, 9, 10, 12]), 1) + timedelta(draw.randrange(36))
         arrived = None if code else shipped + timedelta(draw.choice([-1, 0, 2, 2, 3, 3, 3, 4, 30]))
+        promised = shipped + timedelta(draw.randint(-1, 5))
+        order_id = draw.choice([7, delivery_id, delivery_id // 2])
+        complete = None if code else draw.choice("YYYN")
         yield {
             "delivery_id": delivery_id,
-            "order_id": sometimes(draw.choice([7, delivery_id, delivery_id // 2]), [None, -(2**63)]),
+            "order_id": sometimes(order_id, [None, -(2**63)]),
             "region": sometimes(draw.choice(REGIONS), ODD_LABELS),
             "carrier": sometimes(draw.choice(CARRIERS), ODD_LABELS),
             "ship_date": sometimes(shipped, ODD_DATES),
-            "promised_delivery_date": sometimes(shipped + timedelta(draw.randint(-1, 5)), ODD_DATES),
+            "promised_delivery_date": sometimes(promised, ODD_DATES),
             "actual_delivery_date": sometimes(arrived, [*ODD_DATES, shipped]),
             "delivery_status": sometimes(status, ODD_STATUSES),
             "failure_reason_code": sometimes(code, ODD_CODES),
-            "order_complete": sometimes(None if code else draw.choice("YYYN"), [None, "", "y", "Y"]),
+            "order_complete": sometimes(complete, [None, "", "y", "Y"]),
             "distance_miles": sometimes(draw.randint(15, 420), ODD_DISTANCES),
         }
 
@@ -62,8 +65,9 @@ def _scans(draw, size):
                 style = draw.choice(["%m/%d/%Y", "%Y-%m-%d", "%d-%b-%Y"])
                 odd = value in ODD_DATES[1:] or draw.random() < 0.05
                 row[name] = draw.choice(ODD_DATE_TEXTS) if odd else value and value.strftime(style)
-        row["distance_miles"] = draw.choice([str(row["distance_miles"])] * 60 + ODD_DISTANCE_TEXTS)
-        row["delivery_id"] = draw.choice([2**63 - 1, row["delivery_id"], draw.randint(1_450, 1_600)])
+        row["distance_miles"] = draw.choice([str(row["distance_miles"])] * 60 + ODD_MILES_TEXTS)
+        repeated = draw.randint(1_450, 1_600)
+        row["delivery_id"] = draw.choice([2**63 - 1, row["delivery_id"], repeated])
         pulled = datetime(2024, 3, 1) + timedelta(place // 40)
         delay = timedelta(hours=draw.choice([-5, 0, 24, 91, 92, 300]), microseconds=place % 2)
         yield row | {

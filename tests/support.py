@@ -124,7 +124,7 @@ def ask_duckdb(data_dir, statement) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result):

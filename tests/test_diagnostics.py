@@ -146,7 +146,8 @@ def test_costs_scale_to_a_market(spark, clean):
     rates = table(spark, "rate_card", [(1, "CARRIER_DELAY", Decimal("12.00"))])
     half = Decimal("0.50")
     scenarios = table(spark, "scenarios", [("moderate", half, half, half)])
-    assert rows_of(finance.scenario_roi(clean, rates, scenarios)) == [("moderate", 8, 24, 6, 2, 4, 3)]
+    as_seen = finance.scenario_roi(clean, rates, scenarios)
+    assert rows_of(as_seen) == [("moderate", 8, 24, 6, 2, 4, 3)]
     billion = 10**9
     assert rows_of(finance.annual_roi(clean, rates, scenarios, 8 * billion)) == [
         ("moderate", *[amount * billion for amount in (8, 24, 6, 2, 4)], 3)

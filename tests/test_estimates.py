@@ -55,7 +55,8 @@ def test_distinct_orders_beyond_the_size_of_a_sketch(spark):
 
 
 def test_export_lag_quantiles(spark, any_dir):
-    groups = grouped(records_of(load_scans(spark, any_dir)), lambda row: naive_label(row["carrier"]))
+    scans = records_of(load_scans(spark, any_dir))
+    groups = grouped(scans, lambda row: naive_label(row["carrier"]))
     found = rows_of(estimates.approx_export_lag_quantiles(spark, any_dir))
     assert [row[0] for row in found] == sorted(groups)
     for carrier, size, *quantiles, longest in found:
@@ -88,7 +89,8 @@ def test_audit_sample(spark, any_dir):
     for key, rows in strata.items():
         size, taken, failed = len(rows), min(len(rows), 15), list(map(has_failed, rows))
         assert len({row["delivery_id"] for row in drawn[key]}) == len(drawn[key]) == taken
-        assert {(row["stratum_rows"], row["weight"]) for row in drawn[key]} == {(size, size / taken)}
+        weights = {(row["stratum_rows"], row["weight"]) for row in drawn[key]}
+        assert weights == {(size, size / taken)}
         error += sum(map(has_failed, drawn[key])) * size / taken - sum(failed)
         variance += size * (size - taken) / taken * np.var(failed)
     assert abs(error) <= 5 * math.sqrt(variance)

@@ -40,7 +40,8 @@ def test_labels_match_a_naive_version(spark):
 
 
 def test_cleaning_a_clean_label_changes_nothing(spark):
-    once = evaluate(spark, labels.standardize_label, ["ßa", "ǆa", "ΟΔΟΣ", "İİİ", "ﬁx", "a  B-c"])
+    texts = ["ßa", "ǆa", "ΟΔΟΣ", "İİİ", "ﬁx", "a  B-c"]
+    once = evaluate(spark, labels.standardize_label, texts)
     assert evaluate(spark, labels.standardize_label, once) == once
 
 
@@ -53,7 +54,8 @@ def test_label_steps_do_one_thing_each(spark):
 
 def test_mixed_dates(spark):
     readable = ["01/05/2024", "1/5/2024", " 2024-01-05 ", "05-Jan-2024", "5-jAN-2024"]
-    junk = ["02/30/2024", "1/5/24", "2024-1-5", "2024-01-05\n", "01/05/0000", "5-Foo-2024", "", None]
+    junk = ["02/30/2024", "1/5/24", "2024-1-5", "2024-01-05\n", "01/05/0000", "5-Foo-2024"]
+    junk += ["", None]
     expected = [date(2024, 1, 5)] * len(readable) + [None] * len(junk)
     assert evaluate(spark, dates.parse_mixed_date, readable + junk) == expected
 
@@ -72,7 +74,8 @@ def test_business_days_match_a_calendar(spark):
     days = [date(1969, 12, 20) + timedelta(step) for step in range(25)]
     starts, ends = zip(*[(start, end) for start in days for end in days])
     expected = [
-        (1 if start <= end else -1) * np.busday_count(min(start, end), max(start, end) + timedelta(1))
+        (1 if start <= end else -1)
+        * np.busday_count(min(start, end), max(start, end) + timedelta(1))
         for start, end in zip(starts, ends)
     ]
     found = evaluate(spark, dates.business_days, [*starts, None, days[0]], [*ends, days[0], None])

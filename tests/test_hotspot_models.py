@@ -52,7 +52,8 @@ def test_shrinkage_maximises_the_likelihood(spark, any_dir):
             for _, _, size, failed, _, _ in found
         )
 
-    rivals = np.clip([strength * 0.9999, strength * 1.0001, *np.geomspace(1, 10_000, 30)], 1, 10_000)
+    nearby = np.clip([strength * 0.9999, strength * 1.0001], 1, 10_000)
+    rivals = [*nearby, *np.geomspace(1, 10_000, 30)]
     assert log_likelihood(strength) >= max(map(log_likelihood, rivals))
     for _, _, size, failed, k, rate in found:
         assert (k, rate) == (strength, pytest.approx((failed + k * mean) / (size + k)))
@@ -113,7 +114,9 @@ def test_segments_are_tight_and_described(spark, medium_dir, tmp_path):
     assert len(found) == len(pairs) >= 100
     for row in found:
         rows = pairs[row[:2]]
-        troubles = Counter(r["failure_reason_code" if has_failed(r) else "delivery_status"] for r in rows)
+        troubles = Counter(
+            each["failure_reason_code" if has_failed(each) else "delivery_status"] for each in rows
+        )
         kinds = [*REASON_CODES, "Delivered - Late"]
         assert row[2:6] == pytest.approx([troubles[kind] / len(rows) for kind in kinds])
 
@@ -131,7 +134,7 @@ def test_segments_are_tight_and_described(spark, medium_dir, tmp_path):
     [([3, 3], [1, 1]), ([0, 0, 9], [1, 1, 2]), ([0] * 9 + [1, 2, 200], [1] * 9 + [2, 3, 4])],
 )
 def test_there_are_as_many_segments_as_profiles_allow(spark, failures, expected):
-    rows = [row for n, failed in enumerate(failures) for row in pair_rows(f"{n:02}", "A", 200, failed)]
+    rows = sum((pair_rows(f"{n:02}", "A", 200, failed) for n, failed in enumerate(failures)), [])
     found = segments.segment_profiles(segments.failure_profiles(deliveries_of(spark, rows)))
     assert [row[-1] for row in rows_of(found)] == expected
 
@@ -164,12 +167,13 @@ def test_a_block_is_planned_optimally(seed):
     draw = random.Random(seed)
     grid = list(itertools.product(range(draw.randint(1, 8)), range(draw.randint(1, 20))))
     sizes = draw.choice([[16], [15, 40, 10**10]])
-    block = pd.DataFrame(draw.sample(grid, draw.randint(1, len(grid))), columns=["region", "carrier"])
+    served = draw.sample(grid, draw.randint(1, len(grid)))
+    block = pd.DataFrame(served, columns=["region", "carrier"])
     block["total_deliveries"] = draw.choices(sizes, k=len(block))
     block["failures"] = [draw.randint(0, size // 3) for size in block["total_deliveries"]]
     block = block.eval("rate = failures / total_deliveries\ncapacity = 2 * total_deliveries")
-    plan = transport.plan_block(block)
-    assert expected_failures(plan.astype({"failures": float})) <= block["failures"].sum() * (1 + 1e-12)
+    plan = transport.plan_block(block).astype({"failures": float})
+    assert expected_failures(plan) <= block["failures"].sum() * (1 + 1e-12)
     assert not can_be_improved(plan)
 
 

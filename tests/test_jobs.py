@@ -131,7 +131,7 @@ def test_pulls_are_loaded_once_across_a_stop(spark, tmp_path):
     loader.start_from(deliveries_of(spark, [delivery(delivery_id=1)]))
     with stop_while_writing("ledger", 2), pytest.raises(Stopped):
         loader.load(raw, steps=2)
-    assert loader.table().count() == 2 and loader.pending_pulls(raw) == [second]
+    assert loader.table().count() == 2 and loader.pending_pulls(raw) == [str(second)]
 
     for _ in range(2):
         loader.load(raw)
@@ -161,13 +161,14 @@ def test_a_stopped_merge_leaves_the_old_table(spark, tmp_path):
 
 def test_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     shipped = {1: date(2023, 1, 9), 2: date(2023, 2, 9), 3: None, 4: date(2023, 3, 9)}
-    stored = deliveries_of(spark, [delivery(delivery_id=k, ship_date=d) for k, d in shipped.items()])
+    rows = [delivery(delivery_id=key, ship_date=day) for key, day in shipped.items()]
+    stored = deliveries_of(spark, rows)
     moved_to_march = scans_of(spark, [scan(1, 1), scan(2, 3)])
     kpis = MonthlyKpis(spark, str(tmp_path))
     kpis.rebuild(stored)
     february = data_files(tmp_path / "ship_month=2023-02-01")
     for _ in range(2):
-        assert set(kpis.refresh(stored, moved_to_march)) == {date(2023, 1, 1), date(2023, 3, 1), None}
+        assert set(kpis.refresh(stored, moved_to_march)) == {"2023-01-01", "2023-03-01", None}
         assert rows_of(kpis.table()) == rows_of(monthly_kpis(merge_export(stored, moved_to_march)))
     assert february and data_files(tmp_path / "ship_month=2023-02-01") == february
 

@@ -77,7 +77,9 @@ def test_top_lists_break_ties_by_name_with_nulls_last(spark):
 
 def test_lookup_takes_the_first_match_or_the_default(spark):
     df = columns_of(spark, key=[1, 1, 2, 3, None])
-    table = columns_of(spark, entry=[9, 4, 5, 6, 7], key=[1, 1, 2, 2, None], days=[8, 7, None, 6, 5])
+    table = columns_of(
+        spark, entry=[9, 4, 5, 6, 7], key=[1, 1, 2, 2, None], days=[8, 7, None, 6, 5]
+    )
     assert rows_of(relational.lookup(df, table, ["key"], "entry", {"days": 3})) == [
         (1, 7, True),
         (1, 7, True),

@@ -38,8 +38,8 @@ def test_the_status_filter_reaches_the_files(spark, small_dir):
 
 
 def test_repeats_are_thinned_before_the_only_shuffle_of_cleaning(spark, small_dir):
-    steps = re.findall(r"Exchange|Partial", physical_plan(clean_export(load_scans(spark, small_dir))))
-    assert steps == ["Exchange", "Partial"]
+    plan = physical_plan(clean_export(load_scans(spark, small_dir)))
+    assert re.findall(r"Exchange|Partial", plan) == ["Exchange", "Partial"]
 
 
 def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, small_dir, capsys):

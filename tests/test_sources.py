@@ -50,7 +50,8 @@ def test_clean_table_is_written_plainly(spark, tmp_path):
         HEADER,
         "80000000001,900,, Alder ,2023-03-06,2023-03-09,,Failed - Wrong Address,ADDR_ERR,,120",
     ]
-    assert csv_files.read_deliveries(spark, str(tmp_path)).first().asDict() == row | {"region": None}
+    stored = csv_files.read_deliveries(spark, str(tmp_path))
+    assert stored.first().asDict() == row | {"region": None}
 
 
 def test_export_from_another_system_is_read(spark, tmp_path):

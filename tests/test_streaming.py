@@ -8,8 +8,8 @@ from parcelscope.plans import streams
 from parcelscope.plans.statements import sql_statement
 from parcelscope.sources.tables import load_scans
 from parcelscope.streaming import intake, monitors
-from parcelscope.streaming.inbox import backfill, watch_uploads
-from tests.support import ask_duckdb, assert_same_rows, rows_of, stop_while_writing
+from parcelscope.streaming.inbox import backfill, watch_scans, watch_uploads
+from tests.support import ask_duckdb, assert_same_rows, rows_of, scan, scans_of, stop_while_writing
 
 
 @pytest.mark.parametrize(
@@ -57,6 +57,15 @@ def test_late_scans_are_kept_whole_even_if_batches_cut_through_pulls(spark, awkw
     assert set(late) <= set(rows_of(scans))
 
 
+def test_a_pull_that_is_sent_again_adds_nothing(spark, tmp_path):
+    job = intake.CleanDeliveries(spark, str(tmp_path / "out"))
+    pull = [scan(2, 1, region="second"), scan(1, 1, region="first")]
+    for scans in (pull, [*pull, scan(3, 2, region="new")]):
+        scans_of(spark, scans).write.mode("append").parquet(f"{tmp_path}/pulls")
+        job.start(watch_scans(spark, f"{tmp_path}/pulls")).awaitTermination()
+    assert rows_of(job.result().select("delivery_id", "region")) == [(1, "First"), (2, "New")]
+
+
 def test_a_watched_folder_has_each_file_ingested_once(spark, tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()
@@ -83,6 +92,7 @@ def test_a_watched_folder_has_each_file_ingested_once(spark, tmp_path):
 def test_state_is_kept_on_disk_without_changing_the_session(spark, small_dir, tmp_path):
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting)
-    backfill(intake.LatestStatus(spark, str(tmp_path)), load_scans(spark, small_dir), "source_seq", 1)
+    job = intake.LatestStatus(spark, str(tmp_path))
+    backfill(job, load_scans(spark, small_dir), "source_seq", batches=1)
     assert "RocksDB" in (tmp_path / "_checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get(setting) == before
