@@ -4,30 +4,66 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs.intake import ingest_uploads
 from parcelscope.jobs.reporting import export_to_findings
+from parcelscope.operators.diagnostics import run_sql
 from parcelscope.plans import all_plans
 from parcelscope.session import get_session
-from parcelscope.sources.tables import publish
-
-
-def _run_plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+from parcelscope.sources.tables import load_deliveries, publish
+from parcelscope.streaming import intake, monitors
+from parcelscope.streaming.inbox import watch_scans, watch_uploads
+
+Results = dict[str, DataFrame]
+
+# The streaming jobs that need nothing but a folder to watch.
+_WATCHERS = {
+    "uploads": (intake.UploadIngest, watch_uploads),
+    "clean": (intake.CleanDeliveries, watch_scans),
+    "latest-status": (intake.LatestStatus, watch_scans),
+    "late-scans": (intake.LateScans, watch_scans),
+    "daily-kpis": (monitors.DailyKpis, watch_scans),
+    "hotspots": (monitors.LiveHotspots, watch_scans),
+    "alerts": (monitors.FailureAlerts, watch_scans),
+}
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Run a plan on a folder of Parquet tables."""
     plan = all_plans()[args.plan]
+    options = {"cutoff": args.cutoff} if args.cutoff else {}
     if "out_dir" in inspect.signature(plan).parameters:
-        return plan(spark, args.data_dir, args.out)
-    result = plan(spark, args.data_dir)
-    return publish(result, f"{args.out}/{args.plan}") if args.out else result
+        return {args.plan: plan(spark, args.data_dir, args.out, **options)}
+    result = plan(spark, args.data_dir, **options)
+    return {args.plan: publish(result, f"{args.out}/{args.plan}") if args.out else result}
+
+
+def _findings(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Clean and diagnose one export."""
+    return {"findings": export_to_findings(spark, args.export, args.out, args.format)}
+
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Ingest a folder of uploaded CSV files."""
+    return {"lines": ingest_uploads(spark, args.folder, args.out).groupBy("verdict").count()}
 
-def _findings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return export_to_findings(spark, args.export, args.out, args.format)
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Run SQL files, of one statement each, on the table deliveries."""
+    statements = {file.stem: file.read_text("utf-8") for file in args.files}
+    return run_sql(load_deliveries(spark, args.data_dir), statements)
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return ingest_uploads(spark, args.folder, args.out).groupBy("verdict").count()
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Keep tables current from the files that appear in a folder."""
+    job_type, source = _WATCHERS[args.job]
+    job = job_type(spark, args.out)
+    job.start(source(spark, args.folder), args.every).awaitTermination()
+    return {args.job: job.result()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,34 +71,53 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the plans")
+    commands.add_parser("list", help="List the plans.")
+
+    def command(action) -> argparse.ArgumentParser:
+        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+        added.set_defaults(action=action)
+        return added
 
-    run = commands.add_parser("run", help="run a plan on a folder of Parquet tables")
+    run = command(_run)
     run.add_argument("plan", choices=sorted(all_plans()), metavar="plan")
     run.add_argument("data_dir")
     run.add_argument("--out", help="folder for what the plan stores")
-    run.set_defaults(action=_run_plan)
+    run.add_argument("--cutoff", type=date.fromisoformat, help="first day a model may not see")
 
-    findings = commands.add_parser("findings", help="clean and diagnose one export")
+    findings = command(_findings)
     findings.add_argument("export", help="file or folder")
     findings.add_argument("out")
     findings.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    findings.set_defaults(action=_findings)
 
-    ingest = commands.add_parser("ingest", help="ingest a folder of uploaded CSV files")
+    ingest = command(_ingest)
     ingest.add_argument("folder")
     ingest.add_argument("out")
-    ingest.set_defaults(action=_ingest)
+
+    sql = command(_sql)
+    sql.add_argument("data_dir")
+    sql.add_argument("files", nargs="+", type=Path)
+
+    watch = command(_watch)
+    watch.add_argument("job", choices=_WATCHERS)
+    watch.add_argument("folder")
+    watch.add_argument("out")
+    watch.add_argument("--every", help='such as "5 minutes"; without it, catch up and stop')
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command and print the first rows of its result."""
-    args = _parser().parse_args(argv)
+    """Carry out one command and print the first rows of its results."""
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, plan in sorted(all_plans().items()):
             print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
         return
+    if args.command == "run" and args.cutoff:
+        if "cutoff" not in inspect.signature(all_plans()[args.plan]).parameters:
+            parser.error(f"{args.plan} takes no cutoff")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("parcelscope").setLevel(logging.INFO)
-    args.action(get_session(args.master), args).show(args.rows, truncate=100)
+    for name, result in args.action(get_session(args.master), args).items():
+        print(name)
+        result.show(args.rows, truncate=100)

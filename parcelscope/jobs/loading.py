@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, StringType
 from parcelscope.functions.dates import month_start
 from parcelscope.jobs.intake import RowCountError
 from parcelscope.operators.cleaning import clean_values, newest_versions
+from parcelscope.operators.joins import join_groups
 from parcelscope.operators.measures import total
 from parcelscope.operators.relational import append_rows, deduplicate
 from parcelscope.operators.trends import monthly_kpis
@@ -172,16 +173,14 @@ class MonthlyKpis:
         "failures bigint, ship_month date"
     )
 
-    # Spark's name for the folder of rows whose partition value is null.
-    _UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
 
     def table(self) -> DataFrame:
         """The stored KPIs."""
         stored = self._spark.read.schema(self._SCHEMA).parquet(self._folder)
-        return stored.select("ship_month", *stored.columns[:-1])
+        filled = stored.where(F.col("total_deliveries") > 0)
+        return filled.select("ship_month", *stored.columns[:-1])
 
     def rebuild(self, deliveries: DataFrame) -> None:
         """Write every month afresh."""
@@ -200,13 +199,15 @@ class MonthlyKpis:
         touched = _distinct_days(arriving.union(replaced), month_start("ship_date"))
         staying = self._within(stored, touched).join(arriving, "delivery_id", "left_anti")
         kpis = materialize(monthly_kpis(staying.union(arriving)))
-        self._write(kpis, "dynamic")
-
-        for month in set(touched) - set(_distinct_days(kpis, F.col("ship_month"))):
-            folder = f"{self._folder}/ship_month={month or self._UNDATED}"
-            kpis.drop("ship_month").limit(0).write.mode("overwrite").parquet(folder)
+        self._write(self._covering(kpis, touched), "dynamic")
         return touched
 
+    def _covering(self, kpis: DataFrame, months: Sequence[str | None]) -> DataFrame:
+        """Add a row of zeros for each emptied month, since only months with rows are replaced."""
+        wanted = self._spark.tvf.explode(F.lit(months).cast("array<date>")).toDF("ship_month")
+        emptied = join_groups(wanted, kpis, ["ship_month"], "left_anti")
+        return append_rows(kpis, emptied).fillna(0)
+
     @staticmethod
     def _within(deliveries: DataFrame, months: Sequence[str | None]) -> DataFrame:
         """The rows of `months`. The bound on the plain date lets the scan skip older files."""

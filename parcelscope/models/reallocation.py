@@ -1,9 +1,9 @@
 """Shift volume between carriers to minimise expected failures.
 
 This is a transportation problem over region and carrier pairs. Carriers are dealt at random into
-blocks of bounded size, and the blocks are solved side by side, each keeping its own part of every
-region's demand (as in Narayanan et al., SOSP 2021). The blocks' region prices then give a lower
-bound on any plan, which proves how close to the best the combined plan is.
+blocks of bounded size, large carriers in several pieces, so that each block is the network in
+miniature (as in Narayanan et al., SOSP 2021). The blocks are solved side by side. Their region
+prices then give a lower bound on any plan, which proves how near the best the combined plan is.
 """
 
 import math
@@ -16,14 +16,40 @@ from pyspark.sql.types import DoubleType, LongType
 from parcelscope.models import transport
 from parcelscope.operators.hotspots import rated_pairs
 from parcelscope.operators.joins import with_totals
-from parcelscope.schema import MIN_ROWS, fields_of, record
-from parcelscope.session import shuffle_partitions
+from parcelscope.schema import MIN_ROWS, PAIR, fields_of, record
 from parcelscope.workspace import materialize
 
 # The block solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transport)
 
 
+def _dealt(pairs: DataFrame, blocks: int, mean_volume: float) -> DataFrame:
+    """Cut each carrier into a piece per `mean_volume` parcels, and give each its own `block`."""
+    volume, pieces, piece = F.col("total_deliveries"), F.col("pieces"), F.col("piece")
+    wanted = F.ceil(F.sum(volume).over(Window.partitionBy("carrier")) / mean_volume)
+    return (
+        pairs.withColumn("pieces", F.least(wanted, F.lit(blocks)))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .withColumn("block", F.pmod(F.hash("carrier") + piece, blocks).cast("int"))
+        .withColumn("total_deliveries", F.floor((volume + piece) / pieces))
+        .drop("pieces", "piece")
+    )
+
+
+def _solved(dealt: DataFrame, blocks: int, max_growth: int) -> DataFrame:
+    """Plan every block in a task of its own and put the pieces of each pair together again."""
+    bounded = dealt.withColumn("capacity", max_growth * F.col("total_deliveries"))
+    schema = record(**fields_of(bounded.schema), planned_deliveries=LongType(), price=DoubleType())
+    amounts = ("total_deliveries", "capacity", "planned_deliveries")
+    return materialize(
+        bounded.repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInPandas(transport.plan_block, schema)
+        .groupBy(*PAIR, "failures", "rate")
+        .agg(*[F.sum(name).alias(name) for name in amounts], F.avg("price").alias("price"))
+    )
+
+
 def _within_tolerance(plan: DataFrame, tolerance: float) -> bool:
     """Whether the plan's expected failures provably exceed the least by `tolerance` at most.
 
@@ -47,39 +73,26 @@ def _within_tolerance(plan: DataFrame, tolerance: float) -> bool:
     return expected <= (1 + tolerance) * max(bound, 0.0)
 
 
-def carrier_reallocation(
-    deliveries: DataFrame,
-    max_growth: int = 2,
-    tolerance: float = 0.005,
-    min_rows: int = MIN_ROWS,
-    pairs_per_block: int = 10_000,
+def plan_volumes(
+    counts: DataFrame, max_growth: int = 2, tolerance: float = 0.005, pairs_per_block: int = 4_000
 ) -> DataFrame:
-    """Plan each rated pair's volume, from 0 to `max_growth` times what it has now.
+    """Add `planned_deliveries` to pair counts: from 0 to `max_growth` times the present volume.
 
     Every region's demand and every carrier's total stay the same, and the plan is never worse
     than the present one. Should the proof fail, the blocks are made twice as large.
     """
-    counts = materialize(rated_pairs(deliveries, min_rows))
-    pairs = counts.withColumns(
-        {
-            "rate": F.col("failures") / F.col("total_deliveries"),
-            "capacity": max_growth * F.col("total_deliveries"),
-        }
-    )
-    solved = record(
-        **fields_of(pairs.schema),
-        block=LongType(),
-        planned_deliveries=LongType(),
-        price=DoubleType(),
-    )
-    blocks = max(math.ceil(counts.count() / pairs_per_block), 1)
+    pairs = materialize(counts.withColumn("rate", F.col("failures") / F.col("total_deliveries")))
+    size, mean_volume = pairs.agg(
+        F.count("*"), F.try_divide(F.sum("total_deliveries"), F.count_distinct("carrier"))
+    ).first()
+    blocks = max(math.ceil(size / pairs_per_block), 1)
     while True:
-        dealt = pairs.withColumn("block", F.pmod(F.xxhash64("carrier"), blocks))
-        plan = materialize(
-            dealt.repartition(min(4 * blocks, shuffle_partitions(deliveries.sparkSession)), "block")
-            .groupBy("block")
-            .applyInPandas(transport.plan_block, solved)
-        )
+        plan = _solved(_dealt(pairs, blocks, mean_volume or 1.0), blocks, max_growth)
         if blocks == 1 or _within_tolerance(plan, tolerance):
             return plan.select(*counts.columns, "planned_deliveries")
         blocks //= 2
+
+
+def carrier_reallocation(deliveries: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """`plan_volumes` for the pairs whose failure rate rests on at least `min_rows` deliveries."""
+    return plan_volumes(rated_pairs(deliveries, min_rows))

@@ -25,6 +25,8 @@ from parcelscope.operators.ranking import top_k
 from parcelscope.schema import HOTSPOT_COUNT, MIN_ROWS, PAIR, REASON
 from parcelscope.workspace import materialize
 
+_JULIAN_DAY_OF_1970 = 2440587.5
+
 
 def register_deliveries(deliveries: DataFrame) -> None:
     """Make the table queryable in SQL as `deliveries`, replacing any earlier view of that name."""
@@ -32,9 +34,17 @@ def register_deliveries(deliveries: DataFrame) -> None:
 
 
 def run_sql(deliveries: DataFrame, named_sql: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Register the table and return the result of each named statement."""
+    """Register the table and return the result of each named statement.
+
+    `julianday` is defined too, so that day differences written for SQLite run as they are.
+    """
+    spark = deliveries.sparkSession
     register_deliveries(deliveries)
-    return {name: deliveries.sparkSession.sql(text) for name, text in named_sql.items()}
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION julianday(day DATE) RETURNS DOUBLE "
+        f"RETURN unix_date(day) + {_JULIAN_DAY_OF_1970}"
+    )
+    return {name: spark.sql(text) for name, text in named_sql.items()}
 
 
 def diagnostic_cells(deliveries: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from parcelscope.session import shuffle_partitions
 from parcelscope.workspace import materialize
 
 # A summary is broadcast only if it measures no more than this.
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key with this many rows is worth spreading over several tasks.
 HOT_KEY_ROWS = 20_000

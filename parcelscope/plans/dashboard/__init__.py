@@ -17,7 +17,8 @@ LONG_HAUL_MILES = 300
 def bi_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the import-ready CSV extract for a dashboard tool and return it as read back."""
     out_dir = out_dir or fresh_folder(spark, "extract")
-    return publish_bi_extract(load_deliveries(spark, data_dir), f"{out_dir}/extract")
+    deliveries = load_deliveries(spark, data_dir, all_cores=True)
+    return publish_bi_extract(deliveries, f"{out_dir}/extract")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

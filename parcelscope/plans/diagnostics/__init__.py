@@ -107,7 +107,7 @@ def run_diagnostics(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def publish_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the table behind every sheet of the report and return a manifest."""
-    raw, deliveries = load_scans(spark, data_dir), load_deliveries(spark, data_dir)
+    raw, deliveries = load_scans(spark, data_dir, all_cores=True), load_deliveries(spark, data_dir)
     return reporting.publish_report(raw, deliveries, out_dir or fresh_folder(spark, "report"))
 
 

@@ -1,9 +1,11 @@
 """Sketches, samples and predictions: answers with a known error instead of an exact value."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs.training import publish_forecast, train_and_score
-from parcelscope.models.dispatch import FailureReason, FailureRisk, LeadTime
+from parcelscope.models.dispatch import DEFAULT_CUTOFF, FailureReason, FailureRisk, LeadTime
 from parcelscope.operators import sampling, sketches
 from parcelscope.schema import PAIR
 from parcelscope.sources.tables import load_deliveries, load_scans, publish
@@ -21,7 +23,7 @@ def approx_distinct_orders(
 
 def approx_export_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each carrier's scans take to reach the export, and so the dashboard."""
-    return sketches.export_lag_quantiles(load_scans(spark, data_dir))
+    return sketches.export_lag_quantiles(load_scans(spark, data_dir, all_cores=True))
 
 
 def approx_frequent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,27 +37,33 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_sample(deliveries.select("delivery_id", *PAIR, "delivery_status"))
 
 
-def failure_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def failure_risk_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Learn which shipments are likely to fail, and score the later ones."""
     out_dir = out_dir or fresh_folder(spark, "failure-risk")
-    return train_and_score(FailureRisk(), load_deliveries(spark, data_dir), out_dir)
+    return train_and_score(FailureRisk(cutoff), load_deliveries(spark, data_dir), out_dir)
 
 
-def lead_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lead_time_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Learn to predict the days to arrival better than the promised date does."""
     out_dir = out_dir or fresh_folder(spark, "lead-time")
-    return train_and_score(LeadTime(), load_deliveries(spark, data_dir), out_dir)
+    return train_and_score(LeadTime(cutoff), load_deliveries(spark, data_dir), out_dir)
 
 
 def failure_reason_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn the likely reason for a failure, to attribute those with a missing or odd code."""
     out_dir = out_dir or fresh_folder(spark, "failure-reason")
-    return train_and_score(FailureReason(), load_deliveries(spark, data_dir), out_dir)
+    return train_and_score(FailureReason(cutoff), load_deliveries(spark, data_dir), out_dir)
 
 
-def failure_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def failure_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Forecast each region's daily shipments and failures four weeks ahead."""
     out_dir = out_dir or fresh_folder(spark, "forecast")
-    return publish_forecast(load_deliveries(spark, data_dir), out_dir)
+    return publish_forecast(load_deliveries(spark, data_dir), out_dir, cutoff)

@@ -5,31 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelscope.jobs import intake
 from parcelscope.operators import cleaning, relational, uploads
 from parcelscope.schema import EXPORT_COLUMNS
-from parcelscope.session import across_cores
 from parcelscope.sources import csv_files
 from parcelscope.sources.tables import load_scans, load_table, publish
 from parcelscope.workspace import fresh_folder
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_cores(load_table(spark, data_dir, "export_lines"), "file_name", "line_no")
-
-
-def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_cores(load_scans(spark, data_dir), "source_seq")
-
-
 def ingest_export_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Read the depots' CSV uploads by their headers and quarantine lines that do not fit."""
-    out_dir = out_dir or fresh_folder(spark, "uploads")
-    return intake.ingest_uploads(spark, _lines(spark, data_dir), out_dir)
+    lines = load_table(spark, data_dir, "export_lines", all_cores=True)
+    return intake.ingest_uploads(spark, lines, out_dir or fresh_folder(spark, "uploads"))
 
 
 def append_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the ERP export and the sound lines of the uploads as one raw table."""
-    uploaded = uploads.accepted_rows(uploads.judge_lines(_lines(spark, data_dir)))
+    lines = load_table(spark, data_dir, "export_lines", all_cores=True)
+    uploaded = uploads.accepted_rows(uploads.judge_lines(lines))
     out_dir = out_dir or fresh_folder(spark, "all-exports")
     return publish(uploads.combine_exports(load_scans(spark, data_dir), uploaded), f"{out_dir}/raw")
 
@@ -50,7 +42,7 @@ def write_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def validate_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every scan against the delivery record's rules and quarantine those that break any."""
     out_dir = out_dir or fresh_folder(spark, "validation")
-    return intake.validate_export(_scans(spark, data_dir), out_dir)
+    return intake.validate_export(load_scans(spark, data_dir, all_cores=True), out_dir)
 
 
 def clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +52,7 @@ def clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan's raw labels beside their clean forms, with the business days promised."""
-    return cleaning.cleaning_audit(_scans(spark, data_dir))
+    return cleaning.cleaning_audit(load_scans(spark, data_dir, all_cores=True))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelscope.jobs import intake
 from parcelscope.operators import perturb
 from parcelscope.schema import DATE_COLUMNS, LABEL_COLUMNS
-from parcelscope.session import across_cores
 from parcelscope.sources.csv_files import write_export
 from parcelscope.sources.tables import load_deliveries
 from parcelscope.workspace import fresh_folder
@@ -15,7 +14,7 @@ _KEY = ("delivery_id",)
 
 def dirty_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stored table as a messy export with all four kinds of dirt."""
-    dirty = perturb.dirty_export(across_cores(load_deliveries(spark, data_dir), *_KEY))
+    dirty = perturb.dirty_export(load_deliveries(spark, data_dir, all_cores=True))
     out_dir = out_dir or fresh_folder(spark, "dirty")
     write_export(dirty, f"{out_dir}/export")
     return dirty
@@ -25,7 +24,7 @@ def cleaning_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Dirty the stored table and clean it again, to prove that cleaning undoes the dirt."""
-    deliveries = across_cores(load_deliveries(spark, data_dir), *_KEY)
+    deliveries = load_deliveries(spark, data_dir, all_cores=True)
     return intake.cleaning_round_trip(deliveries, out_dir or fresh_folder(spark, "round-trip"))
 
 

@@ -38,15 +38,6 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def across_cores(table: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal out a stored table that has too few splits to keep the cores busy with costly rows.
-
-    A table of any real size has splits enough and is returned as it is, without a shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *unique_key) if 2 * partition_count(table) <= cores else table
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

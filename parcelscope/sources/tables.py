@@ -3,21 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.schema import TABLE_SCHEMAS
+from parcelscope.session import partition_count
 
+# What tells a table's rows apart: its first column, or for lines the first two.
+_ROW_KEYS = {name: schema.names[:1] for name, schema in TABLE_SCHEMAS.items()}
+_ROW_KEYS["export_lines"] = ["file_name", "line_no"]
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `name`, from the file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
+def load_table(spark: SparkSession, data_dir: str, name: str, all_cores: bool = False) -> DataFrame:
+    """The input table `name`, from the file or folder `<data_dir>/<name>.parquet`.
 
-def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    `all_cores` is for costly work on every row. It deals out a table that has too few splits to
+    keep the cores busy; a table of any real size has splits enough and is not shuffled.
+    """
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if all_cores and 2 * partition_count(table) <= cores:
+        return table.repartition(cores, *_ROW_KEYS[name])
+    return table
+
+
+def load_deliveries(spark: SparkSession, data_dir: str, all_cores: bool = False) -> DataFrame:
     """The typed table with one row per delivery."""
-    return load_table(spark, data_dir, "deliveries")
+    return load_table(spark, data_dir, "deliveries", all_cores)
 
 
-def load_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_scans(spark: SparkSession, data_dir: str, all_cores: bool = False) -> DataFrame:
     """The raw ERP export, with one row per scan."""
-    return load_table(spark, data_dir, "raw_export")
+    return load_table(spark, data_dir, "raw_export", all_cores)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:

@@ -135,6 +135,12 @@ def test_named_sql_sees_the_latest_table(spark, clean):
     assert (rows_of(first["size"]), rows_of(second["size"])) == ([(8,)], [(1,)])
 
 
+def test_named_sql_knows_julian_days_and_the_export_header(clean):
+    days = "julianday(Promised_Delivery_Date) - julianday(Ship_Date)"
+    statement = f"SELECT max({days}), julianday(DATE '2000-01-01') FROM deliveries;"
+    assert rows_of(diagnostics.run_sql(clean, {"days": statement})["days"]) == [(4.0, 2451544.5)]
+
+
 def test_named_sql_plan_returns_every_row_of_every_statement(spark, medium_dir, medium_deliveries):
     counted = {}
     for name, row in run_named_sql(spark, medium_dir).collect():

@@ -177,15 +177,23 @@ def test_a_block_is_planned_optimally(seed):
     assert not can_be_improved(plan)
 
 
-def test_reallocation_in_one_block_and_in_many(spark, medium_dir, medium_deliveries):
-    best = hotspots.carrier_reallocation(spark, medium_dir).toPandas()
-    rated = rows_of(hotspots.carrier_switch_savings(spark, medium_dir))
+def test_reallocation_is_optimal(spark, any_dir):
+    best = hotspots.carrier_reallocation(spark, any_dir).toPandas()
+    rated = rows_of(hotspots.carrier_switch_savings(spark, any_dir))
     assert sorted(row[:4] for row in best.itertuples(index=False)) == [row[:4] for row in rated]
     assert expected_failures(best) < best["failures"].sum() and not can_be_improved(best)
 
-    for tolerance, splits in ((0.005, False), (0.5, True)):
-        plan = reallocation.carrier_reallocation(
-            medium_deliveries, tolerance=tolerance, pairs_per_block=80
-        ).toPandas()
-        assert expected_failures(plan) <= (1 + tolerance) * expected_failures(best)
-        assert can_be_improved(plan) == splits
+
+@pytest.mark.parametrize("tolerance, stays_split", [(0.005, True), (0.0, False)])
+def test_a_network_with_a_dominant_carrier_is_planned_in_blocks(spark, tolerance, stays_split):
+    draw = np.random.default_rng(7)
+    network = pd.DataFrame(itertools.product(range(8), range(400)), columns=["region", "carrier"])
+    volume = 15 + draw.lognormal(13, 0.5, len(network)) / (network["carrier"] + 1) ** 1.3
+    network["total_deliveries"] = volume.astype(int)
+    network["failures"] = (volume * draw.uniform(0.1, 0.3, len(network))).astype(int)
+    counts = spark.createDataFrame(network)
+
+    best = reallocation.plan_volumes(counts).toPandas()
+    plan = reallocation.plan_volumes(counts, tolerance=tolerance, pairs_per_block=800).toPandas()
+    assert expected_failures(plan) <= (1 + tolerance + 1e-12) * expected_failures(best)
+    assert can_be_improved(plan) == stays_split

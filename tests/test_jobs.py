@@ -184,3 +184,12 @@ def test_command_line(spark, monkeypatch, capsys, small_dir, export_file, tmp_pa
     assert "CARRIER_DELAY (50.0% of all failures)" in capsys.readouterr().out
     main(["ingest", str(export_file.parent), str(out)])
     assert "ok|    9" in capsys.readouterr().out
+    main(["run", "failure_forecast", small_dir, "--cutoff", "2023-06-05"])
+    assert "2023-06-05" in capsys.readouterr().out
+
+    (out / "size.sql").write_text("-- How many are there?\nSELECT count(*) AS n FROM deliveries;\n")
+    main(["sql", small_dir, str(out / "size.sql")])
+    assert "2000" in capsys.readouterr().out
+    scans_of(spark, [scan(1, 1)]).write.parquet(f"{out}/pulls")
+    main(["watch", "daily-kpis", f"{out}/pulls", f"{out}/kpis"])
+    assert "2023-03-06| North" in capsys.readouterr().out

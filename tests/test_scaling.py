@@ -10,7 +10,6 @@ import pytest
 from parcelscope.operators.cleaning import clean_export, clean_values
 from parcelscope.operators.history import status_history
 from parcelscope.plans import all_plans
-from parcelscope.session import across_cores
 from parcelscope.sources.tables import load_scans
 from parcelscope.workspace import fresh_folder, shared_root
 from tests.support import physical_plan, rows_of, scan, scans_of
@@ -47,9 +46,9 @@ def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, small_dir, c
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
-def test_a_table_with_enough_splits_is_not_shuffled(spark):
-    table = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert across_cores(table, "id") is table
+def test_a_table_with_enough_splits_is_not_shuffled(spark, configure, small_dir):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    assert "Exchange" not in physical_plan(load_scans(spark, small_dir, all_cores=True))
 
 
 def test_history_of_hot_deliveries_is_split_between_tasks(spark, as_on_a_cluster):
