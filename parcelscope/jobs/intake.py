@@ -8,13 +8,11 @@ from parcelscope.operators import uploads
 from parcelscope.operators.cleaning import clean_export, cleaning_summary, column_differences
 from parcelscope.operators.perturb import dirty_export
 from parcelscope.operators.quality import check_scans
-from parcelscope.operators.relational import append_rows
 from parcelscope.schema import EXPORT_COLUMNS
 from parcelscope.session import run_together
 from parcelscope.sources.csv_files import read_deliveries, read_raw_export, write_csv, write_export
 from parcelscope.sources.file_order import read_lines
 from parcelscope.sources.tables import publish
-from parcelscope.workspace import cached
 
 
 class RowCountError(RuntimeError):
@@ -22,31 +20,26 @@ class RowCountError(RuntimeError):
 
 
 def ingest_uploads(spark: SparkSession, source: DataFrame | str, out_dir: str) -> DataFrame:
-    """Sort uploaded CSV lines into the tables `raw` and `quarantine`, and return both as stored.
+    """Sort uploaded CSV lines into a raw table and a quarantine; return both as stored.
 
-    `source` is a folder of CSV files or the table of their lines.
+    `source` is a folder of CSV files or the table of their lines. One pass writes the folders
+    `lines/table=raw` and `lines/table=quarantine`, and headers and empty lines beside them.
     """
     lines = read_lines(spark, source) if isinstance(source, str) else source
-    with cached(uploads.judge_lines(lines)) as judged:
-        accepted = publish(uploads.accepted_rows(judged), f"{out_dir}/raw")
-        rejected = publish(uploads.rejected_lines(judged), f"{out_dir}/quarantine")
-    both = append_rows(accepted.withColumn("verdict", F.lit(uploads.OK)), rejected)
-    return both.select("file_name", "line_no", "verdict", *EXPORT_COLUMNS)
+    stored = publish(uploads.routed(uploads.judge_lines(lines)), f"{out_dir}/lines", ["table"])
+    records = stored.where(F.col("table") != uploads.SKIPPED)
+    return records.select("file_name", "line_no", "verdict", *EXPORT_COLUMNS)
 
 
 def validate_export(raw: DataFrame, out_dir: str) -> DataFrame:
     """Split scans by the rules of the delivery record; return one row per scan and broken rule.
 
-    Sound scans go to `accepted`, cleaned. The others go to `quarantine` once each, as they came,
-    with their `broken_rules`.
+    One pass writes each scan, as it came and with its `broken_rules`, to `scans/table=accepted`
+    or `scans/table=quarantine`. Either can be fed to the cleaning job as an export of its own.
     """
-    sound = F.size("broken_rules") == 0
-    checked = check_scans(raw).withColumn("raw", F.when(~sound, F.col("raw")))
-    with cached(checked):
-        accepted = publish(checked.where(sound).select(*raw.columns), f"{out_dir}/accepted")
-        quarantine = publish(
-            checked.where(~sound).select("raw.*", "broken_rules"), f"{out_dir}/quarantine"
-        )
+    table = F.when(F.size("broken_rules") == 0, "accepted").otherwise("quarantine")
+    stored = publish(check_scans(raw).withColumn("table", table), f"{out_dir}/scans", ["table"])
+    accepted, quarantine = (stored.where(F.col("table") == t) for t in ("accepted", "quarantine"))
     read, passed, held = run_together(raw.sparkSession, raw.count, accepted.count, quarantine.count)
     if passed + held != read:
         raise RowCountError(f"read {read} scans, but accepted {passed} and quarantined {held}")

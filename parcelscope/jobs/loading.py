@@ -9,13 +9,13 @@ from pyspark.sql.types import DateType, StringType
 from parcelscope.functions.dates import month_start
 from parcelscope.jobs.intake import RowCountError
 from parcelscope.operators.cleaning import clean_values, newest_versions
-from parcelscope.operators.joins import join_groups
+from parcelscope.operators.joins import join_groups, sized_for_join
 from parcelscope.operators.measures import total
 from parcelscope.operators.relational import append_rows, deduplicate
 from parcelscope.operators.trends import monthly_kpis
 from parcelscope.schema import DELIVERY_SCHEMA, EXPORT_COLUMNS, fields_of, record
 from parcelscope.sources.versions import VersionedTable
-from parcelscope.workspace import materialize
+from parcelscope.workspace import materialize, stage
 
 
 def _distinct_days(df: DataFrame, day: Column) -> list[str | None]:
@@ -85,7 +85,7 @@ class PullLoader:
     def _load(self, scans: DataFrame) -> None:
         load, stored = self._next_load(), self.table()
         new = deduplicate(scans, ["delivery_id"], ["export_date", "source_seq"]).join(
-            stored, "delivery_id", "left_anti"
+            stored.hint("merge"), "delivery_id", "left_anti"
         )
         inserted = self._rows.write(clean_values(new.select(*stored.columns)), load)
 
@@ -94,7 +94,7 @@ class PullLoader:
         was_there = at_start.select("delivery_id", F.lit(True).alias("was_there"))
         counts = (
             append_rows(
-                copies.join(was_there, "delivery_id", "left"),
+                copies.join(was_there.hint("merge"), "delivery_id", "left"),
                 inserted.select("export_date", F.lit(1).alias("inserted")),
             )
             .groupBy("export_date")
@@ -193,11 +193,12 @@ class MonthlyKpis:
         afterwards. Months are recounted rather than adjusted, which makes a second run harmless.
         """
         counted = [name for name in EXPORT_COLUMNS if name not in ("order_id", "distance_miles")]
-        arriving = materialize(newest_versions(raw).select(*counted))
+        arriving = stage(newest_versions(raw).select(*counted))
         stored = deliveries.select(*counted)
-        replaced = stored.join(arriving, "delivery_id", "left_semi")
+        exported = sized_for_join(arriving.select("delivery_id"))
+        replaced = stored.join(exported, "delivery_id", "left_semi")
         touched = _distinct_days(arriving.union(replaced), month_start("ship_date"))
-        staying = self._within(stored, touched).join(arriving, "delivery_id", "left_anti")
+        staying = self._within(stored, touched).join(exported, "delivery_id", "left_anti")
         kpis = materialize(monthly_kpis(staying.union(arriving)))
         self._write(self._covering(kpis, touched), "dynamic")
         return touched

@@ -97,6 +97,22 @@ def join_spread(
     ).drop("_salt")
 
 
+def _measured_bytes(stored: DataFrame) -> int:
+    row_bytes = sum(
+        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _BYTES_PER_FIELD
+        for name in stored.columns
+    )
+    return stored.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """A stored table, to be broadcast if it measures small and to be shuffled otherwise.
+
+    Left alone, Spark would go by compressed file sizes and broadcast millions of ids.
+    """
+    return stored.hint("broadcast" if _measured_bytes(stored) <= BROADCAST_BYTES else "merge")
+
+
 def join_summary(
     facts: DataFrame,
     summary: DataFrame,
@@ -110,13 +126,9 @@ def join_summary(
     shuffled at all; otherwise the join is salted.
     """
     summary = materialize(summary)
-    row_bytes = sum(
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _BYTES_PER_FIELD
-        for name in summary.columns
-    )
-    if (summary.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+    if _measured_bytes(summary) <= broadcast_bytes:
         return join_groups(facts, F.broadcast(summary), on, how)
-    return join_spread(facts, summary, on, how)
+    return join_spread(facts, summary.hint("merge"), on, how)
 
 
 def grid(rows: DataFrame, options: DataFrame) -> DataFrame:

@@ -61,11 +61,10 @@ def record_rules() -> dict[str, Column]:
 
 
 def check_scans(raw: DataFrame) -> DataFrame:
-    """Every scan with clean values, its `broken_rules` and, in the struct `raw`, its old values."""
+    """Every scan as it came, with the `broken_rules` of its clean values."""
     broken = F.concat_ws(",", *[F.when(test, rule) for rule, test in record_rules().items()])
-    rules = F.when(broken == "", F.array().cast("array<string>")).otherwise(F.split(broken, ","))
     cleaned = clean_values(raw.withColumn("raw", F.struct(*raw.columns)))
-    return cleaned.withColumn("broken_rules", rules)
+    return cleaned.select("raw.*", F.array_remove(F.split(broken, ","), "").alias("broken_rules"))
 
 
 def _spellings(raw: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

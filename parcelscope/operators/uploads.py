@@ -44,8 +44,11 @@ def _layouts(lines: DataFrame) -> DataFrame:
         lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase),
     )
     places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in EXPORT_COLUMNS])
+    # Line numbers alone show how far down a header can lie, which spares sorting all the text.
+    last_header = lines.groupBy("file_name").agg(F.min("line_no").alias("top")).agg(F.max("top"))
     return (
-        lines.groupBy("file_name")
+        lines.where(F.col("line_no") <= last_header.scalar())
+        .groupBy("file_name")
         .agg(header.alias("header"))
         .withColumn("names", names)
         .select("file_name", "header", F.array_size("names").alias("width"), places.alias("places"))
@@ -85,9 +88,14 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == OK).select("file_name", "line_no", *EXPORT_COLUMNS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The lines that someone has to look at, with their text, verdict and any values."""
-    return judged.where(F.col("verdict").isin(MALFORMED, BAD_ID))
+def routed(judged: DataFrame) -> DataFrame:
+    """Name the `table` that each line belongs in: `raw`, `quarantine` or `skipped`.
+
+    Sound lines lose their text, which their values repeat.
+    """
+    sound, skipped = F.col("verdict") == OK, F.col("verdict") == SKIPPED
+    table = F.when(sound, "raw").when(skipped, SKIPPED).otherwise("quarantine")
+    return judged.withColumns({"line_text": F.when(~sound, F.col("line_text")), "table": table})
 
 
 def file_tallies(judged: DataFrame) -> DataFrame:

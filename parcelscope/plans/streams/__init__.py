@@ -14,7 +14,8 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Ingest each uploaded CSV file once as it arrives, and keep a tally per file."""
     job = intake.UploadIngest(spark, out_dir or fresh_folder(spark, "upload-stream"))
-    return backfill(job, load_table(spark, data_dir, "export_lines"), F.hash("file_name"))
+    lines = load_table(spark, data_dir, "export_lines", all_cores=True)
+    return backfill(job, lines, F.hash("file_name"))
 
 
 def stream_clean_export(

@@ -1,5 +1,7 @@
 """Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.schema import TABLE_SCHEMAS
@@ -33,7 +35,10 @@ def load_scans(spark: SparkSession, data_dir: str, all_cores: bool = False) -> D
     return load_table(spark, data_dir, "raw_export", all_cores)
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as the table at `path`, replacing any earlier one, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+def publish(df: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Write `df` as the table at `path`, replacing any earlier one, and return it as stored.
+
+    Each value of the `split_by` columns gets a folder, which can be read as a table of its own.
+    """
+    df.write.mode("overwrite").partitionBy(*split_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelscope.operators.joins import sized_for_join
 from parcelscope.operators.relational import deduplicate
 from parcelscope.sources.filesystem import folders_holding
 
@@ -20,8 +21,10 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 class VersionedTable:
     """A table whose versions each replace the last (`latest`) or add to it (`appended`)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, split_by: Sequence[str] = ()
+    ) -> None:
+        self.spark, self.path, self.schema, self.split_by = spark, path, schema, split_by
 
     def versions(self, before: int | None = None) -> list[int]:
         """The completely written versions, oldest first."""
@@ -32,13 +35,16 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Store `df` as `version`, replacing any attempt at it, and return it as stored."""
         writer = df.write.mode("overwrite").option(_MARK_SUCCESS, "true")
-        writer.parquet(f"{self.path}/version={version}")
+        writer.partitionBy(*self.split_by).parquet(f"{self.path}/version={version}")
         return self.read([version])
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions; an empty table for none."""
         paths = [f"{self.path}/version={version}" for version in versions]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema)
+        if paths and self.split_by:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).drop("version")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version."""
@@ -80,7 +86,7 @@ class UpsertTable:
         """The table as it stood `before` a version, or stands now; optionally only some `keys`."""
         history = self._history(before)
         if keys is not None:
-            history = history.join(keys.select(self._key), self._key, "left_semi")
+            history = history.join(sized_for_join(keys.select(self._key)), self._key, "left_semi")
         return self._newest(history)
 
     def _history(self, before: int | None) -> DataFrame:

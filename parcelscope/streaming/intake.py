@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from parcelscope.functions.columns import holds
 from parcelscope.functions.outcomes import is_failed
@@ -17,15 +17,13 @@ from parcelscope.schema import (
     EXPORT_COLUMNS,
     LINE_SCHEMA,
     SCAN_SCHEMA,
-    TEXT_SCHEMA,
     fields_of,
     record,
 )
 from parcelscope.session import run_together
 from parcelscope.sources.file_order import as_line_table
-from parcelscope.sources.versions import UpsertTable
+from parcelscope.sources.versions import UpsertTable, VersionedTable
 from parcelscope.streaming.job import FirstScanJob, StreamJob, add_counts
-from parcelscope.workspace import cached
 
 
 class UploadIngest(StreamJob):
@@ -38,11 +36,9 @@ class UploadIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        values = fields_of(TEXT_SCHEMA)
-        self.raw = self._table("raw", record(file_name=StringType(), line_no=LongType(), **values))
-        self.quarantine = self._table(
-            "quarantine", record(**fields_of(LINE_SCHEMA), verdict=StringType(), **values)
-        )
+        text = dict.fromkeys(["verdict", *EXPORT_COLUMNS, "table"], StringType())
+        schema = record(**fields_of(LINE_SCHEMA), **text)
+        self.lines = VersionedTable(spark, f"{out_dir}/lines", schema, split_by=["table"])
         self.tallies = self._table(
             "tallies",
             "file_name string, line_count bigint, skipped bigint, accepted bigint, "
@@ -54,13 +50,17 @@ class UploadIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else as_line_table(batch)
-        with cached(uploads.judge_lines(lines)) as judged:
-            self.raw.write(uploads.accepted_rows(judged), batch_id)
-            run_together(
-                self.spark,
-                partial(self.quarantine.write, uploads.rejected_lines(judged), batch_id),
-                partial(self.tallies.write, uploads.file_tallies(judged), batch_id),
-            )
+        stored = self.lines.write(uploads.routed(uploads.judge_lines(lines)), batch_id)
+        self.tallies.write(uploads.file_tallies(stored), batch_id)
+
+    def raw(self) -> DataFrame:
+        """The accepted rows of all files so far."""
+        return uploads.accepted_rows(self.lines.appended().where(F.col("table") == "raw"))
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines of all files so far, with their text and verdict."""
+        rejected = self.lines.appended().where(F.col("table") == "quarantine")
+        return rejected.select(*LINE_SCHEMA.names, "verdict")
 
     def result(self) -> DataFrame:
         return self.tallies.appended()

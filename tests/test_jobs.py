@@ -19,6 +19,7 @@ from tests.support import (
     data_files,
     deliveries_of,
     delivery,
+    records_of,
     rows_of,
     scan,
     scans_of,
@@ -41,9 +42,10 @@ def test_ingest_reads_a_folder_of_files(spark, tmp_path):
     (folder / "b.csv").write_text("Delivery_ID,Note\r\n9,hello\r\nDelivery_ID,Note\r\n")
     assert intake.ingest_uploads(spark, str(folder), str(out)).count() == 4
 
-    raw = spark.read.parquet(f"{out}/raw").select("file_name", "line_no", "delivery_id", "carrier")
-    assert rows_of(raw) == [("a.csv", 2, "7", ' A, "B"'), ("b.csv", 2, "9", None)]
-    assert [row[:4] for row in rows_of(spark.read.parquet(f"{out}/quarantine"))] == [
+    raw, quarantine = (spark.read.parquet(f"{out}/lines/table={t}") for t in ("raw", "quarantine"))
+    accepted = raw.select("file_name", "line_no", "delivery_id", "carrier")
+    assert rows_of(accepted) == [("a.csv", 2, "7", ' A, "B"'), ("b.csv", 2, "9", None)]
+    assert [row[:4] for row in rows_of(quarantine)] == [
         ("a.csv", 4, "C,x", "bad_id"),
         ("a.csv", 5, '"D,8', "malformed"),
     ]
@@ -53,10 +55,12 @@ def test_validation_quarantines_a_scan_once_and_raw(spark, tmp_path):
     faulty = scan(2, 2, region=" ", distance_miles="88 mi")
     broken = intake.validate_export(scans_of(spark, [scan(1, 1), faulty]), str(tmp_path))
     assert rows_of(broken) == [(2, "bad_distance", 2), (2, "missing_label", 2)]
-    assert [row.asDict() for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == [
-        faulty | {"broken_rules": ["missing_label", "bad_distance"]}
-    ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/accepted").select("source_seq")) == [(1,)]
+    accepted, quarantine = (
+        records_of(spark.read.parquet(f"{tmp_path}/scans/table={name}"))
+        for name in ("accepted", "quarantine")
+    )
+    assert accepted == [scan(1, 1) | {"broken_rules": []}]
+    assert quarantine == [faulty | {"broken_rules": ["missing_label", "bad_distance"]}]
 
 
 def test_cleaning_replaces_its_output_and_feeds_the_diagnostics(spark, export_file, tmp_path):

@@ -84,9 +84,9 @@ def test_a_watched_folder_has_each_file_ingested_once(spark, tmp_path):
         ("b.csv", 3, 1, 1, 1, 0),
         ("c.csv", 2, 1, 1, 0, 0),
     ]
-    accepted = job.raw.appended().select("delivery_id", "region")
+    accepted = job.raw().select("delivery_id", "region")
     assert rows_of(accepted) == [("1", "North"), ("2", "Gulf"), ("3", None)]
-    assert rows_of(job.quarantine.appended().select("line_text")) == [("Gulf",), ("x,North",)]
+    assert rows_of(job.quarantine().select("line_text")) == [("Gulf",), ("x,North",)]
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, small_dir, tmp_path):
