@@ -1,34 +1,17 @@
-"""Misspelt carrier names, found by equi-joins on keys that only near spellings share.
+"""Misspelt carrier names: repairing them from known names, or grouping them without any."""
 
-Labels are never compared all against all, yet no match is missed, and labels of any length are
-compared whole. An edit inserts, deletes or replaces one code point.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.labels import standardize_label
 from parcelscope.operators.components import connected_components
 from parcelscope.operators.joins import join_summary
+from parcelscope.operators.near_matches import nearest_known, single_edit_links
 from parcelscope.operators.ranking import worst_first
 from parcelscope.operators.relational import deduplicate
 from parcelscope.schema import UNKNOWN
-from parcelscope.session import shuffle_partitions
 from parcelscope.workspace import materialize
 
-MAX_EDITS = 2
-
-# Names up to this length are keyed by their deletions, longer texts by their thirds.
-_NAME_LENGTH = 48
-
-# Where an untouched third of a known label can lie in a text within two edits of it, as
-# (which third, change in length, shift). The middle is needed only if each end has one edit.
-_THIRD_PLACEMENTS = [
-    *[(0, growth, 0) for growth in range(-2, 3)],
-    *[(1, before + after, before) for before in (-1, 0, 1) for after in (-1, 0, 1)],
-    *[(2, growth, growth) for growth in range(-2, 3)],
-]
-
 
 def carrier_labels(df: DataFrame) -> DataFrame:
     """Each distinct clean `label` of `carrier` with its number of rows, `scans`."""
@@ -38,55 +21,6 @@ def carrier_labels(df: DataFrame) -> DataFrame:
     )
 
 
-def _spread(labels: DataFrame) -> DataFrame:
-    """Deal labels out to all tasks: they take little room, but each yields many keys."""
-    return labels.repartition(shuffle_partitions(labels.sparkSession), "label")
-
-
-def _deletion_keys(labels: DataFrame) -> DataFrame:
-    """Add a `key` for what is left of the label after deleting up to two code points.
-
-    Two texts within two edits always share one. A place past the end deletes nothing.
-    """
-
-    def places(text: str, start: Column) -> Column:
-        return F.explode(F.sequence(start, F.length(text) + 1))
-
-    def without(text: str, place: str) -> Column:
-        return F.overlay(text, F.lit(""), place, 1)
-
-    return (
-        labels.withColumn("first", places("label", F.lit(1)))
-        .withColumn("rest", without("label", "first"))
-        .withColumn("second", places("rest", F.col("first")))
-        .select(*labels.columns, F.xxhash64(without("rest", "second")).alias("key"))
-    )
-
-
-def _third_keys(labels: DataFrame, placements: list[tuple[int, int, int]]) -> DataFrame:
-    """Add a `key` for each placement of a third. Two edits cannot touch all three thirds."""
-    third, growth, shift = (F.col("placement")[place] for place in range(3))
-    size = F.length("label") - growth
-    start, end = (F.floor(size * edge / 3).cast("int") for edge in (third, third + 1))
-    piece = F.substring("label", start + shift + 1, end - start)
-    placed = labels.withColumn("placement", F.explode(F.lit([list(p) for p in placements])))
-    return placed.select(*labels.columns, F.xxhash64(size, third, piece).alias("key"))
-
-
-def _candidates(labels: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of a label and a known label that may be within two edits, and all that are."""
-    labels, known, length = _spread(labels.select("label")), _spread(known), F.length("label")
-    index = _deletion_keys(known.where(length <= _NAME_LENGTH)).union(
-        _third_keys(known.where(length > _NAME_LENGTH), [(third, 0, 0) for third in range(3)])
-    )
-    probes = _deletion_keys(labels.where(length <= _NAME_LENGTH + MAX_EDITS)).union(
-        _third_keys(labels.where(length > _NAME_LENGTH - MAX_EDITS), _THIRD_PLACEMENTS)
-    )
-    index = index.withColumnsRenamed({"label": "matched_carrier", "scans": "known_rows"})
-    # Spark's size estimate overlooks the many keys per label and must not lead to a broadcast.
-    return probes.join(index.hint("merge"), "key").drop("key").distinct()
-
-
 def carrier_typo_repair(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Match each clean carrier label of the export to the nearest carrier known from `deliveries`.
 
@@ -96,50 +30,16 @@ def carrier_typo_repair(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     named = F.col("label") != UNKNOWN
     labels = materialize(carrier_labels(raw))
     known = materialize(carrier_labels(deliveries)).where(named)
-    near = (
-        _candidates(labels.where(named), known)
-        .withColumn("edit_distance", F.levenshtein("label", "matched_carrier", MAX_EDITS))
-        .where(F.col("edit_distance") >= 0)
+    matches = nearest_known(labels.where(named), known).join(
+        known.toDF("known_label", "known_rows"), "known_label"
     )
-    best = deduplicate(near, ["label"], ["edit_distance", F.desc("known_rows"), "matched_carrier"])
+    best = deduplicate(matches, ["label"], ["edit_distance", F.desc("known_rows"), "known_label"])
     return labels.join(best, "label", "left").select(
-        F.col("label").alias("carrier_label"), "scans", "matched_carrier", "edit_distance"
-    )
-
-
-def _may_have_neighbour(labels: DataFrame) -> DataFrame:
-    """The labels that share a first or last half with another, as any two one edit apart must.
-
-    This spares one-off pasted notes, which are most of the text, from having a key per code point.
-    """
-    half = F.floor(F.col("shorter") / 2).cast("int")
-    ends = [F.left("label", half), F.right("label", half)]
-    keys = F.array(*[F.xxhash64("shorter", F.lit(side), end) for side, end in enumerate(ends)])
-    length = F.length("label")
-    halves = labels.withColumn("shorter", F.explode(F.array(length, length - 1))).select(
-        "node", F.explode(keys).alias("key")
-    )
-    holders = halves.groupBy("key").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    unshared = holders.where(F.col("holders") == 1).groupBy("node").count()
-    return labels.join(unshared.where(F.col("count") == 2 * len(ends)), "node", "left_anti")
-
-
-def _single_edit_links(labels: DataFrame) -> DataFrame:
-    """Enough links between labels one edit apart to connect all that are.
-
-    A key is the text before and after a gap of one code point or none. Labels that share a key
-    are all one edit apart, so each is linked to the first of them rather than to all. A key has at
-    most one label per code point.
-    """
-    before, after = F.left("label", "cut"), F.substr("label", F.col("cut") + F.col("gap") + 1)
-    keyed = (
-        _spread(labels)
-        .withColumn("gap", F.explode(F.lit([0, 1])))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("label") - F.col("gap"))))
-        .select("node", F.xxhash64(before).alias("before"), F.xxhash64(after).alias("after"))
+        F.col("label").alias("carrier_label"),
+        "scans",
+        F.col("known_label").alias("matched_carrier"),
+        "edit_distance",
     )
-    first = F.min("node").over(Window.partitionBy("before", "after"))
-    return keyed.select("node", first.alias("other")).where(F.col("node") != F.col("other"))
 
 
 def carrier_spelling_clusters(raw: DataFrame) -> DataFrame:
@@ -152,7 +52,7 @@ def carrier_spelling_clusters(raw: DataFrame) -> DataFrame:
         .orderBy(*worst_first("scans", ["label"]))
         .withColumn("node", F.monotonically_increasing_id())
     ).where(F.col("label") != UNKNOWN)
-    components = connected_components(_single_edit_links(_may_have_neighbour(labels)))
+    components = connected_components(single_edit_links(labels))
     members = materialize(
         labels.join(components, "node", "left").withColumn(
             "component", F.coalesce("component", "node")

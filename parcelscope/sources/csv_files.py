@@ -12,6 +12,7 @@ from parcelscope.schema import (
     EXPORT_COLUMNS,
     EXPORT_HEADER,
     TEXT_SCHEMA,
+    record,
 )
 from parcelscope.session import shuffle_partitions
 from parcelscope.sources.file_order import number_records, with_origin
@@ -81,16 +82,23 @@ def write_export(df: DataFrame, path: str, order_by: ColumnLike | None = None) -
     write_csv(conform_columns(df, EXPORT_HEADER), path)
 
 
+def _read_export(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
+    headed = record(**{EXPORT_HEADER[field.name]: field.dataType for field in schema})
+    return read_csv(spark, path, headed, multi_line).toDF(*schema.names)
+
+
 def read_raw_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """An export as text, dirt and all. `source_seq` numbers its records in file order from 1."""
-    records = with_origin(read_csv(spark, path, TEXT_SCHEMA, multi_line))
+    records = with_origin(_read_export(spark, path, TEXT_SCHEMA, multi_line))
     numbered = number_records(records, "source_seq", per_file=False)
     return numbered.select("source_seq", *EXPORT_COLUMNS)
 
 
 def read_deliveries(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A clean table from its CSV form, with its types."""
-    return read_csv(spark, path, DELIVERY_SCHEMA, multi_line)
+    return _read_export(spark, path, DELIVERY_SCHEMA, multi_line)
 
 
 def bi_extract(deliveries: DataFrame) -> DataFrame:
@@ -101,4 +109,4 @@ def bi_extract(deliveries: DataFrame) -> DataFrame:
 def publish_bi_extract(deliveries: DataFrame, path: str) -> DataFrame:
     """Write the `bi_extract`, replacing any earlier one, and return it as a tool would read it."""
     write_export(bi_extract(deliveries), path)
-    return read_csv(deliveries.sparkSession, path, BI_SCHEMA)
+    return _read_export(deliveries.sparkSession, path, BI_SCHEMA)

@@ -6,10 +6,12 @@ The names and their typos are made up for the tests.
 import random
 from collections import Counter
 from functools import cache
+from itertools import cycle
 
 import pytest
 
 from parcelscope.operators.components import connected_components
+from parcelscope.operators.near_matches import nearest_known
 from parcelscope.operators.spelling import carrier_spelling_clusters, carrier_typo_repair
 from tests.support import columns_of, deliveries_of, delivery, naive_label, rows_of, scan, scans_of
 
@@ -65,6 +67,29 @@ def test_typo_repair(spark, as_on_a_cluster, spellings):
     assert {row[3] for row in expected} == {0, 1, 2, None}
 
 
+@pytest.mark.parametrize("size", [3, 150])
+def test_sparse_and_crowded_buckets_miss_no_match(spark, size):
+    draw = random.Random(size)
+    templates = ["{}", "{} logistics", "left with a neighbour, ticket {}", "depot {} northern hub"]
+    labels, known = (
+        {
+            mistyped(draw, template.format("".join(draw.choices("ab\N{PACKAGE}", k=length))), edits)
+            for template in templates
+            for length, edits in zip(draw.choices(range(7), k=size), cycle([0] * 30 + [1, 2]))
+        }
+        for _ in range(2)
+    )
+    expected = []
+    for label in sorted(labels):
+        by_distance = (
+            [(label, name, edits) for name in sorted(known) if within(label, name, edits)]
+            for edits in range(3)
+        )
+        expected += next(filter(None, by_distance), [])
+    tables = [columns_of(spark, label=sorted(side)) for side in (labels, known)]
+    assert rows_of(nearest_known(*tables)) == expected
+
+
 def test_spelling_clusters(spark, as_on_a_cluster, spellings):
     typed = spellings[1] + ["z" * length for length in range(5, 45)]
     scans = Counter(map(naive_label, typed))
