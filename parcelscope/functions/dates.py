@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnLike, as_column
 
-ISO_DATE = "yyyy-MM-dd"
-
 # The three ways in which the ERP writes a date. Slash dates put the month first.
-EXPORT_DATE_FORMATS = ("M/d/yyyy", ISO_DATE, "d-MMM-yyyy")
+EXPORT_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd", "d-MMM-yyyy")
+
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
@@ -28,7 +28,7 @@ _FIRST_DAY = (date.min - _EPOCH).days
 _LAST_DAY = (date.max - _EPOCH).days
 
 
-def has_date_shape(text: ColumnLike, date_format: str) -> Column:
+def _has_shape(text: ColumnLike, date_format: str) -> Column:
     """Whether space-trimmed `text` is laid out like `date_format`, be the date real or not."""
     shape = ""
     for token in re.findall(r"y+|M+|d+|.", date_format):
@@ -38,19 +38,30 @@ def has_date_shape(text: ColumnLike, date_format: str) -> Column:
     return as_column(text).rlike(rf"\A *{shape} *\z")
 
 
+def _parse(text: Column, date_format: str) -> Column:
+    """Parse text of the right shape. Where its fields can be put in ISO order, a cast is faster."""
+    layout = re.fullmatch(r"(y+|M+|d+)(\W)(y+|M+|d+)\2(y+|M+|d+)", date_format)
+    if not layout:
+        return F.try_to_date(text, date_format)
+    first, separator, second, third = layout.groups()
+    fields = {
+        first[0]: F.substring_index(text, separator, 1),
+        second[0]: F.substring_index(F.substring_index(text, separator, 2), separator, -1),
+        third[0]: F.substring_index(text, separator, -1),
+    }
+    if "MMM" in date_format:
+        fields["M"] = F.find_in_set(F.lower(fields["M"]), F.lit(_MONTH_NAMES))
+    return F.concat_ws("-", fields["y"], fields["M"], fields["d"]).try_cast("date")
+
+
 def parse_mixed_date(text: ColumnLike, formats: Sequence[str] = EXPORT_DATE_FORMATS) -> Column:
     """The date in `text` under the first format that fits; null for junk and impossible dates.
 
     A failed parse costs the JVM an exception, so a format is tried only on text of its shape.
     """
-    trimmed = F.trim(text)
-
-    def parse(date_format: str) -> Column:
-        if date_format == ISO_DATE:
-            return trimmed.try_cast("date")
-        return F.try_to_date(trimmed, date_format)
-
-    return F.coalesce(*[F.when(has_date_shape(text, form), parse(form)) for form in formats])
+    return F.coalesce(
+        *[F.when(_has_shape(text, form), _parse(F.trim(text), form)) for form in formats]
+    )
 
 
 def business_days(start: ColumnLike, end: ColumnLike) -> Column:

@@ -77,8 +77,8 @@ def join_spread(
 ) -> DataFrame:
     """Join `facts` to `details` of any size that hold one row per key, salting the hot keys.
 
-    The rows of a hot key are dealt out over all tasks, and its one row of details is copied to
-    each. Other keys are not copied.
+    The rows of a hot key are dealt out over all tasks by their content, so a retried task deals
+    them alike, and its one row of details is copied to each task. Other keys are not copied.
     """
     is_hot = hot_key_test(facts, on, hot_rows)
     if is_hot is None:

@@ -64,8 +64,20 @@ ID_COLUMNS = ("delivery_id", "order_id")
 LABEL_COLUMNS = ("region", "carrier", "delivery_status")
 DATE_COLUMNS = ("ship_date", "promised_delivery_date", "actual_delivery_date")
 
-# How the ERP heads each column in CSV files: Delivery_ID, Ship_Date and so on.
-EXPORT_HEADER = {name: name.title().replace("_Id", "_ID") for name in EXPORT_COLUMNS}
+# How the ERP heads each column in CSV files.
+EXPORT_HEADER = {
+    "delivery_id": "Delivery_ID",
+    "order_id": "Order_ID",
+    "region": "Region",
+    "carrier": "Carrier",
+    "ship_date": "Ship_Date",
+    "promised_delivery_date": "Promised_Delivery_Date",
+    "actual_delivery_date": "Actual_Delivery_Date",
+    "delivery_status": "Delivery_Status",
+    "failure_reason_code": "Failure_Reason_Code",
+    "order_complete": "Order_Complete",
+    "distance_miles": "Distance_Miles",
+}
 
 # An export before cleaning, when nothing can be trusted to be a number or a date.
 TEXT_SCHEMA = record(**dict.fromkeys(EXPORT_COLUMNS, StringType()))

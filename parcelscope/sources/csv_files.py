@@ -30,6 +30,9 @@ _DIALECT = {
 # Values may hold line feeds, so a file cannot be split for reading and must suit a single task.
 _ROWS_PER_FILE = 1_000_000
 
+# From this size on, a file from elsewhere is worth a pass to see whether it can be split.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
+
 # Spark numbers its files with five digits. Beyond that, their names no longer sort in order.
 _ORDERED_FILE_LIMIT = 100_000
 
@@ -47,21 +50,25 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False) -> None:
     ).csv(path)
 
 
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and no quoted value runs over a line's end."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    multi_line: bool = True,
-    keep_empty_text: bool = False,
+    spark: SparkSession, path: str, schema: StructType | str, keep_empty_text: bool = False
 ) -> DataFrame:
     """Read files whose header lists the columns of `schema`, in any case; other headers fail.
 
-    Turn `multi_line` off for large files whose values hold no line breaks: they can then be split
-    between tasks.
+    Large files are split between tasks, unless values hold line breaks.
     """
     null_marker = _UNUSED_NULL_MARKER if keep_empty_text else ""
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    return reader.schema(schema).csv(path, nullValue=null_marker)
+    reader = spark.read.options(**_DIALECT, nullValue=null_marker, enforceSchema=False)
+    return reader.schema(schema).csv(path, multiLine=not _can_split(spark, path))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -82,23 +89,21 @@ def write_export(df: DataFrame, path: str, order_by: ColumnLike | None = None) -
     write_csv(conform_columns(df, EXPORT_HEADER), path)
 
 
-def _read_export(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
-) -> DataFrame:
+def _read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     headed = record(**{EXPORT_HEADER[field.name]: field.dataType for field in schema})
-    return read_csv(spark, path, headed, multi_line).toDF(*schema.names)
+    return read_csv(spark, path, headed).toDF(*schema.names)
 
 
-def read_raw_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     """An export as text, dirt and all. `source_seq` numbers its records in file order from 1."""
-    records = with_origin(_read_export(spark, path, TEXT_SCHEMA, multi_line))
+    records = with_origin(_read_export(spark, path, TEXT_SCHEMA))
     numbered = number_records(records, "source_seq", per_file=False)
     return numbered.select("source_seq", *EXPORT_COLUMNS)
 
 
-def read_deliveries(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """A clean table from its CSV form, with its types."""
-    return _read_export(spark, path, DELIVERY_SCHEMA, multi_line)
+    return _read_export(spark, path, DELIVERY_SCHEMA)
 
 
 def bi_extract(deliveries: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from parcelscope.streaming.job import StreamJob
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark silently skips a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -60,12 +60,19 @@ def test_mixed_dates(spark):
     assert evaluate(spark, dates.parse_mixed_date, readable + junk) == expected
 
 
+def test_every_day_of_a_leap_year_is_read_in_every_format(spark):
+    days = [date(2024, 1, 1) + timedelta(step) for step in range(366)]
+    texts = [day.strftime(form) for form in ("%m/%d/%Y", "%Y-%m-%d", "%d-%b-%Y") for day in days]
+    assert evaluate(spark, dates.parse_mixed_date, texts) == days * 3
+
+
 def test_own_date_formats_are_tried_in_order(spark):
     def day_first(text):
-        return dates.parse_mixed_date(text, ["dd.MM.yyyy", "d/M/yyyy", "M/d/yyyy"])
+        return dates.parse_mixed_date(text, ["dd.MM.yyyy", "d/M/yyyy", "M/d/yyyy", "yyyyMMdd"])
 
     found = evaluate(spark, day_first, ["31.01.2024", "1/2/2024", "1/31/2024", "31x01x2024"])
     assert found == [date(2024, 1, 31), date(2024, 2, 1), date(2024, 1, 31), None]
+    assert evaluate(spark, day_first, ["20240131", "20240231"]) == [date(2024, 1, 31), None]
     with pytest.raises(ValueError, match="may only use"):
         dates.parse_mixed_date("text", ["d/M/yy"])
 

@@ -7,6 +7,7 @@ import pytest
 
 from parcelscope.operators.diagnostics import headline
 from parcelscope.schema import EXPORT_HEADER
+from parcelscope.session import partition_count
 from parcelscope.sources import csv_files, results
 from parcelscope.sources.file_order import read_lines
 from parcelscope.sources.versions import UpsertTable, VersionedTable
@@ -66,18 +67,24 @@ def test_columns_out_of_place_are_refused(spark, tmp_path):
         csv_files.read_deliveries(spark, str(tmp_path)).collect()
 
 
-def test_order_holds_across_the_splits_of_large_files(spark, configure, tmp_path):
+def test_order_holds_across_the_splits_of_large_files(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     files = {"a+b 100%.csv": range(300), "z.csv": range(300, 1_000)}
     lines = {name: [HEADER, *[f"{n}{',' * 10}" for n in ids]] for name, ids in files.items()}
     for name, content in lines.items():
         (tmp_path / name).write_text("\n".join(content))
 
-    export = csv_files.read_raw_export(spark, str(tmp_path), multi_line=False)
+    export = csv_files.read_raw_export(spark, str(tmp_path))
     assert [row[:2] for row in rows_of(export)] == [(n + 1, str(n)) for n in range(1_000)]
     assert rows_of(read_lines(spark, str(tmp_path))) == [
         (name, number, line) for name in lines for number, line in enumerate(lines[name], 1)
     ]
+    assert partition_count(csv_files.read_deliveries(spark, str(tmp_path))) > len(files)
+
+    (tmp_path / "zz.csv").write_text(f'{HEADER}\n1000,,"two\nlines"{"," * 8}')
+    last = rows_of(csv_files.read_raw_export(spark, str(tmp_path)))[-1]
+    assert last[:4] == (1_001, "1000", None, "two\nlines")
 
 
 @pytest.mark.parametrize("region, carrier", [("a=b", 'x\n"y"\\n\r'), ("", None), ('"', " ")])

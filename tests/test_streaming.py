@@ -1,5 +1,7 @@
 """Streams give the batch answer however they are cut, ordered, stopped and resumed."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -75,6 +77,7 @@ def test_a_watched_folder_has_each_file_ingested_once(spark, tmp_path):
 
     (folder / "b.csv").write_text("REGION,DELIVERY_ID\nGulf,2\nGulf\n")
     (folder / "c.csv").write_text("Delivery_ID\n3\n")
+    os.utime(folder / "c.csv", (1e9, 1e9))
     query = job.start(watch_uploads(spark, str(folder), files_per_batch=1), every="0 seconds")
     query.processAllAvailable()
     query.stop()
