@@ -78,13 +78,14 @@ def reconcile_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 def cleaning_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """What a cleaning run did: items `raw_rows`, `clean_rows` and, per status, `status_rows`."""
-    is_overall = F.grouping("delivery_status") == 1
-    per_status = clean.rollup("delivery_status").agg(
-        F.when(is_overall, "clean_rows").otherwise("status_rows").alias("item"),
-        F.count("*").alias("row_count"),
-    )
-    read = raw.agg(F.lit("raw_rows").alias("item"), F.count("*").alias("row_count"))
-    return append_rows(read, per_status).select("item", "delivery_status", "row_count")
+    statuses = clean.groupBy("delivery_status").agg(F.count("*").alias("row_count"))
+    items = {
+        "raw_rows": raw.agg(F.count("*").alias("row_count")),
+        "clean_rows": statuses.agg(total("row_count").alias("row_count")),
+        "status_rows": statuses,
+    }
+    labelled = [counts.withColumn("item", F.lit(item)) for item, counts in items.items()]
+    return append_rows(*labelled).select("item", "delivery_status", "row_count")
 
 
 def column_differences(expected: DataFrame, found: DataFrame, key: str) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 
 from parcelscope.functions.columns import ColumnLike, as_column
 from parcelscope.schema import SCAN_SCHEMA
+from parcelscope.session import shuffle_partitions
 from parcelscope.sources.file_order import with_origin
 from parcelscope.sources.filesystem import read_note, write_note
 from parcelscope.sources.versions import VersionedTable
 from parcelscope.streaming.job import StreamJob
 
+_ROWS_PER_PARTITION = 250_000
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark silently skips a file that is dated a week before the newest one it has seen.
@@ -55,6 +58,13 @@ def _portions(table: DataFrame, arrival: Column, count: int, cuts_path: str) ->
     return [table.where(start & end) for start, end in zip(starts, ends)]
 
 
+def _state_partitions(table: DataFrame) -> int:
+    """The session's number, or fewer for a small table: every partition costs files per batch."""
+    spark = table.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, table.count() // _ROWS_PER_PARTITION)
+    return min(needed, shuffle_partitions(spark))
+
+
 def backfill(job: StreamJob, table: DataFrame, arrival: ColumnLike, batches: int = 3) -> DataFrame:
     """Feed a stored table to `job` in batches, in order of the number `arrival`; return its result.
 
@@ -72,7 +82,9 @@ def backfill(job: StreamJob, table: DataFrame, arrival: ColumnLike, batches: int
 
     deliver_next()
     stream = watch_scans(job.spark, f"{inbox.path}/version=*", table.schema)
-    query = job.start(stream, every="0 seconds", meanwhile=[deliver_next])
+    query = job.start(
+        stream, every="0 seconds", partitions=_state_partitions(table), meanwhile=[deliver_next]
+    )
     try:
         query.processAllAvailable()
     finally:

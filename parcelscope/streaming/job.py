@@ -25,16 +25,25 @@ _STATE_ON_DISK = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query being started, which copies them. The session's own choices win."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Hold settings just long enough for a starting query to copy them.
+
+    If the session has chosen its own kind of state store, that choice stands.
+    """
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -67,10 +76,12 @@ class StreamJob(ABC):
         self,
         stream: DataFrame,
         every: str | None = None,
+        partitions: int | None = None,
         meanwhile: Sequence[Callable[[], None]] = (),
     ) -> StreamingQuery:
         """Start or resume. Runs `every` interval, such as "5 minutes", or just catches up.
 
+        State is spread over `partitions`, by default the session's; the first start fixes that.
         The actions in `meanwhile` run beside each batch and end before the next is looked for.
         """
 
@@ -85,7 +96,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(handle)
         )
-        with _state_on_disk(stream.sparkSession):
+        with _state_settings(stream.sparkSession, partitions):
             return writer.start()
 
     def _table(self, name: str, schema: StructType | str) -> VersionedTable:

@@ -92,10 +92,12 @@ def test_a_watched_folder_has_each_file_ingested_once(spark, tmp_path):
     assert rows_of(job.quarantine().select("line_text")) == [("Gulf",), ("x,North",)]
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, small_dir, tmp_path):
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
+def test_state_suits_the_table_and_leaves_the_session_alone(spark, configure, small_dir, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    before = spark.conf.getAll
     job = intake.LatestStatus(spark, str(tmp_path))
     backfill(job, load_scans(spark, small_dir), "source_seq", batches=1)
     assert "RocksDB" in (tmp_path / "_checkpoint" / "offsets" / "0").read_text()
-    assert spark.conf.get(setting) == before
+    stores = list((tmp_path / "_checkpoint" / "state" / "0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == before
