@@ -2,7 +2,7 @@
 
 A single region's day is too noisy to extrapolate, so the forecast is a product of pooled parts:
 the network's weekly trend, its weekday rhythm, the region's recent share of the volume and the
-region's recent failure rate.
+region's recent failure rate on that weekday.
 """
 
 from datetime import date
@@ -23,12 +23,19 @@ HORIZON_DAYS = 28
 _TREND_WEEKS = 26
 _HALF_LIFE_DAYS = 90
 
-# A region's failure rate starts from this many deliveries at the network's rate.
-_PRIOR_DELIVERIES = 100
+# A region's failure rate starts from so many deliveries at the network's rate, and its rate on
+# one weekday from so many at the region's. Their own counts take over as they grow.
+_REGION_PRIOR = 100
+_WEEKDAY_PRIOR = 1_000
 
 _COUNTS = {"deliveries": "total_deliveries", "failures": "failures"}
 
 
+def _like_day() -> Column:
+    """The day of the last week before the cutoff that falls on the same weekday as `day`."""
+    return F.pmod("day", 7) - 7
+
+
 def _median_trend(weekly: np.ndarray) -> tuple[float, float]:
     """Level and slope of the Theil-Sen line, which a few peak weeks do not tilt."""
     weeks = np.arange(len(weekly))
@@ -52,20 +59,28 @@ def _network_forecast(daily: DataFrame, horizon: int) -> list[float]:
     return (np.maximum(level + slope * (weeks + days // 7), 0) * rhythm[days % 7]).tolist()
 
 
+def _shrunk_rate(prior_rate: Column, prior_deliveries: int) -> Column:
+    rows, failures = (F.coalesce(name, F.lit(0.0)) for name in _COUNTS.values())
+    return F.least((failures + prior_deliveries * prior_rate) / (rows + prior_deliveries), F.lit(1))
+
+
 def _region_outlook(daily: DataFrame) -> DataFrame:
-    """Each region's `share` of the volume and failure `rate`, with recent days weighing most."""
+    """Per region and `like_day`, its `share` of the volume and its failure `rate`.
+
+    Recent days weigh most.
+    """
     weight = F.pow(2.0, F.col("day") / _HALF_LIFE_DAYS)
-    regions = (
-        daily.where(F.col("day") < 0)
-        .groupBy("region")
-        .agg(*[F.sum(weight * F.col(name)).alias(name) for name in _COUNTS.values()])
-    )
-    prior_failures = _PRIOR_DELIVERIES * safe_ratio("all_failures", "all_deliveries")
-    rate = (F.col("failures") + prior_failures) / (F.col("total_deliveries") + _PRIOR_DELIVERIES)
-    return with_baseline(regions).select(
+    weighted = [F.sum(weight * F.col(name)).alias(name) for name in _COUNTS.values()]
+    past = daily.where(F.col("day") < 0)
+    regions = with_baseline(past.groupBy("region").agg(*weighted)).select(
         "region",
         F.coalesce(safe_ratio("total_deliveries", "all_deliveries"), F.lit(0.0)).alias("share"),
-        F.least(rate, F.lit(1.0)).alias("rate"),
+        _shrunk_rate(safe_ratio("all_failures", "all_deliveries"), _REGION_PRIOR).alias("rate"),
+        F.explode(F.lit(list(range(-7, 0)))).alias("like_day"),
+    )
+    weekdays = past.groupBy("region", _like_day().alias("like_day")).agg(*weighted)
+    return join_groups(regions, weekdays, ["region", "like_day"], "left").select(
+        "region", "like_day", "share", _shrunk_rate(F.col("rate"), _WEEKDAY_PRIOR).alias("rate")
     )
 
 
@@ -88,7 +103,7 @@ def failure_forecast(
         return [F.coalesce(f"{kind}_{name}", F.lit(0)).alias(f"{kind}_{name}") for name in _COUNTS]
 
     network = F.posexplode(F.lit(_network_forecast(daily, horizon))).alias("day", "network")
-    days = _region_outlook(daily).select("*", network).withColumn("like_day", F.col("day") % 7 - 7)
+    days = _region_outlook(daily).select("*", network).where(F.col("like_day") == _like_day())
     days = join_groups(days, observed("actual", "day"), ["region", "day"], "left")
     days = join_groups(days, observed("baseline", "like_day"), ["region", "like_day"], "left")
     volume = F.col("network") * F.col("share")

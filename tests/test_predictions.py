@@ -125,6 +125,20 @@ def test_forecast(spark, medium_dir, medium_deliveries, tmp_path):
     assert reported_errors(spark, tmp_path) == pytest.approx(np.ravel([error, baseline], "F"))
 
 
+def test_forecast_learns_a_bad_weekday_from_ample_data(spark):
+    shipped = F.date_sub(F.lit(DEFAULT_CUTOFF), (F.col("id") % 70 + 1).cast("int"))
+    fails = F.floor(F.col("id") / 70) % 10 < F.when(F.weekday(shipped) == 2, 4).otherwise(1)
+    history = spark.range(70 * 10_000).select(
+        F.lit("North").alias("region"),
+        shipped.alias("ship_date"),
+        F.when(fails, "Failed").otherwise("Delivered").alias("delivery_status"),
+    )
+    for row in records_of(failure_forecast(history)):
+        expected = 4_000 if row["ship_date"].weekday() == 2 else 1_000
+        assert row["forecast_deliveries"] == pytest.approx(10_000)
+        assert row["forecast_failures"] == pytest.approx(expected, rel=0.02)
+
+
 def test_forecast_is_sane_and_ignores_later_rows(spark, awkward_dir):
     deliveries = load_deliveries(spark, awkward_dir)
     columns = ["region", "ship_date", "forecast_deliveries", "forecast_failures"]

@@ -72,6 +72,7 @@ def test_a_watched_folder_has_each_file_ingested_once(spark, tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()
     job = intake.UploadIngest(spark, str(tmp_path / "out"))
+    # The faults in these files are made up for the test.
     (folder / "a.csv").write_text("Delivery_ID,Region\n1,North\nx,North\n\n")
     job.start(watch_uploads(spark, str(folder))).awaitTermination()
 
