@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StringType
 from parcelscope.functions.dates import month_start
 from parcelscope.jobs.intake import RowCountError
 from parcelscope.operators.cleaning import clean_values, newest_versions
-from parcelscope.operators.joins import join_groups, sized_for_join
+from parcelscope.operators.joins import join_groups, key_range_test, sized_for_join
 from parcelscope.operators.measures import total
 from parcelscope.operators.relational import append_rows, deduplicate
 from parcelscope.operators.trends import monthly_kpis
@@ -84,13 +84,14 @@ class PullLoader:
 
     def _load(self, scans: DataFrame) -> None:
         load, stored = self._next_load(), self.table()
+        in_range = key_range_test(scans, "delivery_id")
         new = deduplicate(scans, ["delivery_id"], ["export_date", "source_seq"]).join(
-            stored.hint("merge"), "delivery_id", "left_anti"
+            stored.where(in_range).hint("merge"), "delivery_id", "left_anti"
         )
         inserted = self._rows.write(clean_values(new.select(*stored.columns)), load)
 
         copies = scans.groupBy("delivery_id", "export_date").agg(F.count("*").alias("rows_read"))
-        at_start = self._rows.read(self._rows.versions(before=1))
+        at_start = self._rows.read(self._rows.versions(before=1)).where(in_range)
         was_there = at_start.select("delivery_id", F.lit(True).alias("was_there"))
         counts = (
             append_rows(
@@ -196,7 +197,8 @@ class MonthlyKpis:
         arriving = stage(newest_versions(raw).select(*counted))
         stored = deliveries.select(*counted)
         exported = sized_for_join(arriving.select("delivery_id"))
-        replaced = stored.join(exported, "delivery_id", "left_semi")
+        nearby = stored.where(key_range_test(arriving, "delivery_id"))
+        replaced = nearby.join(exported, "delivery_id", "left_semi")
         touched = _distinct_days(arriving.union(replaced), month_start("ship_date"))
         staying = self._within(stored, touched).join(exported, "delivery_id", "left_anti")
         kpis = materialize(monthly_kpis(staying.union(arriving)))

@@ -48,6 +48,15 @@ def with_totals(df: DataFrame, totals: Mapping[str, Column], by: Sequence[str] =
     return df.withColumn("_totals", overall).select(*df.columns, "_totals.*")
 
 
+def key_range_test(df: DataFrame, key: str) -> Column:
+    """A predicate for the keys from the lowest in `df` to the highest.
+
+    Put on a stored table before it is joined to `df`, it changes no match. Where ids rise with
+    time, it lets the scan skip most of the history by the files' own statistics.
+    """
+    return F.col(key).between(*df.agg(F.min(key), F.max(key)).first())
+
+
 def hot_key_test(df: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> Column | None:
     """A predicate for the keys that hold about `hot_rows` rows or more; None if there are none.
 

@@ -40,5 +40,6 @@ def publish(df: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame
 
     Each value of the `split_by` columns gets a folder, which can be read as a table of its own.
     """
-    df.write.mode("overwrite").partitionBy(*split_by).parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*split_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelscope.operators.joins import sized_for_join
+from parcelscope.operators.joins import key_range_test, sized_for_join
 from parcelscope.operators.relational import deduplicate
 from parcelscope.sources.filesystem import folders_holding
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Whatever the session says, a version is replaced as a whole and marked when it is complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class VersionedTable:
@@ -34,7 +38,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Store `df` as `version`, replacing any attempt at it, and return it as stored."""
-        writer = df.write.mode("overwrite").option(_MARK_SUCCESS, "true")
+        writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.partitionBy(*self.split_by).parquet(f"{self.path}/version={version}")
         return self.read([version])
 
@@ -86,7 +90,8 @@ class UpsertTable:
         """The table as it stood `before` a version, or stands now; optionally only some `keys`."""
         history = self._history(before)
         if keys is not None:
-            history = history.join(sized_for_join(keys.select(self._key)), self._key, "left_semi")
+            nearby = history.where(key_range_test(keys, self._key))
+            history = nearby.join(sized_for_join(keys.select(self._key)), self._key, "left_semi")
         return self._newest(history)
 
     def _history(self, before: int | None) -> DataFrame:

@@ -63,6 +63,12 @@ def test_validation_quarantines_a_scan_once_and_raw(spark, tmp_path):
     assert quarantine == [faulty | {"broken_rules": ["missing_label", "bad_distance"]}]
 
 
+def test_validation_leaves_nothing_of_an_earlier_run(spark, configure, tmp_path):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    intake.validate_export(scans_of(spark, [scan(1, 1, region=None)]), str(tmp_path))
+    assert rows_of(intake.validate_export(scans_of(spark, [scan(1, 1)]), str(tmp_path))) == []
+
+
 def test_cleaning_replaces_its_output_and_feeds_the_diagnostics(spark, export_file, tmp_path):
     intake.clean_to_csv(scans_of(spark, [scan(1, 99)]), str(tmp_path))
     assert intake.clean_to_csv(read_raw_export(spark, str(export_file)), str(tmp_path)).count() == 8

@@ -9,6 +9,7 @@ import pytest
 
 from parcelscope.operators.cleaning import clean_export, clean_values
 from parcelscope.operators.history import status_history
+from parcelscope.operators.joins import key_range_test
 from parcelscope.plans import all_plans
 from parcelscope.sources.tables import load_scans
 from parcelscope.workspace import fresh_folder, shared_root
@@ -36,6 +37,12 @@ def test_the_status_filter_reaches_the_files(spark, small_dir):
     assert re.search(r"PushedFilters: \[.*In\(delivery_status", plan) and "Exchange" not in plan
 
 
+def test_the_range_of_arriving_ids_reaches_the_files(spark, small_dir):
+    in_range = key_range_test(scans_of(spark, [scan(1, 9), scan(2, 5)]), "delivery_id")
+    plan = physical_plan(load_scans(spark, small_dir).where(in_range))
+    assert "GreaterThanOrEqual(delivery_id,5), LessThanOrEqual(delivery_id,9)" in plan
+
+
 def test_repeats_are_thinned_before_the_only_shuffle_of_cleaning(spark, small_dir):
     plan = physical_plan(clean_export(load_scans(spark, small_dir)))
     assert re.findall(r"Exchange|Partial", plan) == ["Exchange", "Partial"]
