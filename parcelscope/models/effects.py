@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import safe_ratio
-from parcelscope.operators.joins import join_groups
+from parcelscope.operators.joins import join_groups, join_summary
 from parcelscope.operators.measures import failure_counts
 from parcelscope.schema import PAIR
-from parcelscope.workspace import settle
+from parcelscope.session import partition_count
+from parcelscope.workspace import settle, stage
 
 _PASSES_PER_CHECKPOINT = 5
 
@@ -22,6 +23,27 @@ def _rescaled(*margin: str) -> Column:
     return F.col("fitted") * _fraction(F.sum("observed").over(group), F.sum("fitted").over(group))
 
 
+def _fit_compact(pools: DataFrame, passes: int) -> DataFrame:
+    """The passes for a table that has been found to fit one partition."""
+    by_carrier, by_region = _rescaled("local", "pool"), _rescaled("region")
+    for done in range(1, passes + 1):
+        pools = pools.withColumn("fitted", by_carrier).withColumn("fitted", by_region)
+        if done % _PASSES_PER_CHECKPOINT == 0:
+            pools = settle(pools)
+    return pools
+
+
+def _fit_spread(pools: DataFrame, passes: int) -> DataFrame:
+    """The same passes for a larger table, without bringing a region's rows together."""
+    by_carrier = _rescaled("local", "pool")
+    factor = _fraction(F.sum("observed"), F.sum("fitted")).alias("factor")
+    for _ in range(passes):
+        pools = stage(pools.withColumn("fitted", by_carrier))
+        scaled = join_summary(pools, pools.groupBy("region").agg(factor), ["region"])
+        pools = scaled.withColumn("fitted", F.col("fitted") * F.col("factor")).drop("factor")
+    return pools
+
+
 def carrier_region_effects(deliveries: DataFrame, passes: int = 25) -> DataFrame:
     """Each pair's failures beside those that its carrier and its region together explain.
 
@@ -38,20 +60,17 @@ def carrier_region_effects(deliveries: DataFrame, passes: int = 25) -> DataFrame
         "local", F.count("*").over(Window.partitionBy("carrier")) == 1
     ).withColumn("pool", F.when(local, F.col("region")).otherwise(F.col("carrier")))
     key = ["region", "local", "pool"]
-    pools = pairs.groupBy(*key).agg(
-        F.sum("failures").alias("observed"),
-        F.sum("total_deliveries").cast("double").alias("fitted"),
+    pools = settle(
+        pairs.groupBy(*key).agg(
+            F.sum("failures").alias("observed"),
+            F.sum("total_deliveries").cast("double").alias("fitted"),
+        )
     )
-
-    by_carrier, by_region = _rescaled("local", "pool"), _rescaled("region")
-    for done in range(1, passes + 1):
-        pools = pools.withColumn("fitted", by_carrier).withColumn("fitted", by_region)
-        if done % _PASSES_PER_CHECKPOINT == 0:
-            pools = settle(pools)
+    fit = _fit_compact if partition_count(pools) == 1 else _fit_spread
 
     share = F.when(local, _fraction(F.col("failures"), F.col("observed"))).otherwise(1.0)
     expected = F.col("fitted") * share
-    return join_groups(pairs, pools, key).select(
+    return join_groups(pairs, fit(pools, passes), key).select(
         *counts.columns,
         expected.alias("expected_failures"),
         safe_ratio("failures", expected).alias("excess_ratio"),

@@ -9,11 +9,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from parcelscope.models import reallocation, segments, shrinkage, transport
+from parcelscope.models import effects, reallocation, segments, shrinkage, transport
 from parcelscope.plans import hotspots
 from parcelscope.schema import REASON_CODES
 from parcelscope.sources.tables import load_deliveries
-from tests.support import deliveries_of, grouped, has_failed, pair_rows, records_of, rows_of
+from tests.support import (
+    assert_same_rows,
+    deliveries_of,
+    grouped,
+    has_failed,
+    pair_rows,
+    physical_plan,
+    records_of,
+    rows_of,
+)
 
 
 def pairs_of(spark, data_dir):
@@ -39,6 +48,15 @@ def test_carrier_and_region_effects(spark, any_dir):
         assert excess == (pytest.approx(failed / expected) if fitted[pair] else None)
 
 
+def test_effects_are_the_same_for_a_network_of_many_partitions(spark, request, awkward_dir):
+    deliveries = load_deliveries(spark, awkward_dir)
+    compact = effects.carrier_region_effects(deliveries, passes=3).toArrow()
+    request.getfixturevalue("as_on_a_cluster")
+    spread = effects.carrier_region_effects(deliveries, passes=3)
+    assert "factor" in physical_plan(spread)
+    assert_same_rows(spread, compact)
+
+
 def test_shrinkage_maximises_the_likelihood(spark, any_dir):
     found = rows_of(hotspots.shrunk_hotspot_rates(spark, any_dir))
     mean, strength = sum(row[3] for row in found) / sum(row[2] for row in found), found[0][4]
