@@ -81,13 +81,14 @@ def scan(source_seq, delivery_id, **changes):
 
 
 def arrow_table(rows, schema):
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+    """Rows given as dictionaries, or as tuples in the order of the columns."""
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def table(spark, name, rows):
-    """The input table `name` with the given rows, as tuples in the order of its columns."""
-    schema = TABLE_SCHEMAS[name]
-    return frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+    """The input table `name` with the given rows."""
+    return frame(spark, rows, TABLE_SCHEMAS[name])
 
 
 def frame(spark, rows, schema):
