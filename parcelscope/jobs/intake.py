@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from parcelscope.functions.randomness import DEFAULT_SEED
 from parcelscope.operators import uploads
 from parcelscope.operators.cleaning import clean_export, cleaning_summary, column_differences
+from parcelscope.operators.measures import total
 from parcelscope.operators.perturb import dirty_export
 from parcelscope.operators.quality import check_scans
-from parcelscope.schema import EXPORT_COLUMNS
+from parcelscope.schema import DELIVERY_SCHEMA, EXPORT_COLUMNS
 from parcelscope.session import run_together
-from parcelscope.sources.csv_files import read_deliveries, read_raw_export, write_csv, write_export
+from parcelscope.sources.csv_files import (
+    read_raw_export,
+    read_written_export,
+    write_csv,
+    write_export,
+)
 from parcelscope.sources.file_order import read_lines
 from parcelscope.sources.tables import publish
 
@@ -31,6 +37,28 @@ def ingest_uploads(spark: SparkSession, source: DataFrame | str, out_dir: str) -
     return records.select("file_name", "line_no", "verdict", *EXPORT_COLUMNS)
 
 
+def uploads_to_deliveries(spark: SparkSession, source: DataFrame | str, out_dir: str) -> DataFrame:
+    """Take uploaded CSV files to a clean table that traces each delivery to its line; return it.
+
+    Beside the `lines` of `ingest_uploads`, `out_dir` gets the table `deliveries` and a `ledger` of
+    what became of each file's lines. The job fails if that does not add up.
+    """
+    lines = read_lines(spark, source) if isinstance(source, str) else source
+    stored = publish(uploads.routed(uploads.judge_lines(lines)), f"{out_dir}/lines", ["table"])
+    deliveries = publish(uploads.first_lines(stored), f"{out_dir}/deliveries")
+    ledger = publish(uploads.file_ledger(stored, deliveries), f"{out_dir}/ledger")
+
+    accounted = sum(map(F.col, ("skipped", "malformed", "bad_id", "repeated", "kept")))
+    uneven, kept = (
+        ledger.join(lines.groupBy("file_name").count(), "file_name", "full")
+        .agg(F.count_if(~accounted.eqNullSafe(F.col("count"))), total("kept"))
+        .first()
+    )
+    if uneven or kept != deliveries.count():
+        raise RowCountError(f"the ledger misses lines of {uneven} files, or rows of the table")
+    return deliveries
+
+
 def validate_export(raw: DataFrame, out_dir: str) -> DataFrame:
     """Split scans by the rules of the delivery record; return one row per scan and broken rule.
 
@@ -49,7 +77,7 @@ def validate_export(raw: DataFrame, out_dir: str) -> DataFrame:
 def clean_to_csv(raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the clean table as CSV to `clean` and its counts to `summary`; return it as stored."""
     write_export(clean_export(raw), f"{out_dir}/clean")
-    stored = read_deliveries(raw.sparkSession, f"{out_dir}/clean")
+    stored = read_written_export(raw.sparkSession, f"{out_dir}/clean", DELIVERY_SCHEMA)
     write_csv(cleaning_summary(raw, stored), f"{out_dir}/summary")
     return stored
 
@@ -61,7 +89,7 @@ def cleaning_round_trip(deliveries: DataFrame, out_dir: str, seed: int = DEFAULT
     only the regions that were blanked.
     """
     write_export(dirty_export(deliveries, seed), f"{out_dir}/export")
-    export = read_raw_export(deliveries.sparkSession, f"{out_dir}/export")
+    export = read_raw_export(deliveries.sparkSession, f"{out_dir}/export", gapless=False)
     cleaned = publish(clean_export(export), f"{out_dir}/clean")
     write_csv(column_differences(deliveries, cleaned, "delivery_id"), f"{out_dir}/differences")
     return cleaned

@@ -40,10 +40,14 @@ def clean_export(raw: DataFrame, order_by: Sequence[ColumnLike] = ("source_seq",
     """The clean table: of each delivery, the first scan in `order_by`, with clean values.
 
     The first scan wins even if a later one is fuller, and no delivery is rejected. Repeats are
-    dropped before cleaning, so no work is spent on them.
+    dropped before cleaning, so no work is spent on them. A scan without a readable delivery id
+    could pass for a repeat of any other such scan, so it fails the job; quarantine it beforehand.
     """
     require_columns(raw.columns, EXPORT_COLUMNS)
-    first_scans = deduplicate(clean_values(raw, ["delivery_id"]), ["delivery_id"], order_by)
+    refusal = F.raise_error(F.concat_ws(": ", F.lit("unreadable delivery_id"), "_given_id"))
+    numbered = clean_values(raw.withColumn("_given_id", F.col("delivery_id")), ["delivery_id"])
+    identified = numbered.withColumn("delivery_id", F.coalesce("delivery_id", refusal))
+    first_scans = deduplicate(identified, ["delivery_id"], order_by)
     return clean_values(first_scans.select(*EXPORT_COLUMNS))
 
 
@@ -66,9 +70,16 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row: the sizes of the export and of the table cleaned from it, and their difference."""
-    counts = append_rows(raw.agg(F.count("*").alias("raw")), clean.agg(F.count("*").alias("clean")))
+def reconcile_counts(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """One row: the sizes of the export and of the table cleaned from it, and their difference.
+
+    Without a `clean` table, one count of the scans per delivery gives the size it would have.
+    """
+    size = F.count("*")
+    if clean is None:
+        counts = raw.groupBy("delivery_id").agg(size.alias("raw"), F.lit(1).alias("clean"))
+    else:
+        counts = append_rows(raw.agg(size.alias("raw")), clean.agg(size.alias("clean")))
     return counts.agg(
         total("raw").alias("raw_rows"),
         total("clean").alias("clean_rows"),

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnLike, as_column
-from parcelscope.operators.joins import with_totals
+from parcelscope.operators.joins import join_summary, with_totals
 from parcelscope.session import partition_count
 from parcelscope.workspace import materialize
 
 SLICE = "_slice"
 
+_NUMBERS_PER_BLOCK = 1 << 16
+
 
 def worst_first(metric: ColumnLike, ties: Sequence[str]) -> list[Column]:
     """The order of every ranking: `metric` descending, then `ties` ascending, nulls last."""
@@ -59,6 +61,18 @@ def with_rank(
     return ranked.select("rank", *df.columns, *running)
 
 
+def close_gaps(df: DataFrame, name: str) -> DataFrame:
+    """Replace the distinct numbers in the column `name` by their ranks, counting from 1.
+
+    Unlike `with_rank` this stores no rows, only a count for each block of numbers.
+    """
+    blocks = df.withColumn("_block", F.floor(F.col(name) / _NUMBERS_PER_BLOCK))
+    sizes = with_running_totals(blocks.groupBy("_block").count(), ["_block"], {"n": F.col("count")})
+    starts = sizes.select("_block", (F.col("n") - F.col("count")).alias("_start"))
+    rank = F.col("_start") + F.row_number().over(Window.partitionBy("_block").orderBy(name))
+    return join_summary(blocks, starts, ["_block"]).withColumn(name, rank).select(df.columns)
+
+
 def top_k(
     df: DataFrame,
     metric: ColumnLike,
@@ -83,6 +97,8 @@ def top_k(
     return df.orderBy(*order).limit(k).select(rank, "*")
 
 
-def worst_row(df: DataFrame, metric: ColumnLike, ties: Sequence[str]) -> DataFrame:
-    """The one row that leads by `metric`; no row if `df` is empty."""
-    return df.orderBy(*worst_first(metric, ties)).limit(1)
+def worst_row(
+    df: DataFrame, metric: ColumnLike, ties: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The one row that leads by `metric` in each `by` group; no row if `df` is empty."""
+    return top_k(df.drop("rank"), metric, ties, 1, by).drop("rank")

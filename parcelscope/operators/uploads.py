@@ -7,40 +7,27 @@ only its header is sent to them, so one huge upload is shared between tasks like
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.functions.csv_text import split_fields
 from parcelscope.functions.labels import empty_to_null
+from parcelscope.operators.cleaning import clean_values
 from parcelscope.operators.joins import join_summary
-from parcelscope.operators.relational import append_rows
-from parcelscope.schema import EXPORT_COLUMNS
+from parcelscope.operators.relational import append_rows, deduplicate
+from parcelscope.schema import EXPORT_COLUMNS, ID_COLUMNS
 
 OK, MALFORMED, BAD_ID, SKIPPED = "ok", "malformed", "bad_id", "skipped"
 
 _BOM = "\N{BYTE ORDER MARK}"
-
-# A field is wholly quoted, with inner quotes doubled, or holds no quote at all.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _fields(line: Column) -> Column:
-    """The text of a line's fields; null if the line is badly quoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), F.transform(quoted, _unquoted)
-    )
+_ID = r"\A *[0-9]{1,18} *\z"
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its `header`, its `width` in fields and the `places` of the export columns."""
     header = F.regexp_replace(F.min_by("line_text", "line_no"), rf"\A{_BOM}", "")
     names = F.transform(
-        _fields(F.col("header")),
+        split_fields(F.col("header")),
         lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase),
     )
     places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in EXPORT_COLUMNS])
@@ -67,7 +54,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     # Without `explode`, Spark would split the line again for each use in a later filter.
     split = (
         join_summary(lines, _layouts(lines), ["file_name"])
-        .withColumn("fields", F.explode(F.array(F.when(~skipped, _fields(line)))))
+        .withColumn("fields", F.explode(F.array(F.when(~skipped, split_fields(line)))))
         .withColumn("fields", F.when(F.array_size("fields") == F.col("width"), F.col("fields")))
     )
     values = {
@@ -77,7 +64,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     verdict = (
         F.when(skipped, SKIPPED)
         .when(F.col("fields").isNull(), MALFORMED)
-        .when(values["delivery_id"].rlike(r"\A *[0-9]{1,18} *\z"), OK)
+        .when(values["delivery_id"].rlike(_ID), OK)
         .otherwise(BAD_ID)
     )
     return split.withColumns(values).select(*lines.columns, verdict.alias("verdict"), *values)
@@ -107,6 +94,26 @@ def file_tallies(judged: DataFrame) -> DataFrame:
     )
 
 
+def first_lines(judged: DataFrame) -> DataFrame:
+    """One clean row per delivery, from its first sound line by file name and line number.
+
+    `file_name` and `line_no` trace it to that line, and `scans` counts all its sound lines.
+    """
+    ids = {name: F.when(F.col(name).rlike(_ID), F.trim(name).cast("long")) for name in ID_COLUMNS}
+    scans = accepted_rows(judged).withColumns(ids)
+    counts = scans.groupBy("delivery_id").agg(F.count("*").alias("scans"))
+    source = ["file_name", "line_no"]
+    first = deduplicate(scans, ["delivery_id"], source).join(counts, "delivery_id")
+    return clean_values(first.select(*EXPORT_COLUMNS, *source, "scans"))
+
+
+def file_ledger(judged: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """`file_tallies` with the accepted lines split into those `kept` and those `repeated`."""
+    kept = deliveries.groupBy("file_name").agg(F.count("*").alias("kept"))
+    ledger = file_tallies(judged).join(kept, "file_name", "left").fillna({"kept": 0})
+    return ledger.withColumn("repeated", F.col("accepted") - F.col("kept")).drop("accepted")
+
+
 def combine_exports(raw: DataFrame, uploaded: DataFrame) -> DataFrame:
     """The ERP's scans and the `accepted_rows` of uploads as one all-text table, nothing cleaned.
 

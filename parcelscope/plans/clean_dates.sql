@@ -2,6 +2,8 @@
 WITH texts AS (
     SELECT DISTINCT unnest([ship_date, promised_delivery_date, actual_delivery_date]) AS date_text
     FROM raw_export
+    UNION
+    SELECT unnest([ship_date, promised_delivery_date, actual_delivery_date]) FROM judged_lines
 ), trimmed AS (
     SELECT date_text, trim(date_text, ' ') AS bare FROM texts
 )

@@ -3,6 +3,8 @@ WITH spellings AS (
     SELECT unnest([region, carrier, delivery_status]) AS raw_label FROM raw_export
     UNION
     SELECT carrier FROM deliveries
+    UNION
+    SELECT unnest([region, carrier, delivery_status]) FROM judged_lines
 ), tidied AS (
     SELECT raw_label,
         regexp_replace(raw_label, '[\x00-\x1F]', '', 'g') AS printable,

@@ -18,6 +18,14 @@ def ingest_export_files(
     return intake.ingest_uploads(spark, lines, out_dir or fresh_folder(spark, "uploads"))
 
 
+def depot_files_to_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take the depots' CSV uploads to a clean table, accounting for every line."""
+    lines = load_table(spark, data_dir, "export_lines", all_cores=True)
+    return intake.uploads_to_deliveries(spark, lines, out_dir or fresh_folder(spark, "depots"))
+
+
 def append_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the ERP export and the sound lines of the uploads as one raw table."""
     lines = load_table(spark, data_dir, "export_lines", all_cores=True)
@@ -57,8 +65,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows before and after cleaning, and how many repeats went."""
-    raw = load_scans(spark, data_dir)
-    return cleaning.reconcile_counts(raw, raw.select("delivery_id").distinct())
+    return cleaning.reconcile_counts(load_scans(spark, data_dir))
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

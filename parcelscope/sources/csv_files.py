@@ -1,21 +1,18 @@
 """Exports, clean tables and extracts as CSV, with every character of every value intact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from parcelscope.functions.columns import ColumnLike
+from parcelscope.functions.labels import empty_to_null
+from parcelscope.functions.numbers import parse_whole_number
+from parcelscope.operators.ranking import close_gaps
 from parcelscope.operators.relational import conform_columns
-from parcelscope.schema import (
-    BI_SCHEMA,
-    DELIVERY_SCHEMA,
-    EXPORT_COLUMNS,
-    EXPORT_HEADER,
-    TEXT_SCHEMA,
-    record,
-)
+from parcelscope.operators.uploads import BAD_ID, MALFORMED, OK
+from parcelscope.schema import BI_SCHEMA, DELIVERY_SCHEMA, EXPORT_COLUMNS, EXPORT_HEADER, record
 from parcelscope.session import shuffle_partitions
-from parcelscope.sources.file_order import number_records, with_origin
+from parcelscope.sources.csv_records import read_records
 
 # Left to itself Spark would trim values, escape quotes with a backslash and swallow U+0000.
 _DIALECT = {
@@ -27,12 +24,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Values may hold line feeds, so a file cannot be split for reading and must suit a single task.
+# Values may hold line feeds, so most readers cannot split a file, and it must suit a single task.
 _ROWS_PER_FILE = 1_000_000
 
-# From this size on, a file from elsewhere is worth a pass to see whether it can be split.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
-
 # Spark numbers its files with five digits. Beyond that, their names no longer sort in order.
 _ORDERED_FILE_LIMIT = 100_000
 
@@ -50,25 +44,16 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False) -> None:
     ).csv(path)
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no quoted value runs over a line's end."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
-
-
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read files whose header lists the columns of `schema`, in any case; other headers fail.
+    """Read back what `write_csv` wrote, a task to a file. Any other header or value fails.
 
-    Large files are split between tasks, unless values hold line breaks.
+    Files from elsewhere can have any size and any fault; `read_records` is for those.
     """
     null_marker = _UNUSED_NULL_MARKER if keep_empty_text else ""
     reader = spark.read.options(**_DIALECT, nullValue=null_marker, enforceSchema=False)
-    return reader.schema(schema).csv(path, multiLine=not _can_split(spark, path))
+    return reader.schema(schema).csv(path, multiLine=True, mode="FAILFAST")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -89,21 +74,62 @@ def write_export(df: DataFrame, path: str, order_by: ColumnLike | None = None) -
     write_csv(conform_columns(df, EXPORT_HEADER), path)
 
 
-def _read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_written_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what `write_export` wrote, with the types of `schema`."""
     headed = record(**{EXPORT_HEADER[field.name]: field.dataType for field in schema})
     return read_csv(spark, path, headed).toDF(*schema.names)
 
 
-def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
-    """An export as text, dirt and all. `source_seq` numbers its records in file order from 1."""
-    records = with_origin(_read_export(spark, path, TEXT_SCHEMA))
-    numbered = number_records(records, "source_seq", per_file=False)
-    return numbered.select("source_seq", *EXPORT_COLUMNS)
+def read_export_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of an export, with its origin, its `verdict` and the eleven columns as text.
+
+    A record is `malformed`, and has no values, if it is badly quoted or has too few or too many
+    fields. It has a `bad_id` if its delivery id is not a whole number. `source_seq` has gaps.
+    """
+    records = read_records(spark, path, list(EXPORT_HEADER.values()))
+    values = {name: empty_to_null(F.get("fields", n)) for n, name in enumerate(EXPORT_COLUMNS)}
+    verdict = (
+        F.when(F.col("fields").isNull(), MALFORMED)
+        .when(parse_whole_number(values["delivery_id"], "bigint").isNull(), BAD_ID)
+        .otherwise(OK)
+    )
+    return records.withColumns({"verdict": verdict, **values}).drop("fields")
+
+
+def _refusal(fault: str) -> Column:
+    return F.raise_error(F.format_string(f"%s, line %d: {fault}", "file_name", "line_no"))
+
+
+def _well_formed(records: DataFrame) -> DataFrame:
+    is_sound = F.when(F.col("verdict") == MALFORMED, _refusal("malformed record")).otherwise(True)
+    return records.where(is_sound)
+
+
+def read_raw_export(spark: SparkSession, path: str, gapless: bool = True) -> DataFrame:
+    """An export as text, dirt and all. A malformed record fails the job, naming file and line.
+
+    `source_seq` numbers the records in file order from 1. Cleaning needs only their order, and
+    can spare a pass and a shuffle by turning `gapless` off.
+    """
+    raw = _well_formed(read_export_records(spark, path)).select("source_seq", *EXPORT_COLUMNS)
+    return close_gaps(raw, "source_seq") if gapless else raw
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if field.dataType == StringType():
+        return text
+    if field.dataType == DateType():
+        value = F.when(text.rlike(r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    else:
+        value = parse_whole_number(text, field.dataType.simpleString())
+    checked = F.coalesce(value, _refusal(f"unreadable {field.name}"))
+    return F.when(text.isNotNull(), checked).alias(field.name)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """A clean table from its CSV form, with its types."""
-    return _read_export(spark, path, DELIVERY_SCHEMA)
+    """A clean table from its CSV form. A malformed record, number or date fails the job."""
+    return _well_formed(read_export_records(spark, path)).select(*map(_typed, DELIVERY_SCHEMA))
 
 
 def bi_extract(deliveries: DataFrame) -> DataFrame:
@@ -114,4 +140,4 @@ def bi_extract(deliveries: DataFrame) -> DataFrame:
 def publish_bi_extract(deliveries: DataFrame, path: str) -> DataFrame:
     """Write the `bi_extract`, replacing any earlier one, and return it as a tool would read it."""
     write_export(bi_extract(deliveries), path)
-    return _read_export(deliveries.sparkSession, path, BI_SCHEMA)
+    return read_written_export(deliveries.sparkSession, path, BI_SCHEMA)

@@ -1,13 +1,11 @@
 """The order of records in text files, which Spark's readers do not keep."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators.joins import join_summary
-from parcelscope.operators.ranking import with_running_totals
-from parcelscope.workspace import materialize
 
-_SPLIT = ["_file", "_split_start"]
+SPLIT = ["_file", "_split_start"]
 
 
 def with_origin(records: DataFrame) -> DataFrame:
@@ -19,31 +17,37 @@ def with_origin(records: DataFrame) -> DataFrame:
     )
 
 
-def number_records(records: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Number records marked by `with_origin` from 1: within each file, or through files by name.
+def with_places(records: DataFrame) -> DataFrame:
+    """Add `_place`, which counts up by one through each split and is the same in every action.
 
-    A split is read in order by one task, so the records stay where they are and only one row per
-    split is sorted. They are checkpointed because a second scan might pack the splits differently.
+    Each action would otherwise plan the scan anew, and might pack the splits differently. Going
+    through the JVM's own RDD fixes the packing without storing a single row.
     """
-    placed = materialize(records.withColumn("_place", F.monotonically_increasing_id()))
-    splits = placed.groupBy(*_SPLIT).agg(F.max("_place").alias("last"), F.count("*").alias("size"))
-    if per_file:
-        so_far = Window.partitionBy("_file").orderBy("_split_start")
-        splits = splits.withColumn("end", F.sum("size").over(so_far))
-    else:
-        splits = with_running_totals(splits, _SPLIT, {"end": F.col("size")})
-    shifts = splits.select(*_SPLIT, (F.col("end") - F.col("last")).alias("_shift"))
-    return join_summary(placed, shifts, _SPLIT).select(
-        (F.col("_place") + F.col("_shift")).alias(name), *records.columns
-    )
+    placed = records.withColumn("_place", F.monotonically_increasing_id())._jdf
+    spark = records.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(placed.rdd(), placed.schema()), spark)
 
 
-def as_line_table(text: DataFrame) -> DataFrame:
-    """Lines marked by `with_origin` as rows of `file_name`, `line_no` and `line_text`."""
+def file_name() -> Column:
+    """The name of the file that a record marked by `with_origin` came from."""
     # The path is a URI: its escapes must be undone, but a plus sign is just a plus sign.
-    escaped_name = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
-    return number_records(text, "line_no", per_file=True).select(
-        F.url_decode(escaped_name).alias("file_name"), "line_no", F.col("value").alias("line_text")
+    escaped = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
+
+
+def as_line_table(text: DataFrame) -> DataFrame:
+    """Lines marked by `with_origin` as rows of `file_name`, `line_no` and `line_text`.
+
+    A split is read in order by one task, so the lines stay where they are and only one row per
+    split is sorted and stored.
+    """
+    placed = with_places(text)
+    so_far = Window.partitionBy("_file").orderBy("_split_start")
+    shift = F.sum(F.count("*")).over(so_far) - F.max("_place")
+    return join_summary(placed, placed.groupBy(*SPLIT).agg(shift.alias("_shift")), SPLIT).select(
+        file_name(),
+        (F.col("_place") + F.col("_shift")).alias("line_no"),
+        F.col("value").alias("line_text"),
     )
 
 

@@ -1,10 +1,12 @@
 """Files: what is written comes back, in order, and never half."""
 
 import csv
+import io
 import random
 
 import pytest
 
+from parcelscope.operators.cleaning import clean_export
 from parcelscope.operators.diagnostics import headline
 from parcelscope.schema import EXPORT_HEADER
 from parcelscope.session import partition_count
@@ -67,8 +69,7 @@ def test_columns_out_of_place_are_refused(spark, tmp_path):
         csv_files.read_deliveries(spark, str(tmp_path)).collect()
 
 
-def test_order_holds_across_the_splits_of_large_files(spark, configure, monkeypatch, tmp_path):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
+def test_order_holds_across_the_splits_of_large_files(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     files = {"a+b 100%.csv": range(300), "z.csv": range(300, 1_000)}
     lines = {name: [HEADER, *[f"{n}{',' * 10}" for n in ids]] for name, ids in files.items()}
@@ -87,6 +88,66 @@ def test_order_holds_across_the_splits_of_large_files(spark, configure, monkeypa
     assert last[:4] == (1_001, "1000", None, "two\nlines")
 
 
+def record(key, region="North", ship_date="2024-01-05"):
+    return f"{key},9,{region},Alder,{ship_date},,,Delivered,,Y,50"
+
+
+@pytest.mark.parametrize("split_bytes", ["1500", "128m"])
+def test_faults_spoil_only_their_own_lines_at_any_size(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    # The faults in these lines are made up for the test.
+    faults = {
+        10: record(10, '"stray'),
+        20: record(20, 'stray"')[:-3],
+        30: record("D-7"),
+        40: "   ",
+        99: "Total: 99 rows",
+    }
+    lines = [HEADER, *[faults.get(n) or record(n) for n in range(100)], "", HEADER]
+    endings = ["\r\n"] * 50 + ["\n"] * 53
+    (tmp_path / "a.csv").write_bytes("".join(map(str.__add__, lines, endings)).encode())
+
+    found = csv_files.read_export_records(spark, str(tmp_path))
+    verdicts = dict.fromkeys(faults, ("malformed", None)) | {30: ("bad_id", "50")}
+    assert rows_of(found.select("line_no", "line_text", "verdict", "distance_miles")) == [
+        (n + 2, lines[n + 1], *verdicts.get(n, ("ok", "50"))) for n in range(100)
+    ]
+
+
+def test_one_file_with_quoted_line_feeds_is_shared_between_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    regions = ["a\nb", "\n", 'x\r\n"y"\n\n,', f"\n{record(0)}\n", "plain", "line\n" * 900]
+    regions += ["\n,"] * 150
+    text = io.StringIO()
+    rows = [[n, 9, region, *[""] * 7, region] for n, region in enumerate(regions)]
+    csv.writer(text).writerows([HEADER.split(","), *rows])
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode())
+
+    export = csv_files.read_raw_export(spark, str(tmp_path), gapless=False)
+    found = rows_of(export.select("source_seq", "region", "distance_miles"))
+    assert [row[1:] for row in found] == list(zip(regions, regions))
+    assert partition_count(export) > 5
+
+
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("Total: 1 row", "a.csv, line 3: malformed record"),
+        (record(2, ship_date="2024-02-30"), "a.csv, line 3: unreadable ship_date"),
+    ],
+)
+def test_a_typed_read_refuses_junk(spark, tmp_path, line, complaint):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(1)}\n{line}\n")
+    with pytest.raises(Exception, match=complaint):
+        csv_files.read_deliveries(spark, str(tmp_path)).collect()
+
+
+def test_cleaning_refuses_to_merge_unreadable_ids(spark):
+    raw = scans_of(spark, [scan(1, 1)]).drop("delivery_id").selectExpr("*", "'D-7' AS delivery_id")
+    with pytest.raises(Exception, match="unreadable delivery_id: D-7"):
+        clean_export(raw).collect()
+
+
 @pytest.mark.parametrize("region, carrier", [("a=b", 'x\n"y"\\n\r'), ("", None), ('"', " ")])
 def test_headline_survives_odd_labels(spark, tmp_path, region, carrier):
     figures = headline(deliveries_of(spark, pair_rows(region, carrier, 15, 5)))
