@@ -9,10 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.jobs.intake import ingest_uploads
-from parcelscope.jobs.reporting import export_to_findings
+from parcelscope.jobs.intake import ingest_uploads, uploads_to_deliveries
+from parcelscope.jobs.reporting import export_to_findings, export_to_report
 from parcelscope.operators.diagnostics import run_sql
 from parcelscope.plans import all_plans
+from parcelscope.schema import HOTSPOT_COUNT, MIN_ROWS
 from parcelscope.session import get_session
 from parcelscope.sources.tables import load_deliveries, publish
 from parcelscope.streaming import intake, monitors
@@ -31,11 +32,26 @@ _WATCHERS = {
     "alerts": (monitors.FailureAlerts, watch_scans),
 }
 
+# What a caller can set, for the plans that have a parameter of that name.
+_SETTINGS = {
+    "regions": {"nargs": "+", "help": "cover only these regions"},
+    "carriers": {"nargs": "+", "help": "cover only these carriers"},
+    "min_rows": {"type": int, "help": "fewest deliveries of a hotspot"},
+    "hotspot_count": {"type": int, "help": "how many hotspots to list"},
+    "parcels_per_year": {"type": int, "help": "the volume to scale costs to"},
+    "period": {"nargs": 2, "type": date.fromisoformat, "help": "first and last day of the table"},
+    "cutoff": {"type": date.fromisoformat, "help": "first day a model may not see"},
+}
+
+
+def _given_settings(args: argparse.Namespace) -> dict:
+    return {name: value for name in _SETTINGS if (value := vars(args).get(name)) is not None}
+
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Run a plan on a folder of Parquet tables."""
     plan = all_plans()[args.plan]
-    options = {"cutoff": args.cutoff} if args.cutoff else {}
+    options = _given_settings(args)
     if "out_dir" in inspect.signature(plan).parameters:
         return {args.plan: plan(spark, args.data_dir, args.out, **options)}
     result = plan(spark, args.data_dir, **options)
@@ -47,6 +63,17 @@ def _findings(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {"findings": export_to_findings(spark, args.export, args.out, args.format)}
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Clean one export and publish the whole report."""
+    settings = args.regions, args.min_rows, args.hotspot_count
+    return {"figures": export_to_report(spark, args.export, args.out, args.format, *settings)}
+
+
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Take a folder of uploaded CSV files to a clean table."""
+    return {"deliveries": uploads_to_deliveries(spark, args.folder, args.out)}
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Ingest a folder of uploaded CSV files."""
     return {"lines": ingest_uploads(spark, args.folder, args.out).groupBy("verdict").count()}
@@ -73,25 +100,28 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the plans.")
 
-    def command(action) -> argparse.ArgumentParser:
+    def command(action, *settings: str) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         added.set_defaults(action=action)
+        for name in settings:
+            added.add_argument(f"--{name.replace('_', '-')}", **_SETTINGS[name])
         return added
 
-    run = command(_run)
+    run = command(_run, *_SETTINGS)
     run.add_argument("plan", choices=sorted(all_plans()), metavar="plan")
     run.add_argument("data_dir")
     run.add_argument("--out", help="folder for what the plan stores")
-    run.add_argument("--cutoff", type=date.fromisoformat, help="first day a model may not see")
 
-    findings = command(_findings)
-    findings.add_argument("export", help="file or folder")
-    findings.add_argument("out")
-    findings.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    report = command(_report, "regions", "min_rows", "hotspot_count")
+    report.set_defaults(regions=(), min_rows=MIN_ROWS, hotspot_count=HOTSPOT_COUNT)
+    for on_export in (command(_findings), report):
+        on_export.add_argument("export", help="file or folder")
+        on_export.add_argument("out")
+        on_export.add_argument("--format", choices=["csv", "parquet"], default="csv")
 
-    ingest = command(_ingest)
-    ingest.add_argument("folder")
-    ingest.add_argument("out")
+    for on_uploads in (command(_ingest), command(_deliveries)):
+        on_uploads.add_argument("folder")
+        on_uploads.add_argument("out")
 
     sql = command(_sql)
     sql.add_argument("data_dir")
@@ -113,9 +143,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, plan in sorted(all_plans().items()):
             print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
         return
-    if args.command == "run" and args.cutoff:
-        if "cutoff" not in inspect.signature(all_plans()[args.plan]).parameters:
-            parser.error(f"{args.plan} takes no cutoff")
+    if args.command == "run":
+        accepted = inspect.signature(all_plans()[args.plan]).parameters
+        for name in _given_settings(args).keys() - accepted.keys():
+            parser.error(f"{args.plan} takes no {name}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("parcelscope").setLevel(logging.INFO)
     for name, result in args.action(get_session(args.master), args).items():

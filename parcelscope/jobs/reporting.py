@@ -1,29 +1,54 @@
 """From the clean table, or straight from the export, to saved diagnostics and the report."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.operators import diagnostics
+from parcelscope.operators import diagnostics, selections, uploads
 from parcelscope.operators.cleaning import clean_export, cleaning_audit
 from parcelscope.operators.dashboard import kpi_cards
 from parcelscope.operators.hotspots import severity_scale
 from parcelscope.operators.lead_times import lead_time_stats
-from parcelscope.operators.relational import append_rows, preview, require_columns
-from parcelscope.schema import DELIVERY_SCHEMA, EXPORT_COLUMNS
+from parcelscope.operators.relational import append_rows, preview, require_columns, slice_by
+from parcelscope.schema import (
+    DELIVERY_SCHEMA,
+    EXPORT_COLUMNS,
+    HOTSPOT_COUNT,
+    MIN_ROWS,
+    PAIR,
+    REASON,
+)
 from parcelscope.session import run_together
 from parcelscope.sources import csv_files, filesystem, results
 from parcelscope.sources.tables import publish
 
 _log = logging.getLogger(__name__)
 
+REPORT_TABLES = (
+    "raw_preview",
+    "cleaning_audit",
+    "kpi_cards",
+    "headline",
+    "failure_hotspots",
+    "root_cause_breakdown",
+    "lead_time_stats",
+)
 
-def _result_tables(cells: DataFrame) -> dict[str, DataFrame]:
+
+def _publish_all(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(publish, table, f"{out_dir}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, run_together(spark, *writes)))
+
+
+def _result_tables(
+    cells: DataFrame, min_rows: int = MIN_ROWS, k: int = HOTSPOT_COUNT
+) -> dict[str, DataFrame]:
     return {
-        "failure_hotspots": diagnostics.failure_hotspots(cells),
+        "failure_hotspots": diagnostics.failure_hotspots(cells, PAIR, min_rows, k),
         "root_cause_breakdown": diagnostics.root_cause_breakdown(cells),
         "lead_time_stats": lead_time_stats(cells),
     }
@@ -43,30 +68,49 @@ def run_diagnostics(spark: SparkSession, source: DataFrame | str, out_dir: str)
         lambda: results.save_results(spark, _result_tables(cells), out_dir),
         lambda: results.save_headline(diagnostics.headline(cells), f"{out_dir}/headline"),
     )
-    saved = results.load_results(spark, out_dir)
-    sizes = run_together(spark, *[table.count for table in saved.values()])
-    _log.info("saved diagnostics to %s, with rows %s", out_dir, dict(zip(saved, sizes)))
+    if _log.isEnabledFor(logging.INFO):
+        saved = results.load_results(spark, out_dir)
+        sizes = run_together(spark, *[table.count for table in saved.values()])
+        _log.info("saved diagnostics to %s, with rows %s", out_dir, dict(zip(saved, sizes)))
     return results.load_headline(spark, f"{out_dir}/headline")
 
 
-def publish_report(raw: DataFrame, deliveries: DataFrame, out_dir: str) -> DataFrame:
+def publish_sliced_diagnostics(
+    deliveries: DataFrame,
+    views: DataFrame,
+    out_dir: str,
+    min_rows: int = MIN_ROWS,
+    k: int = HOTSPOT_COUNT,
+) -> DataFrame:
+    """Store the four diagnostic tables of all slicer views; return their headlines as stored."""
+    tables = selections.sliced_diagnostics(deliveries, views, min_rows, k)
+    return _publish_all(tables, out_dir)["headline"]
+
+
+def publish_report(
+    raw: DataFrame,
+    deliveries: DataFrame,
+    out_dir: str,
+    min_rows: int = MIN_ROWS,
+    k: int = HOTSPOT_COUNT,
+) -> DataFrame:
     """Write the table behind each sheet of the report; return their names and stored row counts.
 
     Earlier versions of these tables are replaced, and whatever else `out_dir` holds is left alone.
     """
 
-    def publish_sheets(sheets: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        writes = [partial(publish, table, f"{out_dir}/{name}") for name, table in sheets.items()]
-        return dict(zip(sheets, run_together(raw.sparkSession, *writes)))
-
     def export_sheets() -> dict[str, DataFrame]:
         first_scans = preview(raw.select("source_seq", *EXPORT_COLUMNS))
-        return publish_sheets({"raw_preview": first_scans, "cleaning_audit": cleaning_audit(raw)})
+        sheets = {"raw_preview": first_scans, "cleaning_audit": cleaning_audit(raw)}
+        return _publish_all(sheets, out_dir)
 
     def diagnostic_sheets() -> dict[str, DataFrame]:
         cells = diagnostics.diagnostic_cells(deliveries)
-        cards = {"kpi_cards": kpi_cards(cells), "headline": diagnostics.headline(cells)}
-        return publish_sheets(cards | _result_tables(cells))
+        cards = {
+            "kpi_cards": kpi_cards(cells, min_rows),
+            "headline": diagnostics.headline(cells, min_rows),
+        }
+        return _publish_all(cards | _result_tables(cells, min_rows, k), out_dir)
 
     return append_rows(
         *[
@@ -77,15 +121,67 @@ def publish_report(raw: DataFrame, deliveries: DataFrame, out_dir: str) -> DataF
     )
 
 
-def _export_reader(spark: SparkSession, path: str, file_format: str) -> Callable[[], DataFrame]:
-    """Check that the export has all its columns, and return the way to read it."""
-    if file_format == "csv":
-        require_columns(csv_files.read_header(spark, path), EXPORT_COLUMNS)
-        return partial(csv_files.read_raw_export, spark, path)
-    raw = spark.read.format(file_format).load(path)
-    columns = ["source_seq", *EXPORT_COLUMNS]
-    require_columns(raw.columns, columns)
-    return partial(raw.select, *columns)
+class _ExportRun:
+    """The start of every job on one export, and the marks that let such a job survive a stop.
+
+    CSV records are stored once under `records`, in a folder per verdict, so `verdict=malformed` and
+    `verdict=bad_id` are the quarantine. `record_counts` says how many each holds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str, out_dir: str) -> None:
+        self._spark, self._path, self._format, self._out_dir = spark, path, file_format, out_dir
+        if file_format == "csv":
+            require_columns(csv_files.read_header(spark, path), EXPORT_COLUMNS)
+        else:
+            require_columns(self._table().columns, ["source_seq", *EXPORT_COLUMNS])
+
+    def _table(self) -> DataFrame:
+        return self._spark.read.format(self._format).load(self._path)
+
+    def scans(self) -> DataFrame:
+        """The export's readable scans. Those of a CSV export are there once it is cleaned."""
+        if self._format != "csv":
+            return self._table().select("source_seq", *EXPORT_COLUMNS)
+        columns = ["source_seq long", *[f"{name} string" for name in (*EXPORT_COLUMNS, "verdict")]]
+        records = self._spark.read.schema(", ".join(columns)).parquet(f"{self._out_dir}/records")
+        return records.where(F.col("verdict") == uploads.OK).drop("verdict")
+
+    def deliveries(self) -> DataFrame:
+        """The clean table as it was written."""
+        return self._spark.read.schema(DELIVERY_SCHEMA).parquet(f"{self._out_dir}/clean")
+
+    def clean(self) -> None:
+        """The first stage: set unreadable records aside and write the clean table."""
+        if self._format == "csv":
+            records = csv_files.read_export_records(self._spark, self._path).withColumn(
+                "line_text", F.when(F.col("verdict") != uploads.OK, F.col("line_text"))
+            )
+            folder = f"{self._out_dir}/records"
+            counts = publish(records, folder, ["verdict"]).groupBy("verdict").count()
+            csv_files.write_csv(counts, f"{self._out_dir}/record_counts")
+            for verdict, count in counts.where(F.col("verdict") != uploads.OK).collect():
+                _log.warning("%d records are quarantined in %s/verdict=%s", count, folder, verdict)
+        publish(clean_export(self.scans()), f"{self._out_dir}/clean")
+
+    def finish(self, *later_stages: Callable[[], None], settings: object = None) -> None:
+        """Run `clean` and the later stages, skipping those at the start that are finished.
+
+        A stage is marked finished only after its last write. The marks name the export, and for
+        later stages the `settings`, so a change of either is processed afresh.
+        """
+        stamp = filesystem.fingerprint(self._spark, self._path)
+        stamps = {self.clean: stamp} | dict.fromkeys(later_stages, f"{stamp} settings={settings!r}")
+        pending = {}
+        for stage, wanted in stamps.items():
+            mark = f"{self._out_dir}/_finished/{stage.__name__}"
+            if pending or filesystem.read_note(self._spark, mark) != wanted:
+                pending[stage] = mark
+                filesystem.write_note(self._spark, mark, "")
+            else:
+                _log.info("stage %s is already finished", stage.__name__)
+        for stage, mark in pending.items():
+            stage()
+            filesystem.write_note(self._spark, mark, stamps[stage])
 
 
 def export_to_findings(
@@ -93,18 +189,14 @@ def export_to_findings(
 ) -> DataFrame:
     """Clean an export, diagnose it and word the findings, in three stages that survive a stop.
 
-    Each stage reads only what the one before stored, and is marked finished only after its last
-    write. A restart skips finished stages and redoes the rest from scratch. The marks name the
-    export they were made from, so a changed export is processed afresh.
+    Each stage reads only what the one before stored. A restart skips finished stages and redoes
+    the rest from scratch. Unreadable CSV records are quarantined and counted.
     """
-    read_export = _export_reader(spark, export_path, file_format)
-    clean_dir, results_dir, report_dir = (f"{out_dir}/{n}" for n in ("clean", "results", "report"))
-
-    def clean() -> None:
-        publish(clean_export(read_export()), clean_dir)
+    run = _ExportRun(spark, export_path, file_format, out_dir)
+    results_dir, report_dir = f"{out_dir}/results", f"{out_dir}/report"
 
     def diagnose() -> None:
-        run_diagnostics(spark, spark.read.schema(DELIVERY_SCHEMA).parquet(clean_dir), results_dir)
+        run_diagnostics(spark, run.deliveries(), results_dir)
 
     def report() -> None:
         figures = results.load_headline(spark, f"{results_dir}/headline")
@@ -115,16 +207,53 @@ def export_to_findings(
             partial(publish, severity_scale(hotspots), f"{report_dir}/hotspots"),
         )
 
-    stamp = filesystem.fingerprint(spark, export_path)
-    marks = {stage: f"{out_dir}/_finished/{stage.__name__}" for stage in (clean, diagnose, report)}
-    pending = []
-    for stage, mark in marks.items():
-        if pending or filesystem.read_note(spark, mark) != stamp:
-            pending.append(stage)
-            filesystem.write_note(spark, mark, "")
-        else:
-            _log.info("stage %s is already finished", stage.__name__)
-    for stage in pending:
-        stage()
-        filesystem.write_note(spark, marks[stage], stamp)
+    run.finish(diagnose, report)
     return spark.read.schema("item string, display string").parquet(f"{report_dir}/findings")
+
+
+def report_figures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every figure of a published report, one to a row, with the labels it is about."""
+    tables = {name: spark.read.parquet(f"{out_dir}/{name}") for name in REPORT_TABLES}
+
+    def figures(name: str, table: DataFrame) -> DataFrame:
+        labels = [column for column in table.columns if column in (*PAIR, REASON)]
+        values = [F.col(column).cast("double") for column in table.columns if column not in labels]
+        rows = table.select(*labels, *values).unpivot(labels, None, "figure", "value")
+        return rows.withColumn("table_name", F.lit(name))
+
+    headline = tables["headline"].withColumnsRenamed(
+        {**{f"worst_combo_{name}": name for name in PAIR}, "top_failure_cause": REASON}
+    )
+    return append_rows(
+        *[figures(name, t.agg(F.count("*").alias("row_count"))) for name, t in tables.items()],
+        *[figures(name, tables[name]) for name in ("kpi_cards", *results.RESULT_SCHEMAS)],
+        figures("headline", headline.select("total_records", "first_attempt_pct", "otif_pct")),
+        figures("headline", headline.select(*PAIR, "worst_combo_failure_rate")),
+        figures("headline", headline.select(REASON, "top_failure_cause_pct")),
+    ).select("table_name", "figure", *PAIR, REASON, "value")
+
+
+def export_to_report(
+    spark: SparkSession,
+    export_path: str,
+    out_dir: str,
+    file_format: str = "parquet",
+    regions: Sequence[str] = (),
+    min_rows: int = MIN_ROWS,
+    k: int = HOTSPOT_COUNT,
+) -> DataFrame:
+    """Go from an export to the seven report tables and the `findings`; return `report_figures`.
+
+    The diagnostics cover the chosen `regions`, or all; the clean table, the preview and the audit
+    always cover the whole export. A stopped run resumes, and new settings do not clean again.
+    """
+    run = _ExportRun(spark, export_path, file_format, out_dir)
+
+    def sheets() -> None:
+        chosen = slice_by(run.deliveries(), region=regions)
+        publish_report(run.scans(), chosen, out_dir, min_rows, k)
+        figures = spark.read.parquet(f"{out_dir}/headline")
+        publish(diagnostics.format_findings(figures), f"{out_dir}/findings")
+
+    run.finish(sheets, settings=(list(regions), min_rows, k))
+    return report_figures(spark, out_dir)

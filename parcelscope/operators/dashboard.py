@@ -109,7 +109,7 @@ def dashboard_visuals(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _choices(views: DataFrame, items: str, dimension: str) -> DataFrame:
+def view_choices(views: DataFrame, items: str, dimension: str) -> DataFrame:
     """One row per view and chosen value; for no choice, one row with `every_<dimension>` set."""
     unfiltered = F.col(items).isNull() | (F.size(items) == 0)
     return views.select(
@@ -134,11 +134,11 @@ def sliced_measures(
         *[F.sum(name).alias(name) for name in cells.columns if name not in PAIR],
     )
     by_carrier = join_groups(
-        cube, _choices(views, "carriers", "carrier"), ["every_carrier", "carrier"]
+        cube, view_choices(views, "carriers", "carrier"), ["every_carrier", "carrier"]
     )
     covered = join_groups(
         by_carrier,
-        _choices(views, "regions", "region"),
+        view_choices(views, "regions", "region"),
         ["view_id", "every_region", "region"],
         "left_semi",
     )

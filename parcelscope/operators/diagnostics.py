@@ -36,13 +36,15 @@ def register_deliveries(deliveries: DataFrame) -> None:
 def run_sql(deliveries: DataFrame, named_sql: Mapping[str, str]) -> dict[str, DataFrame]:
     """Register the table and return the result of each named statement.
 
-    `julianday` is defined too, so that day differences written for SQLite run as they are.
+    `julianday` is defined too, for dates and times of day, so that differences written for SQLite
+    run as they are. Spark's `LIKE` minds case where SQLite's does not: write `ILIKE` for that.
     """
     spark = deliveries.sparkSession
     register_deliveries(deliveries)
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION julianday(day DATE) RETURNS DOUBLE "
-        f"RETURN unix_date(day) + {_JULIAN_DAY_OF_1970}"
+        "CREATE OR REPLACE TEMPORARY FUNCTION julianday(moment TIMESTAMP_NTZ) RETURNS DOUBLE "
+        f"RETURN unix_date(CAST(moment AS DATE)) + {_JULIAN_DAY_OF_1970} "
+        "+ (3600 * hour(moment) + 60 * minute(moment) + extract(SECOND FROM moment)) / 86400D"
     )
     return {name: spark.sql(text) for name, text in named_sql.items()}
 

@@ -1,6 +1,6 @@
 """The core diagnostics and the jobs that save and report them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from parcelscope.jobs import reporting
 from parcelscope.operators import diagnostics, measures
 from parcelscope.operators import lead_times as timing
-from parcelscope.operators.relational import append_rows
-from parcelscope.sources.tables import load_deliveries, load_scans
+from parcelscope.operators.relational import append_rows, slice_by
+from parcelscope.schema import HOTSPOT_COUNT, MIN_ROWS, PAIR
+from parcelscope.sources.tables import load_deliveries, load_scans, load_table
 from parcelscope.workspace import fresh_folder
 
 # What `run_named_sql` asks when the caller brings no statements: a first look at a table.
@@ -51,14 +52,24 @@ def avg_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.avg_lead_time(load_deliveries(spark, data_dir), ["region"])
 
 
-def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight region and carrier pairs with the worst failure rates."""
-    return diagnostics.failure_hotspots(load_deliveries(spark, data_dir))
+def failure_hotspots(
+    spark: SparkSession,
+    data_dir: str,
+    regions: Sequence[str] = (),
+    min_rows: int = MIN_ROWS,
+    hotspot_count: int = HOTSPOT_COUNT,
+) -> DataFrame:
+    """The region and carrier pairs with the worst failure rates, by default eight."""
+    chosen = slice_by(load_deliveries(spark, data_dir), region=regions)
+    return diagnostics.failure_hotspots(chosen, PAIR, min_rows, hotspot_count)
 
 
-def root_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def root_cause_breakdown(
+    spark: SparkSession, data_dir: str, regions: Sequence[str] = ()
+) -> DataFrame:
     """Failures per reason code, with each reason's share of them all."""
-    return diagnostics.root_cause_breakdown(load_deliveries(spark, data_dir))
+    chosen = slice_by(load_deliveries(spark, data_dir), region=regions)
+    return diagnostics.root_cause_breakdown(chosen)
 
 
 def lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +116,58 @@ def run_diagnostics(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return reporting.run_diagnostics(spark, load_deliveries(spark, data_dir), out_dir)
 
 
-def publish_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sliced_diagnostics(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    regions: Sequence[str] = (),
+    carriers: Sequence[str] = (),
+    min_rows: int = MIN_ROWS,
+    hotspot_count: int = HOTSPOT_COUNT,
+) -> DataFrame:
+    """Store the diagnostics of every saved slicer view and return their headline figures.
+
+    If `regions` or `carriers` are given, they are the only view, with the id 0.
+    """
+    if regions or carriers:
+        chosen = [F.lit(list(items)).cast("array<string>") for items in (regions, carriers)]
+        views = spark.range(1).select("id", *chosen).toDF("view_id", "regions", "carriers")
+    else:
+        views = load_table(spark, data_dir, "slicer_views")
+    out_dir, deliveries = out_dir or fresh_folder(spark, "views"), load_deliveries(spark, data_dir)
+    return reporting.publish_sliced_diagnostics(
+        deliveries, views, f"{out_dir}/views", min_rows, hotspot_count
+    )
+
+
+def publish_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    regions: Sequence[str] = (),
+    min_rows: int = MIN_ROWS,
+    hotspot_count: int = HOTSPOT_COUNT,
+) -> DataFrame:
     """Publish the table behind every sheet of the report and return a manifest."""
-    raw, deliveries = load_scans(spark, data_dir, all_cores=True), load_deliveries(spark, data_dir)
-    return reporting.publish_report(raw, deliveries, out_dir or fresh_folder(spark, "report"))
+    raw = load_scans(spark, data_dir, all_cores=True)
+    chosen = slice_by(load_deliveries(spark, data_dir), region=regions)
+    out_dir = out_dir or fresh_folder(spark, "report")
+    return reporting.publish_report(raw, chosen, out_dir, min_rows, hotspot_count)
+
+
+def export_to_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    regions: Sequence[str] = (),
+    min_rows: int = MIN_ROWS,
+    hotspot_count: int = HOTSPOT_COUNT,
+) -> DataFrame:
+    """Go from the raw export to the whole published report and return all its figures."""
+    export, out_dir = f"{data_dir}/raw_export.parquet", out_dir or fresh_folder(spark, "report")
+    return reporting.export_to_report(
+        spark, export, out_dir, "parquet", regions, min_rows, hotspot_count
+    )
 
 
 def export_to_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -141,6 +141,11 @@ def test_named_sql_knows_julian_days_and_the_export_header(clean):
     assert rows_of(diagnostics.run_sql(clean, {"days": statement})["days"]) == [(4.0, 2451544.5)]
 
 
+def test_julian_days_keep_the_time_of_day(clean):
+    statement = "SELECT julianday('2023-03-12 12:00:00') - julianday(DATE '2023-03-11')"
+    assert rows_of(diagnostics.run_sql(clean, {"days": statement})["days"]) == [(1.5,)]
+
+
 def test_named_sql_plan_returns_every_row_of_every_statement(spark, medium_dir, medium_deliveries):
     counted = {}
     for name, row in run_named_sql(spark, medium_dir).collect():
