@@ -1,5 +1,6 @@
 """Fitting a model, storing it with its predictions, and reporting how well it did."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,17 +9,19 @@ from parcelscope.models.dispatch import DEFAULT_CUTOFF, DispatchModel
 from parcelscope.models.forecast import failure_forecast, forecast_errors
 from parcelscope.session import run_together
 from parcelscope.sources.csv_files import write_csv
+from parcelscope.sources.filesystem import write_note
 from parcelscope.sources.tables import publish
 
 
 def train_and_score(task: DispatchModel, deliveries: DataFrame, out_dir: str) -> DataFrame:
     """Fit `task` and return its scores of the held-out deliveries.
 
-    `out_dir` gets the `model` for later scoring, the `scores`, and an `evaluation` that sets the
-    held-out error beside the baseline's.
+    `out_dir` gets the `model` for later scoring, a note of its `convergence`, the `scores`, and an
+    `evaluation` that sets the held-out error beside the baseline's.
     """
     cells = task.training_cells(deliveries)
     model = task.fit(cells)
+    write_note(cells.sparkSession, f"{out_dir}/convergence", json.dumps(task.convergence(model)))
 
     def store_scores() -> DataFrame:
         scores = publish(task.score(model, deliveries.where(task.held_out())), f"{out_dir}/scores")

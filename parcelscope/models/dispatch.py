@@ -26,19 +26,9 @@ from parcelscope.workspace import materialize
 # Models learn from shipments before this day and are judged on the later ones.
 DEFAULT_CUTOFF = date(2023, 10, 1)
 
-_HASH_BUCKETS = 2**15
-_SOLVER_PASSES = 20
-
 # The ridge penalty on the summed loss. It holds back the effects of rare labels only.
 _PENALTY = 10.0
 
-# A longer promise, or a larger miss of one, is taken for an entry error.
-_PLAUSIBLE_DAYS = 60
-
-
-def _usable_promise() -> Column:
-    return F.when(promised_days().between(0, _PLAUSIBLE_DAYS), promised_days())
-
 
 def _features() -> dict[str, Column]:
     def category(value: Column) -> Column:
@@ -50,12 +40,16 @@ def _features() -> dict[str, Column]:
         "carrier_feature": carrier,
         "pair_feature": F.concat_ws("|", region, carrier),
         "distance_feature": category(band_start("distance_miles", 100)),
-        "promise_feature": category(_usable_promise()),
+        "promise_feature": category(promised_days()),
     }
 
 
 class DispatchModel(ABC):
-    """One thing to predict: which rows teach it, how it is fitted, and how it is judged."""
+    """One thing to predict: which rows teach it, how it is fitted, and how it is judged.
+
+    The solver runs until the loss changes by less than `tolerance`, relatively, however many passes
+    that takes. `hash_buckets` should well exceed the number of region and carrier pairs.
+    """
 
     metric: str
     outputs: tuple[str, ...]
@@ -64,8 +58,10 @@ class DispatchModel(ABC):
     # finite when an outcome, or all history, is missing.
     prior_labels: tuple[float, ...]
 
-    def __init__(self, cutoff: date = DEFAULT_CUTOFF) -> None:
-        self.cutoff = cutoff
+    def __init__(
+        self, cutoff: date = DEFAULT_CUTOFF, tolerance: float = 1e-4, hash_buckets: int = 2**15
+    ) -> None:
+        self.cutoff, self.tolerance, self.hash_buckets = cutoff, tolerance, hash_buckets
 
     @abstractmethod
     def label(self) -> Column:
@@ -83,6 +79,10 @@ class DispatchModel(ABC):
     def errors(self, cells: DataFrame) -> tuple[Column, Column]:
         """The model's and the baseline's error on a row of `scores`; null if it has none."""
 
+    def influence(self) -> Column:
+        """How much a training row with its `label` counts."""
+        return F.lit(1)
+
     def held_out(self) -> Column:
         """Which deliveries are scored."""
         return F.col("ship_date") >= self.cutoff
@@ -104,15 +104,26 @@ class DispatchModel(ABC):
         """Fit the model to `training_cells`."""
         rows = cells.agg(F.sum("weight")).first()[0]
         hasher = FeatureHasher(
-            inputCols=list(_features()), outputCol="features", numFeatures=_HASH_BUCKETS
+            inputCols=list(_features()), outputCol="features", numFeatures=self.hash_buckets
         )
         learner = self.learner(
             weightCol="weight",
             regParam=_PENALTY / rows,
             standardization=False,
-            maxIter=_SOLVER_PASSES,
+            tol=self.tolerance,
+            maxIter=2**31 - 1,
         )
-        return Pipeline(stages=[hasher, learner]).fit(cells)
+        weighted = cells.withColumn("weight", F.col("weight") * self.influence())
+        return Pipeline(stages=[hasher, learner]).fit(weighted)
+
+    def convergence(self, model: PipelineModel) -> dict[str, float]:
+        """How the fit of a model that was just made came to its end."""
+        summary = model.stages[-1].summary
+        return {
+            "tolerance": self.tolerance,
+            "passes": summary.totalIterations,
+            "final_loss": summary.objectiveHistory[-1],
+        }
 
     def score(self, model: PipelineModel, deliveries: DataFrame) -> DataFrame:
         """Score deliveries with a model just fitted or read by `PipelineModel.load`."""
@@ -201,21 +212,30 @@ class FailureReason(DispatchModel):
 
 
 class LeadTime(DispatchModel):
-    """Days from shipping to arrival, learnt as a correction to the baseline: the promised days."""
+    """Days from shipping to arrival, learnt as a correction to the baseline: the promised days.
+
+    A promise counts as it stands, however long. Training rows get Cauchy weights by how far they
+    missed it, so ordinary delays count in full and a mistyped year hardly at all.
+    """
 
     metric = "squared_error"
     outputs = ("lead_time_days", "predicted_days")
     prior_labels = (0.0,)
 
+    # A row that misses its promise by so many days counts half.
+    half_weight_days = 30
+
     def label(self) -> Column:
-        miss = lead_time_days() - F.coalesce(_usable_promise(), F.lit(0))
-        return F.signum(miss) * F.least(F.abs(miss), F.lit(_PLAUSIBLE_DAYS))
+        return lead_time_days() - F.coalesce(promised_days(), F.lit(0))
+
+    def influence(self) -> Column:
+        return 1 / (1 + (F.col("label") / self.half_weight_days) ** 2)
 
     def learner(self, **settings) -> Estimator:
         return LinearRegression(solver="l-bfgs", **settings)
 
     def scores(self) -> list[Column]:
-        days = F.coalesce(_usable_promise(), F.lit(0)) + F.col("prediction")
+        days = F.coalesce(promised_days(), F.lit(0)) + F.col("prediction")
         return [
             lead_time_days().alias("lead_time_days"),
             F.greatest(days, F.lit(0.0)).alias("predicted_days"),

@@ -20,7 +20,7 @@ from parcelscope.workspace import materialize
 
 HORIZON_DAYS = 28
 
-_TREND_WEEKS = 26
+# All history counts, each day half as much as the one so many days later.
 _HALF_LIFE_DAYS = 90
 
 # A region's failure rate starts from so many deliveries at the network's rate, and its rate on
@@ -36,27 +36,41 @@ def _like_day() -> Column:
     return F.pmod("day", 7) - 7
 
 
-def _median_trend(weekly: np.ndarray) -> tuple[float, float]:
-    """Level and slope of the Theil-Sen line, which a few peak weeks do not tilt."""
-    weeks = np.arange(len(weekly))
-    earlier, later = np.triu_indices(len(weekly), 1)
-    slopes = (weekly[later] - weekly[earlier]) / (later - earlier)
-    slope = np.median(slopes) if len(weekly) >= 8 else 0.0
-    return np.median(weekly - slope * weeks), slope
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    reached = np.cumsum(weights[order])
+    return values[order][np.searchsorted(reached, reached[-1] / 2)]
+
+
+def _median_trend(weeks: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
+    """Level at week 0 and slope of a weighted Theil-Sen line, which a few peak weeks do not tilt.
+
+    Each week is paired with those 1, 2, 4, 8 and so on places later, so a long history stays cheap.
+    """
+    slope = 0.0
+    if len(weeks) >= 8:
+        lags = [1 << power for power in range((len(weeks) - 1).bit_length())]
+        earlier = np.concatenate([np.arange(len(weeks) - lag) for lag in lags])
+        later = np.concatenate([np.arange(lag, len(weeks)) for lag in lags])
+        rise, apart = totals[later] - totals[earlier], weeks[later] - weeks[earlier]
+        slope = _weighted_median(rise / apart, weights[earlier] * apart)
+    return _weighted_median(totals - slope * weeks, weights), slope
 
 
 def _network_forecast(daily: DataFrame, horizon: int) -> list[float]:
-    """The whole network's shipments on each coming day, from at most 182 daily totals."""
-    recent = daily.where(F.col("day").between(-7 * _TREND_WEEKS, -1))
-    totals = dict(recent.groupBy("day").sum("total_deliveries").collect())
-    if not totals:
+    """The whole network's shipments on each coming day, from one total per calendar day so far."""
+    past = daily.where(F.col("day") < 0).groupBy("day").sum("total_deliveries").collect()
+    if not past:
         return [0.0] * horizon
-    weeks = max(-min(totals) // 7, 1)
-    history = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], float).reshape(-1, 7)
-    level, slope = _median_trend(history.sum(axis=1))
-    rhythm = history.sum(axis=0) / max(history.sum(), 1)
-    days = np.arange(horizon)
-    return (np.maximum(level + slope * (weeks + days // 7), 0) * rhythm[days % 7]).tolist()
+    day, shipped = np.array(past).T
+    weeks, row = np.unique(day // 7, return_inverse=True)
+    history = np.zeros((len(weeks), 7))
+    history[row, day % 7] = shipped
+    weights = 2.0 ** (7 * (weeks - weeks[-1]) / _HALF_LIFE_DAYS)
+    level, slope = _median_trend(weeks, history.sum(axis=1), weights)
+    rhythm = weights @ history / (weights @ history).sum()
+    ahead = np.arange(horizon)
+    return (np.maximum(level + slope * (ahead // 7), 0) * rhythm[ahead % 7]).tolist()
 
 
 def _shrunk_rate(prior_rate: Column, prior_deliveries: int) -> Column:

@@ -1,5 +1,6 @@
 """Predictions beat their baselines on held-out rows and never look at those rows' outcomes."""
 
+import json
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,7 +13,15 @@ from parcelscope.models.forecast import failure_forecast
 from parcelscope.plans import estimates
 from parcelscope.schema import REASON_CODES
 from parcelscope.sources.tables import load_deliveries
-from tests.support import assert_same_rows, grouped, has_failed, records_of, rows_of
+from tests.support import (
+    assert_same_rows,
+    deliveries_of,
+    delivery,
+    grouped,
+    has_failed,
+    records_of,
+    rows_of,
+)
 
 
 def split_by_cutoff(deliveries):
@@ -52,6 +61,9 @@ def test_failure_risk(spark, medium_dir, medium_deliveries, tmp_path):
     assert loss <= 0.98 * baseline
     assert reported_errors(spark, tmp_path) == pytest.approx([loss, baseline], rel=1e-3)
 
+    fit = json.loads((tmp_path / "convergence").read_text())
+    assert fit["tolerance"] == FailureRisk().tolerance and 0 < fit["passes"] < 1_000
+
     task, saved = FailureRisk(), PipelineModel.load(f"{tmp_path}/model")
     blind = with_other_future(medium_deliveries).where(task.held_out())
     assert_same_rows(task.score(saved, blind).drop("failed"), scores.drop("failed"))
@@ -70,6 +82,22 @@ def test_lead_time(spark, medium_dir, medium_deliveries, tmp_path):
     assert reported_errors(spark, tmp_path) == pytest.approx([error, baseline])
 
 
+def test_lead_time_trusts_long_promises_and_shrugs_off_a_mistyped_year(spark):
+    def shipment(number):
+        shipped = DEFAULT_CUTOFF + timedelta(number % 7 - 5)
+        promised = shipped + timedelta(70 + number % 21 if number % 100 == 0 else 2 + number % 4)
+        arrived = date(2203, 1, 1) if number == 1 else promised - timedelta(number % 3)
+        return delivery(
+            ship_date=shipped, promised_delivery_date=promised, actual_delivery_date=arrived
+        )
+
+    task, deliveries = LeadTime(), deliveries_of(spark, map(shipment, range(18_000)))
+    cells = task.training_cells(deliveries)
+    scores = task.score(task.fit(cells), deliveries.where(task.held_out()))
+    *_, error, baseline = task.evaluate(scores, cells).first()
+    assert (error, baseline) == pytest.approx((2 / 3, 5 / 3), abs=0.03)
+
+
 def test_failure_reason(spark, medium_dir, medium_deliveries, tmp_path):
     earlier, _ = split_by_cutoff(medium_deliveries)
     taught = {
@@ -93,7 +121,9 @@ def test_odd_rows_get_usable_scores(spark, awkward_dir):
     risks = [row[2] for row in rows_of(estimates.failure_risk_model(spark, awkward_dir))]
     assert len(risks) == len(later) and all(0 < chance < 1 for chance in risks)
     leads = [row[2] for row in rows_of(estimates.lead_time_model(spark, awkward_dir))]
-    assert len(leads) == len(later) and all(0 <= days < 200 for days in leads)
+    for days, row in zip(leads, later, strict=True):
+        promise = ((row["promised_delivery_date"] or row["ship_date"]) - row["ship_date"]).days
+        assert days >= 0 and abs(days - max(promise, 0)) < 200
     reasons = [row[2:] for row in rows_of(estimates.failure_reason_model(spark, awkward_dir))]
     assert np.min(reasons) > 0 and np.allclose(np.sum(reasons, axis=1), 1)
 
@@ -139,6 +169,12 @@ def test_forecast_learns_a_bad_weekday_from_ample_data(spark):
         assert row["forecast_failures"] == pytest.approx(expected, rel=0.02)
 
 
+def test_forecast_draws_on_history_of_any_age(spark):
+    shipped = [DEFAULT_CUTOFF - timedelta(400 + number % 70) for number in range(700)]
+    forecast = failure_forecast(deliveries_of(spark, [delivery(ship_date=day) for day in shipped]))
+    assert [row[4] for row in rows_of(forecast)] == pytest.approx([10] * 28, rel=0.1)
+
+
 def test_forecast_is_sane_and_ignores_later_rows(spark, awkward_dir):
     deliveries = load_deliveries(spark, awkward_dir)
     columns = ["region", "ship_date", "forecast_deliveries", "forecast_failures"]
