@@ -1,12 +1,15 @@
 """Shift volume between carriers to minimise expected failures.
 
 This is a transportation problem over region and carrier pairs. Carriers are dealt at random into
-blocks of bounded size, large carriers in several pieces, so that each block is the network in
+blocks of a fixed size, large carriers in several pieces, so that each block is the network in
 miniature (as in Narayanan et al., SOSP 2021). The blocks are solved side by side. Their region
 prices then give a lower bound on any plan, which proves how near the best the combined plan is.
+Until that is near enough, the plan is dealt into new blocks and improved again.
 """
 
+import logging
 import math
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -16,61 +19,80 @@ from pyspark.sql.types import DoubleType, LongType
 from parcelscope.models import transport
 from parcelscope.operators.hotspots import rated_pairs
 from parcelscope.operators.joins import with_totals
+from parcelscope.operators.ranking import with_rank
 from parcelscope.schema import MIN_ROWS, PAIR, fields_of, record
-from parcelscope.workspace import materialize
+from parcelscope.workspace import stage
+
+_log = logging.getLogger(__name__)
 
 # The block solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transport)
 
+# Where regions are very many, a block covers only some, to leave room for this many carriers.
+_CARRIERS_PER_BLOCK = 16
+
+# So many passes in a row that improve neither the plan nor the bound end the search.
+_PATIENCE = 5
 
-def _dealt(pairs: DataFrame, blocks: int, mean_volume: float) -> DataFrame:
-    """Cut each carrier into a piece per `mean_volume` parcels, and give each its own `block`."""
-    volume, pieces, piece = F.col("total_deliveries"), F.col("pieces"), F.col("piece")
-    wanted = F.ceil(F.sum(volume).over(Window.partitionBy("carrier")) / mean_volume)
-    return (
-        pairs.withColumn("pieces", F.least(wanted, F.lit(blocks)))
+
+def _dealt(plan: DataFrame, deal: int, pairs_per_block: int) -> DataFrame:
+    """Cut carriers into pieces of average volume, and deal those into `block`s of a fixed size."""
+    pairs, regions, mean_volume = plan.agg(
+        F.count("*"), F.count_distinct("region"), F.sum("volume") / F.count_distinct("carrier")
+    ).first()
+    pieces, piece = F.col("pieces"), F.col("piece")
+    wanted = F.least(F.ceil(F.sum("volume") / mean_volume), F.lit(-(-pairs // pairs_per_block)))
+    zones = math.ceil(regions * _CARRIERS_PER_BLOCK / pairs_per_block)
+    cut = (
+        with_totals(plan, {"pieces": wanted}, ["carrier"])
         .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .withColumn("block", F.pmod(F.hash("carrier") + piece, blocks).cast("int"))
-        .withColumn("total_deliveries", F.floor((volume + piece) / pieces))
-        .drop("pieces", "piece")
+        .withColumns({n: F.floor((F.col(n) + piece) / pieces) for n in ("volume", "capacity")})
+        .withColumn("zone", F.pmod(F.xxhash64(F.lit(deal), "region"), F.lit(zones)))
+        .withColumn("lot", F.xxhash64(F.lit(deal), "carrier", piece))
+    )
+    block = F.floor((F.col("rank") - 1) / pairs_per_block).cast("int").alias("block")
+    return with_rank(cut, ["zone", "lot", "region"]).select(
+        block, *PAIR, "rate", F.col("volume").alias("total_deliveries"), "capacity"
     )
 
 
-def _solved(dealt: DataFrame, blocks: int, max_growth: int) -> DataFrame:
+def _solved(dealt: DataFrame) -> DataFrame:
     """Plan every block in a task of its own and put the pieces of each pair together again."""
-    bounded = dealt.withColumn("capacity", max_growth * F.col("total_deliveries"))
-    schema = record(**fields_of(bounded.schema), planned_deliveries=LongType(), price=DoubleType())
-    amounts = ("total_deliveries", "capacity", "planned_deliveries")
-    return materialize(
-        bounded.repartitionById(blocks, "block")
+    schema = record(**fields_of(dealt.schema), planned_deliveries=LongType(), price=DoubleType())
+    return stage(
+        dealt.repartitionById(dealt.agg(F.max("block")).first()[0] + 1, "block")
         .groupBy("block")
         .applyInPandas(transport.plan_block, schema)
-        .groupBy(*PAIR, "failures", "rate")
-        .agg(*[F.sum(name).alias(name) for name in amounts], F.avg("price").alias("price"))
+        .groupBy(*PAIR, "rate")
+        .agg(
+            F.sum("planned_deliveries").alias("volume"),
+            F.sum("capacity").alias("capacity"),
+            F.avg("price").alias("price"),
+        )
     )
 
 
-def _within_tolerance(plan: DataFrame, tolerance: float) -> bool:
-    """Whether the plan's expected failures provably exceed the least by `tolerance` at most.
+def _marginal_prices(plan: DataFrame, side: str, other: str) -> DataFrame:
+    """Set `<side>_price` to the net rate at which that side's cheapest pairs hold its volume."""
+    net_rate, own = F.col("rate") - F.col(f"{other}_price"), Window.partitionBy(side)
+    suffices = F.sum("capacity").over(own.orderBy(net_rate)) >= F.sum("volume").over(own)
+    marginal = F.min(F.when(F.col("suffices"), net_rate)).over(own)
+    return plan.withColumn("suffices", suffices).withColumn(f"{side}_price", marginal)
 
-    If regions merely charge a price instead of fixing their demand, each carrier's best plan is
-    to fill its cheapest pairs. No plan that does meet the demand can beat that.
+
+def _cost_and_bound(plan: DataFrame) -> tuple[float, float]:
+    """The plan's expected failures, and a number that no plan can beat.
+
+    If regions and carriers merely charge a price instead of fixing their volume, the best plan
+    fills every pair whose rate is below its two prices. That is a bound whatever the prices are.
+    They start from the blocks' and are tightened by letting each side answer the other's.
     """
-    volume, capacity = F.col("total_deliveries"), F.col("capacity")
-    net_rate = F.col("rate") - F.col("region_price")
-    carrier = Window.partitionBy("carrier")
-    placed = F.sum(capacity).over(carrier.orderBy(net_rate, "region")) - capacity
-    filled = F.greatest(F.lit(0), F.least(capacity, F.sum(volume).over(carrier) - placed))
-    expected, bound = (
-        with_totals(plan, {"region_price": F.avg("price")}, ["region"])
-        .withColumn("filled", filled)
-        .agg(
-            F.sum(F.col("planned_deliveries") * F.col("rate")),
-            F.sum(F.col("filled") * net_rate + volume * F.col("region_price")),
-        )
-        .first()
-    )
-    return expected <= (1 + tolerance) * max(bound, 0.0)
+    priced = with_totals(plan, {"region_price": F.avg("price")}, ["region"])
+    for side, other in (PAIR[::-1], PAIR, PAIR[::-1]):
+        priced = _marginal_prices(priced, side, other)
+    volume, price = F.col("volume"), F.col("region_price") + F.col("carrier_price")
+    gain = F.col("capacity") * F.least(F.col("rate") - price, F.lit(0.0))
+    return priced.agg(F.sum(volume * F.col("rate")), F.sum(volume * price + gain)).first()
 
 
 def plan_volumes(
@@ -79,18 +101,29 @@ def plan_volumes(
     """Add `planned_deliveries` to pair counts: from 0 to `max_growth` times the present volume.
 
     Every region's demand and every carrier's total stay the same, and the plan is never worse
-    than the present one. Should the proof fail, the blocks are made twice as large.
+    than the present one. No task gets more than `pairs_per_block` rows. The search ends when the
+    plan is proven within `tolerance` of the best; should it stall before, it warns of the gap.
     """
-    pairs = materialize(counts.withColumn("rate", F.col("failures") / F.col("total_deliveries")))
-    size, mean_volume = pairs.agg(
-        F.count("*"), F.try_divide(F.sum("total_deliveries"), F.count_distinct("carrier"))
-    ).first()
-    blocks = max(math.ceil(size / pairs_per_block), 1)
-    while True:
-        plan = _solved(_dealt(pairs, blocks, mean_volume or 1.0), blocks, max_growth)
-        if blocks == 1 or _within_tolerance(plan, tolerance):
-            return plan.select(*counts.columns, "planned_deliveries")
-        blocks //= 2
+    counts, present = stage(counts), F.col("total_deliveries")
+    plan = counts.select(
+        *PAIR,
+        (F.col("failures") / present).alias("rate"),
+        present.alias("volume"),
+        (max_growth * present).alias("capacity"),
+    )
+    bound, gaps = 0.0, []
+    for deal in () if counts.isEmpty() else count():
+        plan = _solved(_dealt(plan, deal, pairs_per_block))
+        cost, new_bound = _cost_and_bound(plan)
+        bound = max(bound, new_bound)
+        gaps.append(cost - bound)
+        if gaps[-1] <= tolerance * bound + 1e-9 * cost:
+            break
+        if len(gaps) > _PATIENCE and math.isclose(gaps[-1], gaps[-1 - _PATIENCE]):
+            _log.warning("the plan may expect up to %.1f failures more than the best", gaps[-1])
+            break
+    planned = plan.select(*PAIR, F.col("volume").alias("planned_deliveries"))
+    return counts.join(planned, list(PAIR))
 
 
 def carrier_reallocation(deliveries: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:

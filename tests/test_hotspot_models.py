@@ -202,16 +202,30 @@ def test_reallocation_is_optimal(spark, any_dir):
     assert expected_failures(best) < best["failures"].sum() and not can_be_improved(best)
 
 
-@pytest.mark.parametrize("tolerance, stays_split", [(0.005, True), (0.0, False)])
-def test_a_network_with_a_dominant_carrier_is_planned_in_blocks(spark, tolerance, stays_split):
+@pytest.mark.parametrize(
+    "regions, carriers, block, tolerance",
+    [(8, 400, 800, 0.005), (8, 400, 800, 0.0001), (150, 120, 4_000, 0.005)],
+)
+def test_a_network_with_a_dominant_carrier_is_planned_in_bounded_blocks(
+    spark, monkeypatch, caplog, regions, carriers, block, tolerance
+):
     draw = np.random.default_rng(7)
-    network = pd.DataFrame(itertools.product(range(8), range(400)), columns=["region", "carrier"])
+    grid = itertools.product(range(regions), range(carriers))
+    network = pd.DataFrame(grid, columns=["region", "carrier"])
     volume = 15 + draw.lognormal(13, 0.5, len(network)) / (network["carrier"] + 1) ** 1.3
     network["total_deliveries"] = volume.astype(int)
     network["failures"] = (volume * draw.uniform(0.1, 0.3, len(network))).astype(int)
-    counts = spark.createDataFrame(network)
 
-    best = reallocation.plan_volumes(counts).toPandas()
-    plan = reallocation.plan_volumes(counts, tolerance=tolerance, pairs_per_block=800).toPandas()
-    assert expected_failures(plan) <= (1 + tolerance + 1e-12) * expected_failures(best)
-    assert can_be_improved(plan) == stays_split
+    solve, group_sizes = reallocation._solved, []
+
+    def measured(dealt):
+        group_sizes.extend(size for _, size in dealt.groupBy("block").count().collect())
+        return solve(dealt)
+
+    monkeypatch.setattr(reallocation, "_solved", measured)
+    plan = reallocation.plan_volumes(spark.createDataFrame(network), 2, tolerance, block).toPandas()
+    assert max(group_sizes) <= block and not caplog.records
+
+    whole = network.eval("rate = failures / total_deliveries\ncapacity = 2 * total_deliveries")
+    best = transport.plan_block(whole)
+    assert expected_failures(plan) <= (1 + tolerance) * expected_failures(best)
