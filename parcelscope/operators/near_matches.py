@@ -7,8 +7,9 @@ replaces one code point. Every table here holds each `label` once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.operators.relational import append_rows
 from parcelscope.session import shuffle_partitions
-from parcelscope.workspace import materialize
+from parcelscope.workspace import materialize, stage
 
 _THIRDS = [[third, 0, 0] for third in range(3)]
 
@@ -20,24 +21,30 @@ _THIRDS_AFTER_EDITS = [
     *[[2, growth, growth] for growth in range(-2, 3)],
 ]
 
+# The members of a bucket are all compared only if one side has no more than this many.
+_FEW_PARTNERS = 50
+
+# A core up to this length has about as many deletion keys; a longer one is cut in thirds again.
+_SHORT_CORE = 8
+
 
 def _spread(df: DataFrame) -> DataFrame:
     """Deal labels out to all tasks: they take little room, but each yields many keys."""
     return df.repartition(shuffle_partitions(df.sparkSession), "label")
 
 
-def _bucketed(labels: DataFrame, is_known: bool) -> DataFrame:
-    """One row per label and third: a `bucket` named by that third, and the `rest` of the label."""
+def _bucketed(members: DataFrame) -> DataFrame:
+    """One row per member and third of its `core`: a finer `bucket` and the `rest` of the core."""
     third, growth, shift = (F.col("placement")[place] for place in range(3))
-    size = F.length("label") - growth
+    size = F.length("core") - growth
     start, end = (F.floor(size * edge / 3).cast("int") for edge in (third, third + 1))
     place = (start + shift + 1, end - start)
-    placements = F.explode(F.lit(_THIRDS if is_known else _THIRDS_AFTER_EDITS))
-    return labels.withColumn("placement", placements).select(
+    placements = F.when(F.col("is_known"), F.lit(_THIRDS)).otherwise(F.lit(_THIRDS_AFTER_EDITS))
+    return members.withColumn("placement", F.explode(placements)).select(
         "label",
-        F.lit(is_known).alias("is_known"),
-        F.xxhash64(size, third, F.substring("label", *place)).alias("bucket"),
-        F.overlay("label", F.lit(""), *place).alias("rest"),
+        "is_known",
+        F.xxhash64("bucket", size, third, F.substring("core", *place)).alias("bucket"),
+        F.overlay("core", F.lit(""), *place).alias("rest"),
     )
 
 
@@ -51,8 +58,8 @@ def _common_start(text: Column) -> Column:
 def _refined(members: DataFrame) -> DataFrame:
     """Keep the buckets that have both sides, and add the `core` on which to key their members.
 
-    The core is what varies within the bucket. It stays empty, which leaves the bucket whole, only
-    if one side has fewer members than a core would give keys.
+    The core is what varies within the bucket. It stays empty, which leaves the bucket whole, if one
+    side has few members. A crowded bucket whose cores are long `needs_cut`.
     """
     rest, lead = F.col("rest"), F.col("lead")
     buckets = members.groupBy("bucket").agg(
@@ -62,13 +69,25 @@ def _refined(members: DataFrame) -> DataFrame:
         _common_start(F.reverse(rest)).alias("trail"),
     )
     shared = F.least(lead + F.col("trail"), "shortest")
-    crowded = F.col("partners") > (F.col("shortest") - shared + 2) ** 2 / 2
+    crowded = F.col("partners") > _FEW_PARTNERS
     core = F.when(crowded, F.substring(rest, lead + 1, F.length(rest) - shared)).otherwise("")
+    needs_cut = crowded & (F.col("shortest") - shared > _SHORT_CORE)
     return members.join(buckets.where(F.col("partners") > 0), "bucket").select(
-        "label", "is_known", "bucket", core.alias("core")
+        "label", "is_known", "bucket", core.alias("core"), needs_cut.alias("needs_cut")
     )
 
 
+def _small_buckets(seekers: DataFrame, known: DataFrame) -> DataFrame:
+    """Bucket both sides by thirds, again and again, until no crowded bucket has long cores."""
+    sides = seekers.select("label", F.lit(False)).union(known.select("label", F.lit(True)))
+    uncut = sides.toDF("label", "is_known").selectExpr("*", "0 AS bucket", "label AS core")
+    levels = []
+    while not levels or not uncut.isEmpty():
+        levels.append(stage(_refined(_bucketed(_spread(uncut))).distinct()))
+        uncut = levels[-1].where("needs_cut")
+    return _spread(append_rows(*levels).where("NOT needs_cut"))
+
+
 def _deletion_keys(members: DataFrame, edits: int) -> DataFrame:
     """A `key` for all that can be left of each core after deleting up to `edits` code points.
 
@@ -82,25 +101,27 @@ def _deletion_keys(members: DataFrame, edits: int) -> DataFrame:
     return variants.select("label", F.xxhash64("bucket", "core").alias("key")).distinct()
 
 
-def _matches(seekers: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+def _candidates(seekers: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     index = _deletion_keys(known, edits).withColumnRenamed("label", "known_label")
-    distance = F.levenshtein("label", "known_label", edits).alias("edit_distance")
     # Spark's size estimate overlooks the many keys per label and must not lead to a broadcast.
-    pairs = _deletion_keys(seekers, edits).join(index.hint("merge"), "key")
-    return pairs.select("label", "known_label", distance).where("edit_distance >= 0").distinct()
+    return _deletion_keys(seekers, edits).join(index.hint("merge"), "key")
+
+
+def _matches(seekers: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    distance = F.levenshtein("label", "known_label", edits).alias("edit_distance")
+    pairs = _candidates(seekers, known, edits).select("label", "known_label", distance)
+    return pairs.where("edit_distance >= 0").distinct()
 
 
 def nearest_known(labels: DataFrame, known: DataFrame) -> DataFrame:
     """Each `label` with every `known_label` at its least `edit_distance`, if that is at most 2.
 
     Two edits cannot touch all three thirds of a text, so near texts meet in a bucket of one
-    third (Li et al., VLDB 2011). A bucket crowded by a common ending or a templated note is split
-    further by deletion keys, so that its members are not all compared. Each distance is searched
-    only for the labels that have no nearer match.
+    third (Li et al., VLDB 2011). A bucket crowded by a common ending or a templated note is cut
+    into thirds again, and at last split by deletion keys, so that its members are never all
+    compared. Each distance is searched only for the labels that have no nearer match.
     """
-    strangers = labels.join(known, "label", "left_anti")
-    members = _bucketed(strangers, is_known=False).union(_bucketed(known, is_known=True))
-    members = materialize(_spread(_refined(members)))
+    members = _small_buckets(labels.join(known, "label", "left_anti"), known)
     seekers, sought = members.where("NOT is_known"), members.where("is_known")
 
     exact = labels.join(known, "label", "left_semi").select("label", "label", F.lit(0))

@@ -10,6 +10,7 @@ from itertools import cycle
 
 import pytest
 
+from parcelscope.operators import near_matches
 from parcelscope.operators.components import connected_components
 from parcelscope.operators.near_matches import nearest_known
 from parcelscope.operators.spelling import carrier_spelling_clusters, carrier_typo_repair
@@ -90,6 +91,34 @@ def test_sparse_and_crowded_buckets_miss_no_match(spark, size):
     assert rows_of(nearest_known(*tables)) == expected
 
 
+def notes_and_typos(size):
+    """Long notes that share their opening, and a mistyped copy of each."""
+    draw = random.Random(size)
+    opening = "parcel left with the neighbour at the request of the customer, "
+    notes = [opening + "".join(draw.choices("abcdefgh ", k=57)) for _ in range(size)]
+    return sorted({mistyped(draw, note, draw.randint(1, 3)) for note in notes}), notes
+
+
+def test_notes_with_a_shared_opening_are_not_all_compared(spark):
+    def candidates(size):
+        sides = [columns_of(spark, label=side) for side in notes_and_typos(size)]
+        members = near_matches._small_buckets(*sides)
+        seekers, sought = members.where("NOT is_known"), members.where("is_known")
+        return near_matches._candidates(seekers, sought, 2).count()
+
+    assert candidates(2_000) < 2.5 * candidates(1_000) < 10_000
+
+    typos, notes = notes_and_typos(200)
+    expected = [
+        (typo, note, next(edits for edits in range(3) if within(typo, note, edits)))
+        for typo in typos
+        for note in notes
+        if within(typo, note, 2)
+    ]
+    found = nearest_known(columns_of(spark, label=typos), columns_of(spark, label=notes))
+    assert rows_of(found) == expected
+
+
 def test_spelling_clusters(spark, as_on_a_cluster, spellings):
     typed = spellings[1] + ["z" * length for length in range(5, 45)]
     scans = Counter(map(naive_label, typed))
