@@ -6,11 +6,12 @@ are output. Deliveries are counted per reason first, so prices never meet the fa
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.numbers import ratio_order, rounded_ratio, safe_ratio, to_cents
+from parcelscope.functions.numbers import ratio_order, rounded_ratio, safe_ratio, to_cents, wide
 from parcelscope.operators.joins import grid, with_totals
 from parcelscope.operators.measures import failure_counts, total
 from parcelscope.operators.ranking import with_rank, worst_first
@@ -77,21 +78,40 @@ def scenario_roi(
     return valued.select("scenario", *by, "total_deliveries", "failure_cost", *_returns())
 
 
+def _days_covered(deliveries: DataFrame) -> Column:
+    """The calendar days from the first shipment to the last, leaving stray weeks aside.
+
+    A week is stray if it has under a tenth of the volume of the average delivery's week.
+    """
+    size = F.col("size")
+    weeks = (
+        deliveries.where(F.col("ship_date").isNotNull())
+        .groupBy(F.floor(F.unix_date("ship_date") / 7).alias("week"))
+        .agg(F.count("*").cast("double"), F.min("ship_date"), F.max("ship_date"))
+        .toDF("week", "size", "first", "last")
+    )
+    rated = with_totals(weeks, {"usual": F.sum(size * size) / F.sum(size)})
+    regular = rated.where(10 * size >= F.col("usual"))
+    return regular.agg(F.datediff(F.max("last"), F.min("first")) + 1).scalar()
+
+
 def annual_roi(
     deliveries: DataFrame,
     rate_card: DataFrame,
     scenarios: DataFrame,
     parcels_per_year: int | None = None,
+    period: tuple[date, date] | None = None,
 ) -> DataFrame:
     """Size the opportunity: a year's failure cost and the value of the fix, per scenario.
 
-    The cost per delivery seen in the table is scaled to `parcels_per_year`, which may be a whole
-    market's. The default is the table's own volume per shipping day, over 365 days.
+    The cost per delivery seen in the table is scaled to `parcels_per_year`. The default is the
+    table's own volume per calendar day of its `period`, first and last day included, over 365 days.
+    If no period is stated, it is read from the ship dates, so that a mistyped year plays no part.
     """
     rows, volume = F.col("total_deliveries"), F.lit(parcels_per_year).cast("long")
     if parcels_per_year is None:
-        shipping_days = deliveries.agg(F.count_distinct("ship_date")).scalar()
-        volume = rounded_ratio(rows * 365, shipping_days, 0).cast("long")
+        days = F.lit((period[1] - period[0]).days + 1) if period else _days_covered(deliveries)
+        volume = rounded_ratio(rows * 365, days, 0).cast("long")
     yearly = failure_cost(deliveries, rate_card).select(
         volume.alias("total_deliveries"),
         to_cents(F.try_divide(F.col("failure_cost") * volume, rows)).alias("failure_cost"),
@@ -101,6 +121,33 @@ def annual_roi(
     )
 
 
+def market_roi(
+    deliveries: DataFrame, rate_card: DataFrame, scenarios: DataFrame, volumes: DataFrame
+) -> DataFrame:
+    """A year's failure cost of each market in `volumes`, and the value of the fix per scenario.
+
+    An entry's `parcels_per_year` cost what a delivery to its `region` costs in the table, or the
+    network's average if the table has no region of exactly that name. Entries are rounded to cents
+    and add up per market; one without a volume counts as 0.
+    """
+    regions = failure_cost(deliveries, rate_card, ["region"])
+    seen = ("failure_cost", "total_deliveries")
+    network = regions.agg(F.struct(*[F.sum(name).alias(name) for name in seen])).scalar()
+    cost, rows = (F.coalesce(name, F.col("network")[name]) for name in seen)
+    parcels = F.coalesce("parcels_per_year", F.lit(0))
+    cents = rounded_ratio(wide(cost * 100) * parcels, rows, 0).cast("decimal(22,0)")
+    markets = (
+        volumes.join(regions, "region", "left")
+        .withColumn("network", network)
+        .groupBy("market")
+        .agg(F.sum(parcels), to_cents(F.sum(cents) / 100))
+        .toDF("market", "total_deliveries", "failure_cost")
+    )
+    annual = F.col("total_deliveries").alias("annual_deliveries")
+    valued = _valued(markets, scenarios)
+    return valued.select("market", "scenario", annual, "failure_cost", *_returns())
+
+
 def sensitivity_grid(scenarios: DataFrame, base: str = BASE_SCENARIO) -> DataFrame:
     """Each adoption of any scenario with each effectiveness, at the `base` scenario's unit cost."""
     adoptions, effects = (

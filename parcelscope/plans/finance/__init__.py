@@ -1,5 +1,7 @@
 """The cost of failures and the return of a fix."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.models import bootstrap
@@ -36,10 +38,21 @@ def scenario_roi(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publish(valued, f"{out_dir}/scenario_roi")
 
 
-def annual_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_roi(
+    spark: SparkSession,
+    data_dir: str,
+    parcels_per_year: int | None = None,
+    period: tuple[date, date] | None = None,
+) -> DataFrame:
     """A whole year's addressable failure cost, and what the fix returns under each scenario."""
-    scenarios = load_table(spark, data_dir, "scenarios")
-    return finance.annual_roi(*_deliveries_and_rates(spark, data_dir), scenarios)
+    inputs = *_deliveries_and_rates(spark, data_dir), load_table(spark, data_dir, "scenarios")
+    return finance.annual_roi(*inputs, parcels_per_year, period)
+
+
+def market_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's yearly failure cost at the table's rates, and what the fix would return."""
+    tables = [load_table(spark, data_dir, name) for name in ("scenarios", "market_volumes")]
+    return finance.market_roi(*_deliveries_and_rates(spark, data_dir), *tables)
 
 
 def roi_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,12 @@ TABLE_SCHEMAS = {
         effectiveness=DecimalType(5, 4),
         unit_cost=DecimalType(10, 2),
     ),
+    "market_volumes": record(
+        entry_no=LongType(),
+        market=StringType(),
+        region=StringType(),
+        parcels_per_year=LongType(),
+    ),
     "slicer_views": record(
         view_id=LongType(),
         regions=ArrayType(StringType()),

@@ -133,6 +133,14 @@ def awkward_tables(seed=0):
             ("vague", None, Decimal("0.3333"), Decimal("0.10")),
             ("untested", Decimal("0.0001"), None, Decimal("9.99")),
         ],
+        "market_volumes": [
+            (1, "Home", "North", 5_000_000_000),
+            (2, "Home", "North", 7),
+            (3, "Home", None, 1_000),
+            (4, "home", "NORTH", 1_000),
+            (5, None, "Mid-Coast", 0),
+            (6, "Abroad", "Nowhere", None),
+        ],
         "slicer_views": [
             (1, None, None),
             (2, [], []),
