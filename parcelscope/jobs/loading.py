@@ -14,6 +14,7 @@ from parcelscope.operators.measures import total
 from parcelscope.operators.relational import append_rows, deduplicate
 from parcelscope.operators.trends import monthly_kpis
 from parcelscope.schema import DELIVERY_SCHEMA, EXPORT_COLUMNS, fields_of, record
+from parcelscope.sources.filesystem import read_note, write_note
 from parcelscope.sources.versions import VersionedTable
 from parcelscope.workspace import materialize, stage
 
@@ -183,9 +184,15 @@ class MonthlyKpis:
         filled = stored.where(F.col("total_deliveries") > 0)
         return filled.select("ship_month", *stored.columns[:-1])
 
+    def start_from(self, deliveries: DataFrame) -> None:
+        """Build the table, unless a build of it has been completed."""
+        if read_note(self._spark, f"{self._folder}/_built") is None:
+            self.rebuild(deliveries)
+
     def rebuild(self, deliveries: DataFrame) -> None:
         """Write every month afresh."""
         self._write(monthly_kpis(deliveries), "static")
+        write_note(self._spark, f"{self._folder}/_built", "")
 
     def refresh(self, deliveries: DataFrame, raw: DataFrame) -> list[str | None]:
         """Rewrite the months that exported deliveries enter or leave, and return them.

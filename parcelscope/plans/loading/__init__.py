@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs.loading import MergedDeliveries, MonthlyKpis, PullLoader
+from parcelscope.operators import restatements
 from parcelscope.sources.tables import load_deliveries, load_scans
 from parcelscope.workspace import fresh_folder
 
@@ -29,10 +30,23 @@ def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
 def refresh_monthly_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store KPIs by month, then rewrite only the months that the export changes."""
+    """Store KPIs by month, then rewrite only the months that the export changes.
+
+    The deliveries behind the KPIs are kept beside them, so that the next export into the same
+    folder is applied on top of this one.
+    """
     out_dir = out_dir or fresh_folder(spark, "kpis")
+    counted = MergedDeliveries(spark, f"{out_dir}/counted_deliveries")
+    counted.start_from(load_deliveries(spark, data_dir))
     kpis = MonthlyKpis(spark, f"{out_dir}/monthly_kpis")
-    deliveries = load_deliveries(spark, data_dir)
-    kpis.rebuild(deliveries)
-    kpis.refresh(deliveries, load_scans(spark, data_dir))
+    kpis.start_from(counted.table())
+    raw = load_scans(spark, data_dir)
+    kpis.refresh(counted.table(), raw)
+    counted.merge(raw)
     return kpis.table()
+
+
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's figures as they stood after every daily pull, and how many changed later."""
+    deliveries, raw = load_deliveries(spark, data_dir), load_scans(spark, data_dir)
+    return restatements.kpi_restatements(deliveries, raw)

@@ -1,6 +1,7 @@
 """Folders that are watched for new files, and backfilling one from a stored table."""
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,26 @@ def _portions(table: DataFrame, arrival: Column, count: int, cuts_path: str) ->
     return [table.where(start & end) for start, end in zip(starts, ends)]
 
 
+def _undelivered(
+    table: DataFrame, inbox: VersionedTable, arrival: Column, batches: int
+) -> Iterator[DataFrame]:
+    """The portions that the inbox still lacks, and then any rows that the table has gained."""
+    delivered = len(inbox.versions())
+    yield from _portions(table, arrival, batches, f"{inbox.path}/_cuts")[delivered:]
+    if delivered:
+        new = table.exceptAll(inbox.appended())
+        if not new.isEmpty():
+            yield new
+
+
+def _refuse_changed_arrivals(table: DataFrame, inbox: VersionedTable, arrival: Column) -> None:
+    """Raise `ValueError` if rows have been added to, or changed in, an arrival already taken in."""
+    if inbox.versions():
+        taken = inbox.appended()
+        if not table.exceptAll(taken).select(arrival).intersect(taken.select(arrival)).isEmpty():
+            raise ValueError(f"rows that {inbox.path} has taken in have changed; use a new folder")
+
+
 def _state_partitions(table: DataFrame) -> int:
     """The session's number, or fewer for a small table: every partition costs files per batch."""
     spark = table.sparkSession
@@ -69,16 +90,18 @@ def backfill(job: StreamJob, table: DataFrame, arrival: ColumnLike, batches: int
     """Feed a stored table to `job` in batches, in order of the number `arrival`; return its result.
 
     Each batch is delivered while the job works on the one before and is not looking for files, so
-    it never sees half a delivery. A backfill that is run again carries on where it stopped.
+    it never sees half a delivery. A backfill that is run again carries on where it stopped and
+    takes in new arrivals. It refuses a table in which earlier ones have changed.
     """
-    table = table.select(*job.columns)
+    table, arrival = table.select(*job.columns), as_column(arrival)
     inbox = VersionedTable(job.spark, f"{job.out_dir}/inbox", table.schema)
-    portions = _portions(table, as_column(arrival), batches, f"{inbox.path}/_cuts")
+    _refuse_changed_arrivals(table, inbox, arrival)
+    portions = _undelivered(table, inbox, arrival, batches)
 
     def deliver_next() -> None:
-        number = len(inbox.versions())
-        if number < len(portions):
-            inbox.write(portions[number], number)
+        portion = next(portions, None)
+        if portion is not None:
+            inbox.write(portion, len(inbox.versions()))
 
     deliver_next()
     stream = watch_scans(job.spark, f"{inbox.path}/version=*", table.schema)

@@ -19,11 +19,13 @@ from tests.support import (
     data_files,
     deliveries_of,
     delivery,
+    pair_rows,
     records_of,
     rows_of,
     scan,
     scans_of,
     stop_while_writing,
+    write_tables,
 )
 
 
@@ -51,6 +53,22 @@ def test_ingest_reads_a_folder_of_files(spark, tmp_path):
     ]
 
 
+def test_uploads_become_deliveries_with_every_line_accounted_for(spark, tmp_path):
+    folder, out = tmp_path / "in", tmp_path / "out"
+    folder.mkdir()
+    # The faults in these lines are made up for the test.
+    (folder / "a.csv").write_bytes(b'Region,Delivery_ID,Order_ID\r\n"x,1,1\nnorth, 007,-3\r\nEnd\n')
+    (folder / "b.csv").write_bytes(b"Delivery_ID,Order_ID\n7,1\n8, 2\r\n\nD-9,3\n8, 2\n")
+    found = intake.uploads_to_deliveries(spark, str(folder), str(out))
+    assert [(*row[:3], *row[-3:]) for row in rows_of(found)] == [
+        (7, None, "North", "a.csv", 3, 2),
+        (8, 2, "Unknown", "b.csv", 3, 2),
+    ]
+    ledger = spark.read.parquet(f"{out}/ledger")
+    counts = ledger.select("file_name", "skipped", "malformed", "bad_id", "repeated", "kept")
+    assert rows_of(counts) == [("a.csv", 1, 2, 0, 0, 1), ("b.csv", 2, 0, 1, 2, 1)]
+
+
 def test_validation_quarantines_a_scan_once_and_raw(spark, tmp_path):
     faulty = scan(2, 2, region=" ", distance_miles="88 mi")
     broken = intake.validate_export(scans_of(spark, [scan(1, 1), faulty]), str(tmp_path))
@@ -122,6 +140,41 @@ def test_findings_resume_after_a_stop_and_notice_a_new_export(spark, export_file
     assert run()["total_records"] == "9"
 
 
+def test_one_run_takes_a_faulty_export_to_the_report(spark, export_file, tmp_path):
+    header, body = HAND_MADE_EXPORT.split("\n", 1)
+    # The faults in these lines are made up for the test.
+    export_file.write_text(f'{header}\n9,19,"North{"," * 8}\n{body}D-7{"," * 10}\nTotal: 11\n')
+    out = tmp_path / "out"
+
+    def run(**settings):
+        figures = reporting.export_to_report(spark, str(export_file), str(out), "csv", **settings)
+        return {tuple(filter(None, row[:-1])): row[-1] for row in rows_of(figures)}
+
+    whole = run()
+    assert [whole[name, "row_count"] for name in reporting.REPORT_TABLES] == [9, 9, 1, 1, 0, 3, 3]
+    assert whole["headline", "total_records"] == 8 and whole["kpi_cards", "otif_rate"] == 0.125
+    assert whole["headline", "worst_combo_failure_rate"] is None
+    assert whole["headline", "top_failure_cause_pct", "CARRIER_DELAY"] == 50
+    assert whole["lead_time_stats", "stdev_lead_time_days", "Birch Logistics"] == 4.24
+    counts = spark.read.csv(f"{out}/record_counts", header=True)
+    assert rows_of(counts) == [("bad_id", "1"), ("malformed", "2"), ("ok", "9")]
+
+    cleaned = data_files(out / "clean")
+    sliced = run(regions=["Gulf", "North"], min_rows=2, k=1)
+    assert sliced["headline", "total_records"] == 4 and data_files(out / "clean") == cleaned
+    assert sliced["failure_hotspots", "failure_rate_pct", "North", "Birch Logistics"] == 50
+    assert ("total_records", "4") in rows_of(spark.read.parquet(f"{out}/findings"))
+
+
+def test_a_caller_s_selection_and_thresholds(spark, tmp_path):
+    rows = pair_rows("North", "A", 4, 1) + pair_rows("North", "B", 3, 3)
+    rows += pair_rows("Gulf", "A", 9, 9)
+    folder = write_tables(tmp_path, {"deliveries": rows})
+    found = all_plans()["sliced_diagnostics"](spark, folder, folder, ["North"], min_rows=4)
+    assert rows_of(found) == [(0, 42.86, 42.86, 7, "North", "A", 25.0, "ADDR_ERR", 100.0, 1, 1)]
+    assert rows_of(spark.read.parquet(f"{folder}/views/lead_time_stats")) == [(0, "A", 2.0, 0.0, 3)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_findings_fail_before_writing_if_a_column_is_missing(spark, tmp_path, file_format):
     export = scans_of(spark, [scan(1, 1)]).drop("carrier")
@@ -183,6 +236,19 @@ def test_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     assert february and data_files(tmp_path / "ship_month=2023-02-01") == february
 
 
+def test_a_second_export_builds_on_the_first(spark, tmp_path):
+    stored = [delivery(delivery_id=1, ship_date=date(2023, 1, 9))]
+    exports = [[scan(1, 2), scan(2, 3)], [scan(1, 3, ship_date="2023-04-03")]]
+    january = []
+    for export in exports:
+        folder = write_tables(tmp_path, {"deliveries": stored, "raw_export": export})
+        kpis = all_plans()["refresh_monthly_kpis"](spark, folder, folder)
+        january.append(data_files(tmp_path / "monthly_kpis" / "ship_month=2023-01-01"))
+    counts = rows_of(kpis.select("ship_month", "total_deliveries"))
+    assert counts == [(date(2023, month, 1), 1) for month in (1, 3, 4)]
+    assert january[0] and january[0] == january[1]
+
+
 def test_command_line(spark, monkeypatch, capsys, small_dir, export_file, tmp_path_factory):
     monkeypatch.setattr("parcelscope.cli.get_session", lambda master: spark)
     out = tmp_path_factory.mktemp("out")
@@ -192,6 +258,12 @@ def test_command_line(spark, monkeypatch, capsys, small_dir, export_file, tmp_pa
     assert "otif_pct" in capsys.readouterr().out and data_files(out / "otif_rate")
     main(["findings", str(export_file), str(out)])
     assert "CARRIER_DELAY (50.0% of all failures)" in capsys.readouterr().out
+    main(["run", "failure_hotspots", small_dir, "--min-rows", "5000"])
+    assert "|   1|" not in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["run", "otif_rate", small_dir, "--parcels-per-year", "5"])
+    main(["--rows", "99", "report", str(export_file), str(out), "--min-rows", "2"])
+    assert "Cedar Express" in capsys.readouterr().out and data_files(out / "cleaning_audit")
     main(["ingest", str(export_file.parent), str(out)])
     assert "ok|    9" in capsys.readouterr().out
     main(["run", "failure_forecast", small_dir, "--cutoff", "2023-06-05"])

@@ -11,7 +11,15 @@ from parcelscope.plans.statements import sql_statement
 from parcelscope.sources.tables import load_scans
 from parcelscope.streaming import intake, monitors
 from parcelscope.streaming.inbox import backfill, watch_scans, watch_uploads
-from tests.support import ask_duckdb, assert_same_rows, rows_of, scan, scans_of, stop_while_writing
+from tests.support import (
+    ask_duckdb,
+    assert_same_rows,
+    rows_of,
+    scan,
+    scans_of,
+    stop_while_writing,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -59,6 +67,17 @@ def test_late_scans_are_kept_whole_even_if_batches_cut_through_pulls(spark, awkw
     assert set(late) <= set(rows_of(scans))
 
 
+def test_a_rerun_takes_in_new_rows_and_refuses_changed_ones(spark, tmp_path):
+    def run(scans):
+        folder = write_tables(tmp_path, {"raw_export": scans})
+        return streams.stream_clean_export(spark, folder, f"{folder}/out").count()
+
+    scans = [scan(n, n) for n in range(60)]
+    assert [run(scans[:30]), run(scans), run(scans)] == [30, 60, 60]
+    with pytest.raises(ValueError, match="have changed"):
+        run([scan(0, 0, region="Elsewhere"), *scans[1:]])
+
+
 def test_a_pull_that_is_sent_again_adds_nothing(spark, tmp_path):
     job = intake.CleanDeliveries(spark, str(tmp_path / "out"))
     pull = [scan(2, 1, region="second"), scan(1, 1, region="first")]
