@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from parcelscope.functions.columns import holds
 from parcelscope.functions.outcomes import is_delivered, is_failed
 from parcelscope.operators.cleaning import clean_values
-from parcelscope.operators.joins import HOT_KEY_ROWS, hot_key_test
+from parcelscope.operators.joins import HOT_KEY_ROWS, hot_key_test, join_spread
 from parcelscope.operators.ranking import SLICE, ordered_slices
+from parcelscope.operators.relational import deduplicate
+from parcelscope.workspace import stage
 
 SCAN_ORDER = ("scanned_at", "source_seq")
 STATUS_COLUMNS = ("delivery_id", *SCAN_ORDER, "delivery_status")
@@ -106,3 +108,44 @@ def status_history(raw: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
         return _spells(scans, ["delivery_id"])
     ordinary = _spells(scans.where(~is_hot), ["delivery_id"])
     return ordinary.unionByName(_stitched_spells(scans.where(is_hot)))
+
+
+def _redelivery_cases(raw: DataFrame) -> DataFrame:
+    """For each delivery that ever failed: `carrier`, `age_days` and whether it `is_recovered`."""
+    moment = F.struct(*SCAN_ORDER)
+    scans = clean_values(raw.select(*STATUS_COLUMNS, "carrier"), ["delivery_status"])
+    failures = deduplicate(scans.where(is_failed()), ["delivery_id"], SCAN_ORDER)
+    cases = stage(clean_values(failures.select("delivery_id", "carrier", moment.alias("opened"))))
+    successes = scans.where(is_delivered()).select("delivery_id", *SCAN_ORDER)
+    recoveries = (
+        join_spread(successes, cases.drop("carrier"), ["delivery_id"])
+        .where(moment > F.col("opened"))
+        .groupBy("delivery_id")
+        .agg(F.min("scanned_at").alias("recovered_at"))
+    )
+    end = F.coalesce("recovered_at", raw.agg(F.max("scanned_at")).scalar())
+    return cases.join(recoveries, "delivery_id", "left").select(
+        "carrier",
+        F.datediff(end, "opened.scanned_at").alias("age_days"),
+        F.col("recovered_at").isNotNull().alias("is_recovered"),
+    )
+
+
+def time_to_redelivery(raw: DataFrame) -> DataFrame:
+    """Per carrier and days since the first failure, the share of parcels delivered after all.
+
+    A case belongs to the carrier of its first failed scan, and is still open if the export ends
+    before a later scan shows it delivered. `recovered_share` is the Kaplan-Meier estimate, in which
+    open cases count as `at_risk` for as long as they were watched.
+    """
+    ages = _redelivery_cases(raw).groupBy("carrier", "age_days")
+    counts = ages.agg(
+        F.count_if("is_recovered").alias("recovered"),
+        F.count_if(~F.col("is_recovered")).alias("still_open"),
+    )
+    carrier, recovered = Window.partitionBy("carrier"), F.col("recovered")
+    at_risk = F.sum(recovered + F.col("still_open")).over(carrier.orderBy(F.desc("age_days")))
+    waiting = F.product(1 - recovered / F.col("at_risk")).over(carrier.orderBy("age_days"))
+    return counts.select(
+        "carrier", "age_days", at_risk.alias("at_risk"), "recovered", "still_open"
+    ).withColumn("recovered_share", 1 - waiting)

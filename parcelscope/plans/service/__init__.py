@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import lead_times, service, trends
-from parcelscope.sources.tables import load_deliveries, load_table
+from parcelscope.operators import history, lead_times, service, trends
+from parcelscope.sources.tables import load_deliveries, load_scans, load_table
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,8 @@ def failure_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_transit_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels that each carrier had under way, and overdue, at the end of each shipping day."""
     return trends.in_transit_backlog(load_deliveries(spark, data_dir))
+
+
+def time_to_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each carrier gets failed parcels delivered, allowing for those still open."""
+    return history.time_to_redelivery(load_scans(spark, data_dir))
