@@ -12,8 +12,8 @@ from parcelscope.operators.joins import join_groups
 from parcelscope.operators.ranking import top_k
 from parcelscope.schema import MIN_ROWS, PAIR
 
-# Each pass of the search for a cut-off settles up to 12 more of a draw's 64 bits.
-_UNSETTLED_BITS = (52, 40, 28, 16, 4, 0)
+# Draws are counted in at most twice this many ranges.
+_RANGES = 4096
 
 
 def exact_share(
@@ -21,29 +21,33 @@ def exact_share(
 ) -> Column:
     """A predicate that picks exactly `fraction` of the rows of `df`, rounded down, at random.
 
-    The rows with the lowest draws are picked. The cut-off is found by counting draws in 4,096
-    ranges and looking into the one that holds it, which takes two passes over the key for a
-    million rows and four for a trillion. Rows that share a key are picked together.
+    The rows with the lowest draws are picked. Draws are uniform, so one pass over the key counts
+    them in ranges that narrow towards the expected cut-off. Up to about a million rows that usually
+    settles it. Otherwise one more pass looks into the range that holds it, which has some ten
+    thousand rows out of a trillion. Rows that share a key are picked together.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
     draw = random_bits(key, seed, purpose)
-    candidates, wanted = df, None
-    for bits in _UNSETTLED_BITS:
-        bucket = F.shiftright(draw, bits)
-        histogram = sorted(candidates.groupBy(bucket.alias("bucket")).count().collect())
-        if wanted is None:
-            wanted = math.floor(sum(size for _, size in histogram) * Fraction(str(fraction)))
-            if wanted == 0:
-                return F.lit(False)
-        for last_bucket, size in histogram:
-            if wanted <= size:
-                break
-            wanted -= size
-        if wanted == size:
+    distance = draw / 2.0**64 + (0.5 - fraction)
+    span = F.floor(_RANGES * F.signum(distance) * F.sqrt(F.sqrt(F.abs(distance))))
+    counts = df.groupBy(span.alias("span")).agg(F.count("*"), F.min(draw), F.max(draw))
+    histogram = sorted(counts.collect())
+    wanted = math.floor(sum(row[1] for row in histogram) * Fraction(str(fraction)))
+    if wanted == 0:
+        return F.lit(False)
+    for _, size, lowest, highest in histogram:
+        if wanted <= size:
             break
-        candidates = df.where(bucket == last_bucket)
-    return bucket <= last_bucket
+        wanted -= size
+    if wanted in (1, size):
+        return draw <= (highest if wanted == size else lowest)
+    inside = df.where(draw.between(lowest, highest)).groupBy(draw).count()
+    for cut, size in sorted(inside.collect()):
+        wanted -= size
+        if wanted <= 0:
+            break
+    return draw <= cut
 
 
 def stratified_sample(

@@ -7,14 +7,14 @@ from parcelscope.operators import perturb
 from parcelscope.schema import DATE_COLUMNS, LABEL_COLUMNS
 from parcelscope.sources.csv_files import write_export
 from parcelscope.sources.tables import load_deliveries
-from parcelscope.workspace import fresh_folder
+from parcelscope.workspace import fresh_folder, stage
 
 _KEY = ("delivery_id",)
 
 
 def dirty_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stored table as a messy export with all four kinds of dirt."""
-    dirty = perturb.dirty_export(load_deliveries(spark, data_dir, all_cores=True))
+    dirty = stage(perturb.dirty_export(load_deliveries(spark, data_dir, all_cores=True)))
     out_dir = out_dir or fresh_folder(spark, "dirty")
     write_export(dirty, f"{out_dir}/export")
     return dirty
