@@ -21,6 +21,19 @@ def squeeze_spaces(text: ColumnLike) -> Column:
     return F.regexp_replace(F.trim(text), "  +", " ")
 
 
+def _capital(initial: Column) -> Column:
+    """Upper case, or title case where that would be several letters, as for ß.
+
+    The few letters whose title case would change on a second cleaning stay as they are.
+    """
+    upper, title = F.upper(initial), F.initcap(initial)
+    return (
+        F.when(F.length(upper) == 1, upper)
+        .when(title.rlike(r"\A[\p{Lu}\p{Lt}]\p{Ll}*\z"), title)
+        .otherwise(initial)
+    )
+
+
 def proper_case(text: ColumnLike) -> Column:
     """Capitalise every letter that does not follow a letter, and lower-case the others.
 
@@ -32,7 +45,7 @@ def proper_case(text: ColumnLike) -> Column:
     def capitalised(word: Column) -> Column:
         # Lowering a dotted capital I would leave a combining dot, which splits the word.
         rest = F.replace(F.substr(word, F.lit(2)), F.lit("İ"), F.lit("i"))
-        return F.concat(F.initcap(F.substring(word, 1, 1)), F.lower(rest))
+        return F.concat(_capital(F.substring(word, 1, 1)), F.lower(rest))
 
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)
     return F.array_join(F.transform(words, capitalised), "")

@@ -40,8 +40,9 @@ def test_labels_match_a_naive_version(spark):
 
 
 def test_cleaning_a_clean_label_changes_nothing(spark):
-    texts = ["ßa", "ǆa", "ΟΔΟΣ", "İİİ", "ﬁx", "a  B-c"]
+    texts = ["ßa", "ǆa", "Ǆa", "ΟΔΟΣ", "İİİ", "ﬁx", "ǰa", "ŉa", "a  B-c"]
     once = evaluate(spark, labels.standardize_label, texts)
+    assert once[:3] == ["Ssa", "Ǆa", "Ǆa"]
     assert evaluate(spark, labels.standardize_label, once) == once
 
 
