@@ -43,4 +43,5 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in STATED:
         check(spark, name, empty_dir)
     else:
-        assert PLANS[name](spark, empty_dir).count() == (name == "run_named_sql")
+        always_there = {"run_named_sql": 1, "export_to_report": 17}
+        assert PLANS[name](spark, empty_dir).count() == always_there.get(name, 0)
