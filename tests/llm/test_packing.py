@@ -18,7 +18,8 @@ from parcelscope.llm.tokenization import Encoder, cut_into_pieces, default_token
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support import columns_of, grouped, records_of, rows_of
 
-FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0  　 '.é©字1", "s", "ll", "the", "<|endoftext|>"]
+SPACES = "  \n\t\r\x0b\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*SPACES, *"'.,é©字1", "s", "ll", "the", "<|endoftext|>"]
 
 
 def best_fit_decreasing(lengths, capacity):
