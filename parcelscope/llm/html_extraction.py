@@ -30,6 +30,12 @@ def _is_furniture(trees: Trees) -> np.ndarray:
     return np.any([trees.has(cue) for cue in CUES if cue != "content"], axis=0)
 
 
+def _lies_beside(trees: Trees, marked: np.ndarray) -> np.ndarray:
+    """Which nodes are on a page with a `marked` one, but are neither in one nor around one."""
+    around = trees.below(marked)
+    return (around[trees.nearest(trees.is_a("page"))] > 0) & (around + trees.above(marked) == 0)
+
+
 def node_features(trees: Trees) -> np.ndarray:
     """A row of numbers for each node: its subtree, markup, place in the page and siblings."""
     parent, nodes = trees.parent, np.arange(len(trees.parent))
@@ -53,6 +59,7 @@ def node_features(trees: Trees) -> np.ndarray:
         *[titles, controls, articles, articles[frame], articles[page], page_share[frame]],
         *[_ratio(unframed, prose), _ratio(unframed, unframed[page]), articles[cued]],
         trees.above(trees.is_a("article")),
+        *[_lies_beside(trees, marks) for marks in (trees.is_a("article"), content & ~furniture)],
     ]
 
     prose_before = np.cumsum(own_prose) - own_prose
@@ -62,6 +69,8 @@ def node_features(trees: Trees) -> np.ndarray:
         _ratio(prose_before - prose_before[page], prose[page]),
         titles_so_far - titles_so_far[page],
         titles[page],
+        titles[page] - (titles_so_far[trees.end - 1] - titles_so_far[page]),
+        _lies_beside(trees, np.bincount(parent, trees.is_a("title"), len(nodes)) > 0),
     ]
 
     # A lone child says nothing by its siblings, so each node also speaks for its outermost wrapper.

@@ -23,6 +23,15 @@ _MARKUP = {
     "sharing": ("div", "share", "post-meta", "tags", "social-links"),
 }
 
+# What may enclose the top, middle and bottom of a page, and how often.
+_SHELLS = {
+    "{}{}{}": 10,
+    "<div>{}{}{}</div>": 5,
+    "<table><tr><td>{}<tr><td>{}<tr><td>{}</table>": 3,
+    "<form>{}{}{}</form>": 1,
+    '<div class="page nav-open">{}{}{}</div>': 1,
+}
+
 
 def is_article_text(block: str) -> bool:
     """Whether a block of text from `example_page` belongs to the article."""
@@ -74,12 +83,13 @@ class _Page:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def furniture(self, part: str) -> str:
-        note = self.paragraph(_OTHER, 3, 40, self.draw.choice(["p", "span"]))
+        note = self.draw.choice([self.paragraph(_OTHER, 3, 40), self.prose(_OTHER, 3, 30)])
+        site = self.heading(_OTHER, self.draw.choice([1, 2]))
         heading = self.maybe(0.6, self.heading(_OTHER, 3))
         button = f"<button>{self.prose(_OTHER, 1, 2)}</button>"
         inner = {
             "menu": lambda: self.links(2),
-            "header": lambda: self.heading(_OTHER, self.draw.choice([1, 2, 2])) + self.links(2),
+            "header": lambda: self.draw.choice([site, site, note]) + self.maybe(0.5, self.links(2)),
             "footer": lambda: self.maybe(0.5, self.links(3)) + note,
             "sidebar": lambda: heading + self.maybe(0.5, note) + self.maybe(0.8, self.links(9)),
             "notice": lambda: note + self.maybe(0.6, button),
@@ -127,16 +137,18 @@ class _Page:
         return self.wrap("article", title + body)
 
     def html(self) -> str:
-        middle = self.several(0.2, "menu", "advert", "sidebar") + self.article()
+        article = self.article()
+        # Many sites mark their article but nothing around it.
+        self.style = self.draw.choice([self.style, self.style, "plain"])
+        middle = self.several(0.2, "menu", "advert", "sidebar") + article
         middle += self.several(0.35, "sharing", "comments", "form", "sidebar", "advert")
-        frames = ["{}", "{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
+        frames = ["{}", "{}", "<div>{}</div>"]
         if self.style != "plain":
             frames += ["<main>{}</main>", '<div class="content with-sidebar">{}</div>']
-        page = self.several(0.55, "notice", "header", "menu", "advert")
-        page += self.draw.choice(frames).format(middle)
-        page += self.several(0.8, "footer") + self.several(0.15, "notice")
-        shells = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="page nav-open">{}</div>']
-        return self.draw.choices(shells, [12, 6, 1, 1])[0].format(page)
+        top = self.several(0.55, "notice", "header", "menu", "advert")
+        bottom = self.several(0.8, "footer") + self.several(0.15, "notice")
+        shell = self.draw.choices(list(_SHELLS), list(_SHELLS.values()))[0]
+        return shell.format(top, self.draw.choice(frames).format(middle), bottom)
 
     def fragment(self) -> str:
         """A page that is all article or all furniture."""

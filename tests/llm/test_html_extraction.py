@@ -34,6 +34,8 @@ PAGES = [
     f"<form><p>Sign up for more</p><label>Mail</label></form><div id=footer>{CHATTER}</div>",
     f"<div><div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div>",
     f"<form id=page><table><tr><td>{LINKS}<td><div id=content>{STORY}</div></table></form>",
+    f"<div>{CHATTER}</div><article>{STORY}</article><div><p>{CHATTER}<p>{CHATTER}</div>",
+    f"<header><h1>Site</h1></header><main>{STORY}</main><footer>Legal notes</footer>",
     STORY,
 ]
 
