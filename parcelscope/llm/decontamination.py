@@ -36,41 +36,39 @@ class LeakRule:
     min_consistency: float = 0.85
 
 
-def _window_hash(reading: str, width: int) -> Column:
-    return F.xxhash64(F.lit(width), *[F.get(reading, F.col("place") + k) for k in range(width)])
+def _window_hash(reading: str, start: Column | int, width: int) -> Column:
+    return F.xxhash64(F.lit(width), *[F.get(reading, start + shift) for shift in range(width)])
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The telling windows of each distinct item, under both readings."""
-    items = benchmark.groupBy(or_empty("text").alias("text")).agg(F.min("item_id").alias("item_id"))
-    size, width = F.size("words"), F.col("width")
-    windows = (
-        with_templates(items.withColumn("item_key", F.xxhash64("text")))
-        .withColumn("width", F.least(size, F.lit(rule.window)))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), size - width)))
-        .withColumn("reading", F.explode(F.array(*_READINGS)))
-    )
 
-    def cut(name: str) -> Column:
-        return F.slice(name, F.col("place") + 1, width)
+    def window_at(place: Column) -> Column:
+        cuts = [F.slice(name, place + 1, rule.window).alias(name) for name in ("words", *_READINGS)]
+        return F.struct(place.alias("item_place"), *cuts)
 
     def slot_value(token: Column, word: Column) -> Column:
         return F.when(is_placeholder(token), word)
 
+    items = benchmark.groupBy(or_empty("text").alias("text")).agg(F.min("item_id").alias("item_id"))
+    size = F.size("words")
+    places = F.sequence(F.lit(0), F.greatest(size - rule.window, F.lit(0)))
+    windows = with_templates(items.withColumn("item_key", F.xxhash64("text"))).select(
+        "item_key",
+        "item_id",
+        F.least(F.ceil(size * rule.min_share), F.lit(rule.min_tokens)).alias("needed"),
+        F.inline(F.transform(places, window_at)),
+    )
+
     widths = range(rule.min_words + 1, rule.window + 1)
-    hashes = [F.when(width == own, _window_hash("reading", own)) for own in widths]
-    n_words = F.size(F.filter(cut("reading"), lambda token: ~is_placeholder(token)))
+    hashes = [F.when(size == width, _window_hash("reading", 0, width)) for width in widths]
+    n_words = F.size(F.filter("reading", lambda token: ~is_placeholder(token)))
+    slots = F.zip_with("template", "words", slot_value)
     return (
-        windows.where(width.isin(*widths) & (n_words >= rule.min_words))
-        .select(
-            F.coalesce(*hashes).alias("window_hash"),
-            "item_key",
-            "item_id",
-            F.least(F.ceil(size * rule.min_share), F.lit(rule.min_tokens)).alias("needed"),
-            F.col("place").alias("item_place"),
-            "width",
-            F.zip_with(cut("template"), cut("words"), slot_value).alias("slots"),
-        )
+        windows.withColumn("reading", F.explode(F.array(*_READINGS)))
+        .where(size.isin(*widths) & (n_words >= rule.min_words))
+        .withColumns({"window_hash": F.coalesce(*hashes), "width": size, "slots": slots})
+        .drop("words", "reading", *_READINGS)
         .distinct()
     )
 
@@ -79,12 +77,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row for each document and distinct item that it holds."""
     items = staged(_item_windows(benchmark, rule))
     widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [rule.window]
-    hashes = [_window_hash(reading, width) for reading in _READINGS for width in widths]
+    place = F.col("place")
+    hashes = [_window_hash(reading, place, width) for reading in _READINGS for width in widths]
     windows = (
         with_templates(keyed_texts(docs))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
         .withColumn("window_hash", F.explode(F.array(*hashes)))
-        .withColumn("found", F.slice("words", F.col("place") + 1, rule.window))
+        .withColumn("found", F.slice("words", place + 1, rule.window))
         .select(*DOC_KEY, "place", "window_hash", "found")
     )
 
@@ -99,7 +98,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     bindings = F.zip_with("slots", "found", lambda slot, word: F.concat(slot, F.lit(" "), word))
     alignments = (
         windows.join(sized_for_join(items), "window_hash")
-        .groupBy(*pair, (F.col("place") - F.col("item_place")).alias("shift"))
+        .groupBy(*pair, (place - F.col("item_place")).alias("shift"))
         .agg(union(covered).alias("covered"), union(F.array_compact(bindings)).alias("bindings"))
     )
     values = F.array_distinct(F.transform("bindings", lambda binding: side(binding, 1)))

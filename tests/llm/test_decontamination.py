@@ -9,6 +9,7 @@ from parcelscope.llm.templates import with_templates
 from tests.llm.support import (
     ODD_ROWS,
     PASSAGE,
+    VERY_LONG,
     assert_native,
     documents,
     prose,
@@ -71,6 +72,13 @@ def test_odd_rows(spark, as_on_a_cluster):
     assert_native(decontamination._leaks(docs, items, LeakRule()))
 
 
+def test_a_line_of_a_very_long_item_is_found(spark):
+    lines = VERY_LONG.split("\n")[:1_500]
+    docs = documents(spark, [(1, lines[-1]), (2, PASSAGE)])
+    found = find_contamination(docs, benchmark(spark, [(1, "\n".join(lines))]))
+    assert rows_of(found.select("doc_id", "matched_tokens")) == [(1, 40), (2, 0)]
+
+
 def test_the_plan_flags_exactly_the_documents_that_hold_an_item(spark, medium_dir):
     def folded(name):
         rows = pq.read_table(f"{medium_dir}/{name}.parquet").select([0, 1])
