@@ -2,7 +2,8 @@
 
 Each stage takes a session, all the documents that the stage before it kept, and the folder of
 input tables. All but the last return rows of their input with its columns untouched, whatever
-those are called. An empty table passes through every stage.
+those are called. In every stage a null text is empty, a text of any length is read whole, a null id
+comes after all others, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,43 @@ from parcelscope.llm.tokenization import cut_into_pieces
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no clear language. Repeated rows stay."""
+    """Drop texts that are null, have no letter or are in no clear language. Repeated rows stay.
+
+    The model learns from the documents' own `lang`. Where that is null it is predicted like any
+    other, and if all are null, only texts without a letter go.
+    """
     return keep_identified(docs, language_model_of(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of texts that differ only in white space: the longest, then the smallest id."""
+    """Keep one row of texts that differ only in white space, and of a repeated row.
+
+    The longest stays, and of equally long ones the smallest id. Null and blank texts are all equal.
+    """
     return DigestIndex(spark).keep_new(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id, null last, of each group of near copies."""
+    """Keep one row, that with the smallest id, of each group of near copies and repeated rows.
+
+    Texts without words form one group. Rows that tie on their id go by a hash of their text.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table `benchmark`. Null texts hold none."""
+    """Drop documents that hold an item of the table `benchmark`. Repeated rows fare alike.
+
+    Null and empty texts match nothing on either side, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the pieces of every row out in sequences of 1,024 tokens. A null text is one end id."""
+    """Lay the pieces of every row, repeated or not, out in sequences of 1,024 tokens.
+
+    A null or empty text is one end id. Pieces of equal length are placed in the order read.
+    """
     return pack_best_fit(cut_into_pieces(docs, keep_ids=False))
 
 
