@@ -100,8 +100,10 @@ def publish_report(
     """
 
     def export_sheets() -> dict[str, DataFrame]:
-        first_scans = preview(raw.select("source_seq", *EXPORT_COLUMNS))
-        sheets = {"raw_preview": first_scans, "cleaning_audit": cleaning_audit(raw)}
+        # The order column alone tells where the preview ends, so the scan can skip other files.
+        last = preview(raw.select("source_seq")).agg(F.max("source_seq")).scalar()
+        first_scans = raw.where(F.col("source_seq") <= last).select("source_seq", *EXPORT_COLUMNS)
+        sheets = {"raw_preview": preview(first_scans), "cleaning_audit": cleaning_audit(raw)}
         return _publish_all(sheets, out_dir)
 
     def diagnostic_sheets() -> dict[str, DataFrame]:
