@@ -7,7 +7,8 @@ by grouping on depth: rivals for one gap have different depths, and the first in
 
 Of the pieces left without a gap, the longest open new sequences, as many to each as fit. That
 settles at least all pieces of which a sequence holds the same number, so there are at most twice
-the square root of the capacity passes, and usually under ten, however many pieces there are.
+the square root of the capacity passes, however many pieces there are. Once only short pieces wait,
+all the sequences that their volume needs are opened at once, and about ten passes usually do.
 """
 
 from functools import reduce
@@ -15,9 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.llm.staging import staged
+from parcelscope.llm.staging import staged, total
 from parcelscope.operators.ranking import with_running_totals
 
+# A piece is short if a sequence holds at least this many of its length.
+_SHORT_PER_SEQUENCE = 6
+
 
 def _sweep(waiting: DataFrame, gaps: DataFrame, longest: int, count: int) -> DataFrame:
     """The `count` waiting pieces, each with the `sequence_id` of its gap or else its `queue` place.
@@ -59,7 +63,8 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = [pieces.where(is_large).withColumn("sequence_id", 2 * F.col("piece_id"))]
     waiting, opened = pieces.where(~is_large), 0
     while True:
-        count, longest, shortest = waiting.agg(F.count("*"), F.max("size"), F.min("size")).first()
+        measures = [measure("size") for measure in (F.count, F.sum, F.max, F.min)]
+        count, volume, longest, shortest = waiting.agg(*measures).first()
         if not count:
             return reduce(DataFrame.unionByName, placed)
         gaps = (
@@ -70,10 +75,11 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
             .where(F.col("size") >= shortest)
         )
         together = capacity // longest
-        new_sequence = F.when(
-            F.col("size") * (together + 1) > capacity,
-            2 * (opened + F.expr(f"queue div {together}")) + 1,
-        )
+        new_number = F.expr(f"queue div {together}")
+        opens = F.col("size") * (together + 1) > capacity
+        if together >= _SHORT_PER_SEQUENCE:
+            opens |= new_number * capacity < volume - total(gaps, "size")
+        new_sequence = F.when(opens, 2 * (opened + new_number) + 1)
         settled = staged(
             _sweep(waiting, gaps, longest, count).select(
                 "piece_id", "size", F.coalesce("sequence_id", new_sequence).alias("sequence_id")

@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from parcelscope.llm import packing
 from parcelscope.llm.packing import assemble_sequences, pack_best_fit
 from parcelscope.llm.tokenization import Encoder, cut_into_pieces, default_tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
@@ -85,6 +87,14 @@ def test_about_as_few_sequences_as_sequential_best_fit(spark, as_on_a_cluster, s
     assert len(sequences) <= 1.005 * best_fit_decreasing(lengths, 1_024)
 
 
+def test_short_pieces_of_many_lengths_take_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_sweep", Mock(wraps=packing._sweep))
+    lengths = list(range(1, 60)) * 50
+    sequences = sequences_of(pack_best_fit(columns_of(spark, length=lengths)), 1_024)
+    assert len(sequences) <= best_fit_decreasing(lengths, 1_024) + 1
+    assert packing._sweep.call_count <= 10
+
+
 def test_lengths_that_cannot_be_packed_and_no_rows(spark):
     pieces = with_clashing_columns(columns_of(spark, length=[None, 0, 11, 10]))
     found = rows_of(pack_best_fit(pieces, capacity=10).select("length", "offset", "size"))
