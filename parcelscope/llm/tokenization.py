@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -41,25 +42,32 @@ def default_tokenizer_file() -> str:
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark each place where ASCII white space follows something that is surely not white space."""
+    """Mark the places that no token can span.
+
+    They are where ASCII white space follows something that is surely not white space, and where a
+    comma or full stop follows a small ASCII letter.
+    """
     space = is_space(data)
     # Unicode's other spaces all start with the byte C2, E1, E2 or E3.
     doubtful = space.copy()
     doubtful[1:] |= data[:-1] == 0xC2
     doubtful[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    letter, stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(",")) | (data == ord("."))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = space[1:] & ~doubtful[:-1]
+    cuts[1:-1] = (space[1:] & ~doubtful[:-1]) | (stop[1:] & letter[:-1])
     return cuts
 
 
 class Encoder:
     """Gives the ids that a tokenizer gives, several times faster where it is plain byte-level BPE.
 
-    Such a tokenizer never merges across the start of white space, so a text's ids are those of its
-    words in turn, and each distinct word has to be encoded only once.
+    Such a tokenizer never merges across the end of a word, so a text's ids are those of its words
+    in turn, and each distinct word has to be encoded only once.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark gives each task one core, which the tokenizer's own threads would only fight over.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -79,17 +87,16 @@ class Encoder:
 
     @staticmethod
     def _is_plain(token: dict) -> bool:
-        content = token["content"]
-        strips = token["lstrip"] or token["rstrip"]
-        return not strips and content.isascii() and content.split() == [content]
+        minds_neighbours = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not minds_neighbours and not re.search(r"[^!-~]|[,.]", token["content"])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
+        self._numbers: dict[str, int] = {}
         self._ids, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [encode(text).ids for text in texts.to_pylist()]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encode([text])[0].ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
 
     def _learn(self, words: pa.Array) -> None:
@@ -106,17 +113,18 @@ class Encoder:
         """The ids of all texts end to end, and their offsets."""
         if not self._by_word:
             return self._encode_each(texts)
-        if len(self._words) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
+        if len(self._numbers) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         data, offsets = unpack_texts(texts)
         is_cut = _word_cuts(data)
         is_cut[offsets] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        numbered = pa.concat_arrays([self._words, pack_texts(data, cuts)]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._learn(self._words[known:])
+        cuts, seen, known = np.flatnonzero(is_cut), self._numbers, len(self._numbers)
+        words = pack_texts(data, cuts).dictionary_encode()
+        distinct = np.asarray(words.dictionary)
+        numbers = np.array([seen.setdefault(word, len(seen)) for word in distinct], np.int64)
+        self._learn(words.dictionary.filter(numbers >= known))
 
-        word = numbered.indices.to_numpy()[known:]
+        word = numbers[words.indices.to_numpy()]
         starts = self._bounds[word]
         counts = self._bounds[word + 1] - starts
         return self._ids[ranges(starts, counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
