@@ -8,7 +8,7 @@ from parcelscope.operators.joins import join_groups, join_summary
 from parcelscope.operators.measures import failure_counts
 from parcelscope.schema import PAIR
 from parcelscope.session import partition_count
-from parcelscope.workspace import settle, stage
+from parcelscope.workspace import settle
 
 _PASSES_PER_CHECKPOINT = 5
 
@@ -33,15 +33,24 @@ def _fit_compact(pools: DataFrame, passes: int) -> DataFrame:
     return pools
 
 
+def _scaled_by_region(pools: DataFrame, fit: DataFrame, factor: Column) -> DataFrame:
+    """`pools` with `fitted` multiplied by `factor`, an aggregate of the region's rows in `fit`."""
+    scaled = join_summary(pools, fit.groupBy("region").agg(factor.alias("factor")), ["region"])
+    return scaled.withColumn("fitted", F.col("fitted") * F.col("factor"))
+
+
 def _fit_spread(pools: DataFrame, passes: int) -> DataFrame:
-    """The same passes for a larger table, without bringing a region's rows together."""
+    """The same passes for a larger table, without bringing a region's rows together.
+
+    The carriers' factors follow from the regions', so a pass stores only one number per region.
+    """
     by_carrier = _rescaled("local", "pool")
-    factor = _fraction(F.sum("observed"), F.sum("fitted")).alias("factor")
-    for _ in range(passes):
-        pools = stage(pools.withColumn("fitted", by_carrier))
-        scaled = join_summary(pools, pools.groupBy("region").agg(factor), ["region"])
-        pools = scaled.withColumn("fitted", F.col("fitted") * F.col("factor")).drop("factor")
-    return pools
+    correction = _fraction(F.sum("observed"), F.sum("fitted"))
+    fit = pools.withColumns({"factor": F.lit(1.0), "fitted": by_carrier})
+    for _ in range(passes - 1):
+        scaled = _scaled_by_region(pools, fit, F.max("factor") * correction)
+        fit = scaled.withColumn("fitted", by_carrier)
+    return _scaled_by_region(fit.drop("factor"), fit, correction).drop("factor")
 
 
 def carrier_region_effects(deliveries: DataFrame, passes: int = 25) -> DataFrame:
@@ -66,7 +75,7 @@ def carrier_region_effects(deliveries: DataFrame, passes: int = 25) -> DataFrame
             F.sum("total_deliveries").cast("double").alias("fitted"),
         )
     )
-    fit = _fit_compact if partition_count(pools) == 1 else _fit_spread
+    fit = _fit_spread if passes and partition_count(pools) != 1 else _fit_compact
 
     share = F.when(local, _fraction(F.col("failures"), F.col("observed"))).otherwise(1.0)
     expected = F.col("fitted") * share
