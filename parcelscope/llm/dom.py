@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -38,6 +39,18 @@ _CUE_WORDS = {
 }
 CUES = tuple(_CUE_WORDS)
 
+# What is run together with a cue word in names such as `sitefooter` and `adbox`.
+_AFFIXES = re.compile(
+    "^(?:top|bottom|left|right|site|page|main|user|reader)"
+    "|(?:box|bar|list|area|slot|unit|block|wrap|wrapper|container|section)$"
+)
+
+# An inset is an inline element that is no part of the text around it. Players always are, as their
+# text only stands in for them. Phrases and custom elements are if they bear one of these cues.
+_PLAYERS = {"video", "audio", "canvas", "object"}
+_PHRASES = {"span", "a", "ins", "small", "font", "b", "strong", "i", "em"}
+_INSET_CUES = ("notice", "advert", "hidden")
+
 # Elements whose content is never part of the page's text.
 _OPAQUE = "script style title textarea template noscript iframe svg".split()
 
@@ -55,7 +68,8 @@ _SELF_ENDING = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 _KIND_OF = {tag: KINDS.index(kind) for kind, tags in _BLOCK_TAGS.items() for tag in tags.split()}
 _CUE_OF = {word: 1 << CUES.index(cue) for cue, own in _CUE_WORDS.items() for word in own.split()}
-_TEXT, _CONTROL = KINDS.index("text"), KINDS.index("control")
+_TEXT, _BOX, _CONTROL = map(KINDS.index, ("text", "box", "control"))
+_INSET = sum(1 << CUES.index(cue) for cue in _INSET_CUES)
 
 # Whatever starts to match runs on to its end or to the page's, so the search stays linear.
 _MARKUP = re.compile(
@@ -112,23 +126,51 @@ class Trees(NamedTuple):
         return found
 
 
+@lru_cache(maxsize=4096)
+def _word_cue(word: str) -> int:
+    return _CUE_OF.get(word) or _CUE_OF.get(_AFFIXES.sub("", word), 0)
+
+
+def _name_cues(names: str) -> int:
+    return sum({_word_cue(word.lower()) for word in _WORD.findall(names)})
+
+
 def _attribute_cues(attributes: str) -> int:
     cues = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            for word in _WORD.findall(value):
-                cues |= _CUE_OF.get(word.lower(), 0)
+        # A longer label is prose about the element rather than a name for it.
+        is_short_label = name == "aria-label" and value.count(" ") < 2
+        if name in ("class", "id", "role", "itemprop") or is_short_label:
+            cues |= _name_cues(value)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             cues |= _CUE_OF["hidden"]
     return cues
 
 
+def _inline_cues(tag: str, attributes: str) -> int:
+    """The cues that earn an inline or custom element a node of its own; 0 if it gets none."""
+    if tag in _PLAYERS:
+        return _CUE_OF["hidden"]
+    if "-" in tag:
+        return _name_cues(tag) | _attribute_cues(attributes)
+    return _attribute_cues(attributes) & _INSET if attributes and tag in _PHRASES else 0
+
+
+class _Open(NamedTuple):
+    """An element not yet ended. An inset lies in the `block` whose text it `interrupted`."""
+
+    tag: str
+    node: int
+    block: str
+    interrupted: tuple[list[str], int, int] | None = None
+
+
 class _Reader:
     """Appends the nodes of one page to `nodes`, each a list in the order of `Trees`' fields."""
 
     def __init__(self, nodes: list[list]) -> None:
-        self._nodes, self._open, self._open_tags = nodes, [("", len(nodes))], Counter()
+        self._nodes, self._open, self._open_tags = nodes, [_Open("", len(nodes), "")], Counter()
         self._pieces, self._in_link, self._link_chars, self._inline_tags = [], False, 0, 0
         nodes.append([len(nodes), 0, KINDS.index("page"), 0, 0, 0, ""])
 
@@ -141,20 +183,24 @@ class _Reader:
             is_end, tag, attributes = found.groups("")
             tag = tag.lower()
             if tag in _KIND_OF:
-                self._end_block()
                 if is_end or tag == "hr":
+                    self._end_block()
                     self._close(tag)
                 else:
-                    self._start(tag, attributes)
+                    self._start(tag, _CUE_OF.get(tag, 0) | _attribute_cues(attributes))
             elif tag in _END_OF and not is_end and not (tag == "svg" and attributes.endswith("/")):
                 position = _END_OF[tag].search(html, position).end()
             elif tag == "br":
                 self._pieces.append(" ")
             elif tag:
-                self._inline_tags += not is_end
+                if is_end and self._open_tags[tag]:
+                    self._close(tag)
+                elif is_end or attributes.endswith("/"):
+                    self._inline_tags += not is_end
+                else:
+                    self._start_inline(tag, _inline_cues(tag, attributes))
                 self._in_link = not is_end if tag == "a" else self._in_link
         self._add_text(html[position:])
-        self._end_block()
         while self._open:
             self._pop()
 
@@ -172,14 +218,33 @@ class _Reader:
             self._pieces, self._link_chars = [], 0
         self._inline_tags = 0
 
-    def _start(self, tag: str, attributes: str) -> None:
-        kind, closes = _KIND_OF[tag], _CLOSES.get(tag, ())
-        while (top := self._open[-1][0]) in closes or (top in _SELF_ENDING and kind != _CONTROL):
+    def _start(self, tag: str, cues: int) -> None:
+        self._end_block()
+        closes, is_control = _CLOSES.get(tag, ()), _KIND_OF.get(tag) == _CONTROL
+        while (top := self._open[-1].block) in closes or (top in _SELF_ENDING and not is_control):
             self._pop()
-        cues = _CUE_OF.get(tag, 0) | (_attribute_cues(attributes) if attributes else 0)
-        self._nodes.append([self._open[-1][1], 0, kind, cues, 0, 0, ""])
-        self._open.append((tag, len(self._nodes) - 1))
-        self._open_tags[tag] += 1
+        self._push(_Open(tag, len(self._nodes), tag), cues)
+
+    def _start_inline(self, tag: str, cues: int) -> None:
+        """Open an inset, a custom element whose name tells its part, or else nothing.
+
+        Namesakes inside either become insets too, so that each end tag finds its own start.
+        """
+        block = self._open[-1].block
+        if cues and not cues & _INSET and block not in _SELF_ENDING:
+            self._start(tag, cues)
+        elif cues & _INSET or self._open_tags[tag]:
+            interrupted = self._pieces, self._link_chars, self._inline_tags
+            self._pieces, self._link_chars, self._inline_tags = [], 0, 0
+            self._push(_Open(tag, len(self._nodes), block, interrupted), cues)
+        else:
+            self._inline_tags += 1
+
+    def _push(self, element: _Open, cues: int) -> None:
+        kind = _KIND_OF.get(element.tag, _BOX)
+        self._nodes.append([self._open[-1].node, 0, kind, cues, 0, 0, ""])
+        self._open.append(element)
+        self._open_tags[element.tag] += 1
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, and all that were left open inside it."""
@@ -189,16 +254,20 @@ class _Reader:
             self._pop()
 
     def _pop(self) -> None:
-        tag, node = self._open.pop()
+        self._end_block()
+        tag, node, _, interrupted = self._open.pop()
         self._open_tags[tag] -= 1
         self._nodes[node][1] = len(self._nodes)
+        if interrupted:
+            self._pieces, self._link_chars, self._inline_tags = interrupted
 
 
 def parse_pages(pages: Iterable[str]) -> Trees:
     """The trees of one or more pages.
 
     Character references are decoded and white space, line breaks included, is squeezed to single
-    spaces. Elements left open end with their parent, and stray end tags are ignored.
+    spaces. Elements left open end with their parent, and stray end tags are ignored. An advert,
+    notice, player or hidden phrase inside a block gets its own node and leaves the block whole.
     """
     nodes: list[list] = []
     for html in pages:

@@ -60,8 +60,11 @@ def model(spark):
         ("<svg/>a<svg><text>b</text></svg>c<script>never closed", ["ac"]),
         ("a<div class='never closed", ["a"]),
         (f"&#{'9' * 5_000};", ["\N{REPLACEMENT CHARACTER}"]),
+        ("<p>a <span class=ad>x<span>y</span>z</span> b", ["y", "xz", "a b"]),
+        ("<p>a <span hidden>x<p>b <img class=ad>c <my-word>d</my-word>", ["x", "a", "b c d"]),
+        ("<pre>a <span class=comment># b</span></pre><video/>c", ["a # b", "c"]),
     ],
-    ids=range(6),
+    ids=range(9),
 )
 def test_sloppy_markup(page, blocks):
     assert list(filter(None, parse_pages([page]).text)) == blocks
@@ -93,6 +96,24 @@ def test_hand_written_layouts(model):
     assert main_texts(PAGES, model) == [expected] * len(PAGES)
 
 
+@pytest.mark.parametrize(
+    "inside, between",
+    [
+        ("<span style='display:none'>{}</span>", ""),
+        ("<span class=sponsored>{}</span>", ""),
+        ("", "<ins class=advert>{}</ins>"),
+        ("", "<ad-slot>{}</ad-slot>"),
+        ("", "<comment-list><p>{}</p></comment-list>"),
+        ("", "<div aria-label=Advertisement>{}</div>"),
+        ("", "<video src=clip>{}</video>"),
+        ("", "<div class=adbox>{}</div>"),
+    ],
+)
+def test_furniture_within_the_article_goes_and_leaves_paragraphs_whole(model, inside, between):
+    page = f"<article><p>{FIRST} {inside} end</p>{between}<p>{SECOND}</article>".format(CHATTER)
+    assert main_texts([page], model) == [f"{FIRST} end\n\n{SECOND}"]
+
+
 def test_held_out_layouts(model):
     unseen = [example_page(number) for number in range(10_000, 10_300)]
     wanted = sum(map(is_article_text, parse_pages(unseen).text))
