@@ -95,6 +95,11 @@ def test_short_pieces_of_many_lengths_take_few_passes(spark, monkeypatch):
     assert packing._sweep.call_count <= 10
 
 
+def test_a_gap_shrinks_from_pass_to_pass(spark):
+    packed = pack_best_fit(columns_of(spark, length=[51, 40, 40, 40, 15, 12, 9]), capacity=100)
+    assert sequences_of(packed, 100) == [[12], [40, 40, 15], [51, 40, 9]]
+
+
 def test_lengths_that_cannot_be_packed_and_no_rows(spark):
     pieces = with_clashing_columns(columns_of(spark, length=[None, 0, 11, 10]))
     found = rows_of(pack_best_fit(pieces, capacity=10).select("length", "offset", "size"))
