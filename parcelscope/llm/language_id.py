@@ -13,6 +13,7 @@ from parcelscope.functions.randomness import DEFAULT_SEED, random_bits, random_f
 from parcelscope.llm import gru
 from parcelscope.llm.batches import owners_of, ranges, slices, unpack_texts
 from parcelscope.llm.documents import or_empty
+from parcelscope.llm.memory import release_memory
 from parcelscope.llm.staging import staged
 from parcelscope.operators.joins import sized_for_join
 
@@ -24,7 +25,7 @@ _WINDOW_BYTES, _WINDOWS_AT_ONCE = 256, 1024
 # Training sees crops of up to this many bytes, so many at a time.
 _CROP_BYTES, _CROPS_AT_ONCE = 48, 96
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
@@ -95,7 +96,9 @@ class LanguageModel:
         @F.arrow_udf("lang_pred string, score double")
         def label_all(texts: pa.Array) -> pa.Array:
             parts = slices(pa.table({"text": texts}).to_batches(), "text", _TEXT_BYTES_AT_ONCE)
-            return pa.concat_arrays([label(part["text"]) for part in parts])
+            found = pa.concat_arrays([label(part["text"]) for part in parts])
+            release_memory()
+            return found
 
         # The mark keeps the optimiser from running the network once for each field that is used.
         return label_all.asNondeterministic()(or_empty(text))

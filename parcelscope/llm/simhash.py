@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelscope.llm.batches import owners_of, ranges, slices, split_words
 from parcelscope.llm.documents import DOC_KEY, id_of, keep_listed_once, keyed_texts
 from parcelscope.llm.hamming_links import hamming_links
+from parcelscope.llm.memory import releasing_memory
 from parcelscope.llm.staging import staged
 from parcelscope.operators.components import connected_components
 from parcelscope.operators.joins import join_spread
@@ -20,6 +21,8 @@ from parcelscope.operators.joins import join_spread
 # The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
 _HASH_SEED = 42
 
+_TEXT_BYTES_AT_ONCE = 256 << 10
+
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """For each text, the bits that more than half of its shingles' XXH64 hashes have set."""
@@ -41,8 +44,9 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > counts[:, None]).view("<i8")
 
 
+@releasing_memory
 def _fingerprint_all(batches, shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for docs in slices(batches, "text"):
+    for docs in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
         found = pa.array(fingerprints(docs["text"], shingle_words))
         yield docs.select(DOC_KEY).append_column("fingerprint", found)
 

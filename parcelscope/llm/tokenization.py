@@ -1,6 +1,5 @@
 """Turning documents into token ids and cutting them into pieces that fit a sequence."""
 
-import json
 import os
 import re
 import zlib
@@ -11,9 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from parcelscope.llm.batches import (
     is_space,
@@ -26,11 +27,12 @@ from parcelscope.llm.batches import (
     unpack_texts,
 )
 from parcelscope.llm.documents import or_empty
+from parcelscope.llm.memory import releasing_memory
 
 # A task forgets the words it has seen once they number this many or have this many ids.
-_REMEMBERED_WORDS, _REMEMBERED_IDS = 1 << 20, 1 << 23
+_REMEMBERED_WORDS, _REMEMBERED_IDS = 1 << 19, 1 << 22
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -71,27 +73,28 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter((len(token or "") for token in tokens), np.int64)
         self._by_word = (
-            parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and all(map(self._is_plain, parts["added_tokens"]))
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and all(map(self._is_plain, added.values()))
+            and self._token_bytes.all()
         )
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # With one allocator, Arrow reuses the memory that NumPy and the tokenizer have freed.
+        self._pool = pa.system_memory_pool()
         self._forget()
 
     @staticmethod
-    def _is_plain(token: dict) -> bool:
-        minds_neighbours = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not minds_neighbours and not re.search(r"[^!-~]|[,.]", token["content"])
+    def _is_plain(token: AddedToken) -> bool:
+        minds_neighbours = token.lstrip or token.rstrip or token.single_word
+        return not minds_neighbours and not re.search(r"[^!-~]|[,.]", token.content)
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        self._words = pa.array([], pa.string())
         self._ids, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,28 +111,37 @@ class Encoder:
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
+        self._words = pa.concat_arrays([self._words, words], self._pool)
+
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each of these words among the known ones, which the new ones first join."""
+        places = pc.index_in(self._words, distinct, memory_pool=self._pool)
+        numbers = np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        is_new = numbers < 0
+        numbers[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(distinct.filter(is_new))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         if not self._by_word:
             return self._encode_each(texts)
-        if len(self._numbers) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
+        if len(self._words) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         data, offsets = unpack_texts(texts)
         is_cut = _word_cuts(data)
         is_cut[offsets] = True
-        cuts, seen, known = np.flatnonzero(is_cut), self._numbers, len(self._numbers)
-        words = pack_texts(data, cuts).dictionary_encode()
-        distinct = np.asarray(words.dictionary)
-        numbers = np.array([seen.setdefault(word, len(seen)) for word in distinct], np.int64)
-        self._learn(words.dictionary.filter(numbers >= known))
+        cuts = np.flatnonzero(is_cut)
+        words = pc.dictionary_encode(pack_texts(data, cuts), memory_pool=self._pool)
 
-        word = numbers[words.indices.to_numpy()]
+        word = self._numbers_of(words.dictionary)[words.indices.to_numpy()]
         starts = self._bounds[word]
         counts = self._bounds[word + 1] - starts
         return self._ids[ranges(starts, counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
 
 
+@releasing_memory
 def _cut_all(
     batches, definition: Broadcast, capacity: int, end_id: int, keep_ids: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from parcelscope.llm import packing
+from parcelscope.llm import packing, tokenization
 from parcelscope.llm.packing import assemble_sequences, pack_best_fit
 from parcelscope.llm.tokenization import Encoder, cut_into_pieces, default_tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
@@ -55,6 +55,15 @@ def test_the_encoder_gives_the_tokenizer_s_ids(name):
         assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
 
 
+def test_the_encoder_gives_the_same_ids_after_forgetting_its_words(monkeypatch):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 3)
+    definition = Path(default_tokenizer_file()).read_text("utf-8")
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    for text in ["one two", "one two", "", "two one three four", "four three"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+    assert encoder._words.to_pylist() == ["four", " three"]
+
+
 def test_odd_documents_are_cut_packed_and_assembled_whole(spark):
     rows = [*ODD_ROWS, (7, " a" * 1_023), (8, " a" * 1_024), (9, " a" * 2_047)]
     tokenizer, expected = Tokenizer.from_file(default_tokenizer_file()), []
