@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelscope.llm.staging import staged
+from parcelscope.operators.joins import sized_for_join
+
 # What a null id is compared as.
 NO_ID = 2**63 - 1
 
@@ -49,13 +52,22 @@ def drop_listed(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _keyed_rows(docs).join(keys.select(DOC_KEY), DOC_KEY, "left_anti").select("row.*")
 
 
-def keep_listed_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `DOC_KEY` among `keys`.
+def keep_listed_once(docs: DataFrame, all_keys: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of `docs` for each `DOC_KEY` among `keys`, given the key of every row in `all_keys`.
 
-    Of rows that repeat id and text, the one whose other columns come first as text stays. Each
-    task thins out its own repeats before the shuffle.
+    Usually few rows go, so it is their keys that meet the texts, which are not shuffled as long as
+    those measure small. Of rows that repeat id and text, the one whose other columns come first as
+    text stays. That takes a shuffle, before which each task thins out its own repeats.
     """
-    others = F.col("row").dropFields("text").cast("string")
-    place = F.row_number().over(Window.partitionBy(*DOC_KEY).orderBy(others))
-    distinct = _keyed_rows(docs).withColumn("place", place).where(F.col("place") == 1)
-    return distinct.join(keys.select(DOC_KEY), DOC_KEY, "left_semi").select("row.*")
+    listed = keys.select(*DOC_KEY, F.lit(True).alias("listed"))
+    copies = all_keys.groupBy(*DOC_KEY).count().join(listed, DOC_KEY, "left")
+    goes, repeats = F.col("listed").isNull(), F.col("count") > 1
+    exceptions = staged(copies.where(goes | repeats))
+
+    rows = _keyed_rows(docs)
+    if not exceptions.where(repeats).isEmpty():
+        others = F.col("row").dropFields("text").cast("string")
+        place = F.row_number().over(Window.partitionBy(*DOC_KEY).orderBy(others))
+        rows = rows.withColumn("place", place).where(F.col("place") == 1)
+    unlisted = sized_for_join(exceptions.where(goes).select(DOC_KEY))
+    return rows.join(unlisted, DOC_KEY, "left_anti").select("row.*")

@@ -82,8 +82,8 @@ class DigestIndex:
 
     def keep_new(self, docs: DataFrame) -> DataFrame:
         """`add` the batch and return the rows that stay, a repeated row only once."""
-        _, groups = self._enter(docs)
-        return keep_listed_once(docs, groups.select("keeper.*"))
+        digests, groups = self._enter(docs)
+        return keep_listed_once(docs, digests, groups.select("keeper.*"))
 
     def _enter(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         text = or_empty("text")

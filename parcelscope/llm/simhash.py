@@ -90,5 +90,5 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """One row of each of the `near_duplicate_groups`: the smallest id, ties by the text's hash."""
-    _, leaders = _components(docs, shingle_words, max_distance)
-    return keep_listed_once(docs, leaders.select("leader.*"))
+    members, leaders = _components(docs, shingle_words, max_distance)
+    return keep_listed_once(docs, members, leaders.select("leader.*"))

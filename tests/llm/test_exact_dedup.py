@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from parcelscope.llm import plans
 from parcelscope.llm.exact_dedup import DigestIndex
+from parcelscope.operators import joins
 from tests.llm.support import ODD_ROWS, assert_matches_its_sql, documents, rank_of, words_of
 from tests.support import data_files, grouped, physical_plan, rows_of
 
@@ -39,6 +40,16 @@ def test_the_filter_keeps_a_repeated_row_once_and_all_columns(spark):
     assert rows_of(kept.select("doc_id")) == [(-5,), (3,), (4,), (4,), (2**40,), (None,)]
 
 
+def test_the_filter_shuffles_texts_only_if_many_go(spark, as_on_a_cluster, monkeypatch):
+    kept = DigestIndex(spark).keep_new(documents(spark, TIES))
+    assert "hashpartitioning" not in physical_plan(kept)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    shuffled = DigestIndex(spark).keep_new(documents(spark, TIES))
+    assert "Broadcast" not in physical_plan(shuffled)
+    for found in (kept, shuffled):
+        assert rows_of(found.select("doc_id")) == [(12,), (14,), (15,)]
+
+
 def test_later_batches_meet_a_reopened_index_without_shuffling_it(spark, tmp_path):
     folder = tmp_path / "an index's folder"
     DigestIndex(spark, str(folder), buckets=4).add(documents(spark, [(5, "old"), (6, "older")]))
