@@ -1,8 +1,9 @@
 """Finding documents that hold benchmark items, even with other numbers, names or units.
 
 Items and documents are reduced to templates, and windows of their tokens are joined by hash. The
-windows that line up at one shift make an alignment. It counts only if its slots are consistent:
-where the item repeats a value, the document must repeat its own. All of it runs in the JVM.
+windows that line up at one shift make an alignment. Those copied word for word always count. Those
+with changed slots count only if the alignment is consistent: where the item repeats a value, the
+document must repeat its own. All of it runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -93,22 +94,30 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def side(binding: Column, count: int) -> Column:
         return F.substring_index(binding, " ", count)
 
+    def changed(bindings: Column) -> Column:
+        return F.exists(bindings, lambda binding: side(binding, 1) != side(binding, -1))
+
     pair = [*DOC_KEY, "item_key", "item_id", "needed"]
     covered = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
     bindings = F.zip_with("slots", "found", lambda slot, word: F.concat(slot, F.lit(" "), word))
     alignments = (
         windows.join(sized_for_join(items), "window_hash")
+        .withColumn("bindings", F.array_compact(bindings))
         .groupBy(*pair, (place - F.col("item_place")).alias("shift"))
-        .agg(union(covered).alias("covered"), union(F.array_compact(bindings)).alias("bindings"))
+        .agg(
+            union(covered).alias("covered"),
+            union(F.when(~changed(F.col("bindings")), covered)).alias("copied"),
+            union(F.col("bindings")).alias("bindings"),
+        )
     )
     values = F.array_distinct(F.transform("bindings", lambda binding: side(binding, 1)))
-    changed = F.exists("bindings", lambda binding: side(binding, 1) != side(binding, -1))
+    consistent = F.size(values) >= rule.min_consistency * F.size("bindings")
+    counted = F.when(consistent, F.col("covered")).otherwise(F.col("copied"))
     return (
-        alignments.where(F.size(values) >= rule.min_consistency * F.size("bindings"))
-        .groupBy(*pair)
+        alignments.groupBy(*pair)
         .agg(
-            F.size(union(F.col("covered"))).alias("matched_tokens"),
-            F.bool_or(changed).alias("reparameterised"),
+            F.size(union(counted)).alias("matched_tokens"),
+            F.bool_or(consistent & changed(F.col("bindings"))).alias("reparameterised"),
         )
         .where(F.col("matched_tokens") >= F.col("needed"))
     )

@@ -48,7 +48,10 @@ def test_what_counts_as_a_leak(spark):
         " ".join(ORIGINAL.split()[5:17]): None,
         changed: (0, True),
         f"{changed} {ORIGINAL}": (0, True),
-        QUESTION.format("Chloé", "Dev", 3, 5, "miles", "Eli", "Fay", 7): None,
+        # Inconsistent names: a leak while 18 tokens are still copied word for word, else none.
+        QUESTION.format("Chloé", "Dev", 3, 5, "miles", "Eli", "Fay", 7): (0, False),
+        QUESTION.format("Chloé", "Dev", 4, 5, "miles", "Eli", "Fay", 7): None,
+        QUESTION.format("Chloé", "Dev", "twelve", 4.5, "km", "Eli", "Fay", 2): None,
         "How far is 26 miles exactly?": (7, True),
         "How far is 26 litres exactly?": None,
         "Quiz: Which gas do plants take in? Discuss.": (2, False),
@@ -60,6 +63,16 @@ def test_what_counts_as_a_leak(spark):
     assert [row[2:] if row[1] else None for row in verdicts] == list(cases.values())
 
 
+def test_copied_sentences_count_whatever_sentence_follows(spark):
+    copied = "The ferry leaves the harbour at dawn. Most passengers sleep until it reaches the bay."
+    items = benchmark(spark, [(1, f"{copied} The captain asks who stayed awake.")])
+    texts = [copied, f"{copied} Our story starts here.", "The ferry leaves the harbour at dawn. So"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_contamination(docs, items).select("doc_id", "matched_tokens", "reparameterised")
+    assert rows_of(found) == [(0, 15, False), (1, 15, False), (2, 0, False)]
+    assert rows_of(drop_contaminated(docs, items).select("doc_id")) == [(2,)]
+
+
 def test_odd_rows(spark, as_on_a_cluster):
     docs, items = documents(spark, ODD_ROWS), benchmark(spark, ITEMS)
     found = rows_of(find_contamination(docs, items).select("doc_id", "matched_tokens"))
