@@ -16,7 +16,8 @@ from parcelscope.llm.staging import staged
 from parcelscope.llm.templates import is_placeholder, with_templates
 from parcelscope.operators.joins import sized_for_join
 
-_READINGS = ("template", "caseless")
+_TEMPLATES, _LITERAL = ("template", "caseless"), ("words",)
+_READINGS = _TEMPLATES + _LITERAL
 
 
 @dataclass(frozen=True)
@@ -24,10 +25,11 @@ class LeakRule:
     """When a document counts as holding an item.
 
     Matching windows of `window` tokens must cover `min_tokens` of the item, or `min_share` of it if
-    that is fewer. An item shorter than a window must match whole. A window says nothing, and is
-    left out, unless it has `min_words` tokens that are not slots and one more token of any kind. An
-    alignment's consistency is the number of distinct values in the item's slots, over the number
-    of distinct replacements that the document makes for them.
+    that is fewer. An item shorter than a window must match whole, and one of `min_words` tokens or
+    fewer never matches. A window with fewer than `min_words` tokens that are not slots says nothing
+    as a template, so it matches only word for word. An alignment's consistency is the number of
+    distinct values in the item's slots, over the number of distinct replacements that the document
+    makes for them.
     """
 
     window: int = 8
@@ -42,15 +44,18 @@ def _window_hash(reading: str, start: Column | int, width: int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The telling windows of each distinct item, under both readings."""
+    """Every window of each distinct item: as its telling templates, or else as its own words."""
 
     def window_at(place: Column) -> Column:
-        cuts = [F.slice(name, place + 1, rule.window).alias(name) for name in ("words", *_READINGS)]
+        cuts = [F.slice(name, place + 1, rule.window).alias(name) for name in _READINGS]
         return F.struct(place.alias("item_place"), *cuts)
 
     def slot_value(token: Column, word: Column) -> Column:
         return F.when(is_placeholder(token), word)
 
+    def telling(reading: str) -> Column:
+        return F.size(F.filter(reading, lambda token: ~is_placeholder(token))) >= rule.min_words
+
     items = benchmark.groupBy(or_empty("text").alias("text")).agg(F.min("item_id").alias("item_id"))
     size = F.size("words")
     places = F.sequence(F.lit(0), F.greatest(size - rule.window, F.lit(0)))
@@ -63,23 +68,33 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     widths = range(rule.min_words + 1, rule.window + 1)
     hashes = [F.when(size == width, _window_hash("reading", 0, width)) for width in widths]
-    n_words = F.size(F.filter("reading", lambda token: ~is_placeholder(token)))
+    readings = F.when(F.col("literal"), F.array(*_LITERAL)).otherwise(F.array(*_TEMPLATES))
     slots = F.zip_with("template", "words", slot_value)
     return (
-        windows.withColumn("reading", F.explode(F.array(*_READINGS)))
-        .where(size.isin(*widths) & (n_words >= rule.min_words))
+        windows.withColumn("literal", ~telling("caseless"))
+        .withColumn("reading", F.explode(readings))
+        .where(size.isin(*widths) & telling("reading"))
         .withColumns({"window_hash": F.coalesce(*hashes), "width": size, "slots": slots})
-        .drop("words", "reading", *_READINGS)
+        .drop("reading", *_READINGS)
         .distinct()
     )
 
 
+def _probes(items: DataFrame) -> list[tuple[str, int]]:
+    """The readings and widths under which a document can meet one of the items' windows."""
+    return [
+        (reading, width)
+        for literal, width in sorted(items.select("literal", "width").distinct().collect())
+        for reading in (_LITERAL if literal else _TEMPLATES)
+    ]
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row for each document and distinct item that it holds."""
     items = staged(_item_windows(benchmark, rule))
-    widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [rule.window]
+    probes = _probes(items) or [("words", rule.window)]
     place = F.col("place")
-    hashes = [_window_hash(reading, place, width) for reading in _READINGS for width in widths]
+    hashes = [_window_hash(reading, place, width) for reading, width in probes]
     windows = (
         with_templates(keyed_texts(docs))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))

@@ -73,6 +73,22 @@ def test_copied_sentences_count_whatever_sentence_follows(spark):
     assert rows_of(drop_contaminated(docs, items).select("doc_id")) == [(2,)]
 
 
+def test_items_of_mostly_numbers_are_found_word_for_word(spark):
+    tokens = {
+        "Find the median of 12, 45, 7, 23, 56, 89, 34, 18, 91, 66": 14,
+        "What is 1234 + 5678?": 4,
+        "Convert 72 km to miles": 5,
+        "17 * 3 - 9 = 42": 4,
+    }
+    copies = {f"Try this. {item.upper()} Good luck!": size for item, size in tokens.items()}
+    others = ["Find the median of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10", "What is 1234 + 8765?"]
+    cases = tokens | copies | dict.fromkeys([*others, "Convert 72 miles to km"], 0)
+    docs, items = documents(spark, list(enumerate(cases))), benchmark(spark, [*enumerate(tokens)])
+    found = find_contamination(docs, items).select("doc_id", "matched_tokens", "reparameterised")
+    assert rows_of(found) == [(n, size, False) for n, size in enumerate(cases.values())]
+    assert rows_of(drop_contaminated(docs, items).select("doc_id")) == [(8,), (9,), (10,)]
+
+
 def test_odd_rows(spark, as_on_a_cluster):
     docs, items = documents(spark, ODD_ROWS), benchmark(spark, ITEMS)
     found = rows_of(find_contamination(docs, items).select("doc_id", "matched_tokens"))
