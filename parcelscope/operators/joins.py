@@ -25,6 +25,9 @@ _PROBE_HITS = 100
 
 _BYTES_PER_FIELD = 16
 
+# The share of rows from which the size of a large table is judged.
+_SIZE_PROBE_FRACTION = 0.01
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -114,6 +117,12 @@ def _measured_bytes(stored: DataFrame) -> int:
     return stored.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def probed_bytes(df: DataFrame) -> int:
+    """About how much room the rows of a large table take uncompressed, for sizing its tasks."""
+    probe = df.toDF(*[f"_{place}" for place in range(len(df.columns))])
+    return int(_measured_bytes(probe.sample(_SIZE_PROBE_FRACTION, seed=0)) / _SIZE_PROBE_FRACTION)
+
+
 def sized_for_join(stored: DataFrame) -> DataFrame:
     """A stored table, to be broadcast if it measures small and to be shuffled otherwise.
 

@@ -9,10 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnLike, as_column, holds
-from parcelscope.operators.joins import join_spread
+from parcelscope.operators.joins import hot_key_test, join_spread, probed_bytes
+from parcelscope.session import planned_bytes, shuffle_partitions
 
 PREVIEW_ROWS = 150
 
+# About how many uncompressed bytes of a large table one task is given to sort.
+SORT_TASK_BYTES = 128 * 1024 * 1024
+
+# Rows are taken to need this many times the room that they have in their files.
+_FILE_EXPANSION = 4
+
 
 def require_columns(available: Collection[str], required: Collection[str]) -> None:
     """Raise `ValueError`, naming them all, if required columns are absent. Case is ignored."""
@@ -49,16 +56,47 @@ def preview(df: DataFrame, n: int = PREVIEW_ROWS, order_by: ColumnLike = "source
     return df.orderBy(order_by).limit(n)
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike]) -> DataFrame:
-    """Keep the first row of each key in the order given.
+def _first_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike]) -> DataFrame:
+    """The first row of each key.
 
-    Spark applies the limit of one row per key before the shuffle as well as after it, so a key
-    with very many copies sends one row from each task.
+    Unless `df` is already dealt out by key, Spark sorts each of its partitions whole and keeps one
+    row per key before the shuffle too, so a key with very many copies sends one row from each task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _sort_tasks(df: DataFrame, task_bytes: int) -> int:
+    """The number of tasks that `df` fills. A table that is plainly small is not probed."""
+    if _FILE_EXPANSION * planned_bytes(df) <= task_bytes:
+        return 1
+    return probed_bytes(df) // task_bytes + 1
+
+
+def deduplicate(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnLike],
+    task_bytes: int = SORT_TASK_BYTES,
+) -> DataFrame:
+    """Keep the first row of each key in the order given.
+
+    A large table is dealt out by key before it is sorted, to as many tasks as give each about
+    `task_bytes` at most, so a task's memory does not grow with the table. Only the rows of hot
+    keys are sorted and thinned where they lie. The probes for size and hot keys never change which
+    rows stay, but they read `df` during the call: store it first if it is costly to compute.
+    """
+    needed = _sort_tasks(df, task_bytes) if keys else 1
+    if needed == 1:
+        return _first_rows(df, keys, order_by)
+
+    is_hot = hot_key_test(df, keys)
+    if is_hot is not None:
+        df = df.where(~is_hot).unionByName(_first_rows(df.where(is_hot), keys, order_by))
+    tasks = max(needed, shuffle_partitions(df.sparkSession))
+    return _first_rows(df.repartition(tasks, *keys), keys, order_by)
+
+
 def lookup(
     df: DataFrame,
     table: DataFrame,

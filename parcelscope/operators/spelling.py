@@ -10,7 +10,7 @@ from parcelscope.operators.near_matches import nearest_known, single_edit_links
 from parcelscope.operators.ranking import worst_first
 from parcelscope.operators.relational import deduplicate
 from parcelscope.schema import UNKNOWN
-from parcelscope.workspace import materialize
+from parcelscope.workspace import materialize, stage
 
 
 def carrier_labels(df: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def carrier_typo_repair(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     matches = nearest_known(labels.where(named), known).join(
         known.toDF("known_label", "known_rows"), "known_label"
     )
-    best = deduplicate(matches, ["label"], ["edit_distance", F.desc("known_rows"), "known_label"])
+    preference = ["edit_distance", F.desc("known_rows"), "known_label"]
+    best = deduplicate(stage(matches), ["label"], preference)
     return labels.join(best, "label", "left").select(
         F.col("label").alias("carrier_label"),
         "scans",

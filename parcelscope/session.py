@@ -38,6 +38,14 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """Spark's guess at a table's size, which costs no job.
+
+    It goes by compressed file sizes, and after a join it is usually far too high.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -123,9 +124,14 @@ class FirstScanJob(StreamJob):
         return append_rows(scans.withColumn("seen_before", F.lit(False)), markers)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = deduplicate(batch, ["delivery_id"], [F.desc("seen_before"), "source_seq"])
-        first_scans = earliest.where(~F.col("seen_before")).drop("seen_before")
-        self.absorb_deliveries(clean_values(first_scans), batch_id)
+        # A large batch is read more than once, and each reading would update the state again.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            earliest = deduplicate(batch, ["delivery_id"], [F.desc("seen_before"), "source_seq"])
+            first_scans = earliest.where(~F.col("seen_before")).drop("seen_before")
+            self.absorb_deliveries(clean_values(first_scans), batch_id)
+        finally:
+            batch.unpersist()
 
     @abstractmethod
     def absorb_deliveries(self, deliveries: DataFrame, batch_id: int) -> None:

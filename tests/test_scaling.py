@@ -6,10 +6,12 @@ from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelscope.operators.cleaning import clean_export, clean_values
 from parcelscope.operators.history import status_history
 from parcelscope.operators.joins import key_range_test
+from parcelscope.operators.relational import deduplicate
 from parcelscope.plans import all_plans
 from parcelscope.sources.tables import load_scans
 from parcelscope.workspace import fresh_folder, shared_root
@@ -48,6 +50,32 @@ def test_repeats_are_thinned_before_the_only_shuffle_of_cleaning(spark, small_di
     assert re.findall(r"Exchange|Partial", plan) == ["Exchange", "Partial"]
 
 
+def test_a_growing_table_is_deduplicated_by_more_tasks_and_not_larger_ones(spark, as_on_a_cluster):
+    def largest_task(rows):
+        table = spark.range(rows).selectExpr("id", "id div 2 AS key", "repeat('x', 200) AS note")
+        kept = deduplicate(table, ["key"], ["id"])
+        sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows // 2
+        return max(sizes)
+
+    assert largest_task(4_000_000) < 1.5 * largest_task(2_000_000)
+
+
+def test_a_large_table_is_dealt_out_before_it_is_sorted(spark):
+    table = spark.range(9_000).selectExpr("id", "nullif(id % 3000, 0) AS key", "-id AS `a.b`")
+    kept = deduplicate(table, ["key"], [F.desc("id")], task_bytes=50_000)
+    assert re.findall(r"Sort|Exchange", physical_plan(kept)) == ["Sort", "Exchange"]
+    assert rows_of(kept) == [(n, n % 3_000 or None, -n) for n in range(6_000, 9_000)]
+
+
+def test_hot_keys_of_a_large_table_are_thinned_before_they_are_dealt_out(spark):
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END AS key"
+    table = spark.range(60_000).selectExpr("id", key)
+    kept = deduplicate(table.union(table), ["key"], ["id"], task_bytes=500_000)
+    assert physical_plan(kept).count("Partial") == 1
+    assert rows_of(kept) == [(0, -1), (1, None), *[(n, n) for n in range(2, 60_000, 3)]]
+
+
 def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, small_dir, capsys):
     clean_values(load_scans(spark, small_dir)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
